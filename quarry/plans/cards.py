@@ -17,12 +17,16 @@ from quarry.functions import (
     age_years, day_of_week, haversine_km, register_distance_function, strip_ws, week_of_month,
 )
 from quarry.operators import fraud_rate_columns, join_lookup, roc_auc, top_k_ranked
-from quarry.tables import read_table
+from quarry.sources.files import read_csv, read_json, write_csv
+from quarry.tables import CARD_TXNS_SCHEMA, read_table
 
 IDENTIFYING_COLUMNS = ("cc_num", "first", "last", "street", "lat", "long", "dob", "job",
                        "trans_num", "unix_time")
 FEATURE_COLUMNS = ("day_of_week", "week_of_month", "amt", "distance")
 
+# The five-column model input as written by the feature job.
+MODEL_INPUT_SCHEMA = "day_of_week INT, week_of_month INT, amt DOUBLE, distance DOUBLE, is_fraud INT"
+
 
 # ---- transforms ------------------------------------------------------------------------------
 
@@ -52,6 +56,23 @@ def fraud_features(txns: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def prepare_model_input(spark: SparkSession, json_path: str, out_path: str) -> None:
+    """Read raw transactions as JSON Lines and write the five model columns, in order, as CSV
+    with a header; an existing output folder is an error rather than overwritten."""
+    txns = read_json(spark, json_path, schema=CARD_TXNS_SCHEMA)
+    write_csv(fraud_features(txns), out_path, header=True, mode="errorifexists")
+
+
+def read_model_input(spark: SparkSession, path: str) -> DataFrame:
+    """The feature job's CSV output under its declared schema."""
+    return read_csv(spark, path, schema=MODEL_INPUT_SCHEMA)
+
+
+def read_transactions_text(spark: SparkSession, path: str) -> DataFrame:
+    """A transaction CSV export under the declared feed schema, '#' comment lines skipped."""
+    return read_csv(spark, path, schema=CARD_TXNS_SCHEMA, comment="#")
+
+
 def strip_identifying(txns: DataFrame, columns=IDENTIFYING_COLUMNS) -> DataFrame:
     """Drop identifying cardholder columns; names absent from the input are ignored."""
     return txns.drop(*columns)

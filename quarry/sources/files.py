@@ -37,25 +37,36 @@ def _try_avro(action):
 
 # ---- CSV -------------------------------------------------------------------------------------
 
+# Marks a quoted empty field while reading, so that it can be told apart from NULL.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None,
              header: bool = True, comment: str | None = None, keep_empty_strings: bool = False,
              **options) -> DataFrame:
     """CSV with a header line.  With ``schema`` columns bind by position and header names are
     ignored; unreadable values become NULL (PERMISSIVE).  Without it every column is text.
 
-    ``keep_empty_strings`` keeps a quoted empty field as empty text (unquoted empty stays NULL).
+    An unquoted empty field is NULL.  A quoted empty field is NULL too unless
+    ``keep_empty_strings``, which keeps it as empty text.
     """
     reader = spark.read.option("header", header).option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     if comment:
         reader = reader.option("comment", comment)
-    if not keep_empty_strings:
-        reader = reader.option("emptyValue", None)
+    if keep_empty_strings:
+        reader = reader.option("emptyValue", _EMPTY_MARK)
     reader = reader.option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    df = reader.csv(path)
+    if keep_empty_strings:
+        df = df.select(*[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in df.schema.fields])
+    return df
 
 
 def read_csv_inferred(spark: SparkSession, path: str, comment: str | None = "#",
