@@ -27,7 +27,8 @@ def roc_auc(df: DataFrame, score: str, label: str, buckets: int = 1024) -> DataF
         F.count(F.when(F.col("y") == 1, 1)).alias("pos"),
         F.count(F.when(F.col("y") == 0, 1)).alias("neg"))
     cuts = per_score.approxQuantile("s", [i / buckets for i in range(1, buckets)], 1.0 / buckets)
-    splits = [float("-inf")] + sorted({c for c in cuts if c is not None}) + [float("inf")]
+    inner = sorted({c for c in cuts if c is not None}) or [0.0]  # Bucketizer needs one inner cut
+    splits = [float("-inf")] + inner + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="b").transform(per_score)
 
     inside = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators import roc_auc
 from quarry.plans.cards import FEATURE_COLUMNS, fraud_features
-from quarry.session import work_dir
+import hashlib
+
+from quarry import __version__
+from quarry.session import shared_dir, work_dir
 from quarry.tables import read_table
 
 SPLIT_SEED = 5043
@@ -105,9 +108,19 @@ def train_fraud_model(spark: SparkSession, txns: DataFrame, model_path: str) ->
     return model, test, summary
 
 
+def default_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the fraud model of a transaction feed is kept for scoring jobs: one folder per
+    feed location (and library version) below the shared checkpoint folder."""
+    tag = hashlib.md5(f"{tables_dir.rstrip('/')}|{__version__}|{sorted(LR_PARAMS.items())}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/quarry-models/fraud-{tag}"
+
+
 def fraud_model_training(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """One row: train/test sizes, held-out AUC (soft and hard), intercept and coefficients."""
-    model_path = model_path or work_dir(spark, "fraud-model")
+    """One row: train/test sizes, held-out AUC (soft and hard), intercept and coefficients.
+
+    The fitted model is saved to ``model_path`` (by default the feed's model folder, where the
+    scoring jobs look for it)."""
+    model_path = model_path or default_model_path(spark, tables_dir)
     _, _, summary = train_fraud_model(spark, read_table(spark, tables_dir, "card_txns"), model_path)
     return spark.createDataFrame([summary], TRAINING_SCHEMA)
 
@@ -116,16 +129,25 @@ def load_model(spark: SparkSession, model_path: str) -> PipelineModel:
     return PipelineModel.read().session(spark).load(model_path)
 
 
-def _trained_model_path(spark: SparkSession, tables_dir: str, model_path: str | None) -> str:
-    if model_path is None:
-        model_path = work_dir(spark, "fraud-model")
-        train_fraud_model(spark, read_table(spark, tables_dir, "card_txns"), model_path)
-    return model_path
+def saved_or_trained_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The model saved for this feed; trained and saved first if there is none yet."""
+    model_path = model_path or default_model_path(spark, tables_dir)
+    try:
+        return load_model(spark, model_path)
+    except Exception:
+        model, _, _ = train_fraud_model(spark, read_table(spark, tables_dir, "card_txns"), model_path)
+        return model
+
+
+def held_out_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The held-out side of the keyed split (the same rows every run)."""
+    rows = model_input(read_table(spark, tables_dir, "card_txns"))
+    return rows.where(F.col("split") == "test")
 
 
 def fraud_batch_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Every distinct transaction with complete features scored by the saved model."""
-    model = load_model(spark, _trained_model_path(spark, tables_dir, model_path))
+    model = saved_or_trained_model(spark, tables_dir, model_path)
     txns = read_table(spark, tables_dir, "card_txns")
     once = txns.select("row_id", "trans_date_trans_time", "amt", "lat", "long", "merch_lat",
                        "merch_long", "is_fraud").dropDuplicates(["row_id"])
@@ -139,21 +161,22 @@ def split_by_prediction(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fraud_confusion_counts(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Held-out rows counted per (prediction, true label)."""
-    model_path = model_path or work_dir(spark, "fraud-model")
-    model, test, _ = train_fraud_model(spark, read_table(spark, tables_dir, "card_txns"), model_path)
-    fraud, legit = split_by_prediction(score(model, test))
-    both = fraud.unionByName(legit)
-    return both.groupBy("prediction", "is_fraud").agg(F.count(F.lit(1)).alias("n"))
-
-
-def fraud_model_roundtrip(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Scores of the test rows from the model before saving and after loading it in a separate
-    session.  Both models run in one projection chain over the same rows, so no join is needed."""
-    model_path = model_path or work_dir(spark, "fraud-model")
-    model, test, _ = train_fraud_model(spark, read_table(spark, tables_dir, "card_txns"), model_path)
-    loaded = load_model(spark.newSession(), model_path)
-    first = (score(model, test)
+    """Held-out rows counted per (prediction, true label), from the two prediction outputs."""
+    model = saved_or_trained_model(spark, tables_dir, model_path)
+    fraud, legit = split_by_prediction(score(model, held_out_rows(spark, tables_dir)))
+    return fraud.unionByName(legit).groupBy("prediction", "is_fraud").agg(F.count(F.lit(1)).alias("n"))
+
+
+def fraud_model_roundtrip(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                          copy_path: str | None = None) -> DataFrame:
+    """Scores of the test rows from the model before saving and after loading the saved copy in
+    a separate session.  Both models run in one projection chain over the same rows, so no join
+    is needed."""
+    model = saved_or_trained_model(spark, tables_dir, model_path)
+    copy_path = copy_path or work_dir(spark, "fraud-model-copy")
+    model.write().overwrite().save(copy_path)
+    loaded = load_model(spark.newSession(), copy_path)
+    first = (score(model, held_out_rows(spark, tables_dir))
              .withColumnRenamed("probability", "probability_saved")
              .withColumnRenamed("prediction", "prediction_saved"))
     second = score(loaded, first)
