@@ -56,11 +56,13 @@ def fraud_features(txns: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def prepare_model_input(spark: SparkSession, json_path: str, out_path: str) -> None:
+def prepare_model_input(spark: SparkSession, json_path: str, out_path: str,
+                        keys: tuple[str, ...] = ()) -> None:
     """Read raw transactions as JSON Lines and write the five model columns, in order, as CSV
-    with a header; an existing output folder is an error rather than overwritten."""
+    with a header (preceded by ``keys`` when given, e.g. row_id and trans_num for a keyed
+    training input); an existing output folder is an error rather than overwritten."""
     txns = read_json(spark, json_path, schema=CARD_TXNS_SCHEMA)
-    write_csv(fraud_features(txns), out_path, header=True, mode="errorifexists")
+    write_csv(fraud_features(txns, keys=keys), out_path, header=True, mode="errorifexists")
 
 
 def read_model_input(spark: SparkSession, path: str) -> DataFrame:

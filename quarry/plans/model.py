@@ -55,16 +55,28 @@ SPLIT_DUCKDB = "CASE WHEN substr(md5('5043:' || trans_num), 1, 8) < 'b3333333' T
 FRAUD_TRAIN_TEST_SPLIT_SQL = f"SELECT DISTINCT trans_num, {SPLIT_DUCKDB} AS split FROM card_txns"
 
 
+# A model input that keeps the transaction keys, so that repeats count once and the split is
+# keyed: the feature job's five columns preceded by row_id and trans_num.
+KEYED_MODEL_INPUT_SCHEMA = ("row_id BIGINT, trans_num STRING, day_of_week INT, week_of_month INT, "
+                            "amt DOUBLE, distance DOUBLE, is_fraud INT")
+
+
+def model_rows(keyed: DataFrame) -> DataFrame:
+    """From keyed feature rows: one row per row_id with every feature and a 0/1 label, plus the
+    0.0/1.0 ``label`` and the split side."""
+    once = keyed.dropDuplicates(["row_id"])
+    complete = once.dropna(subset=[*FEATURE_COLUMNS, "is_fraud"]).where(F.col("is_fraud").isin(0, 1))
+    return complete.select("row_id", *FEATURE_COLUMNS, "is_fraud",
+                           F.col("is_fraud").cast("double").alias("label"),
+                           split_side("trans_num").alias("split"))
+
+
 def model_input(txns: DataFrame) -> DataFrame:
     """Transactions counted once per row_id, with the four features, a 0.0/1.0 label and the
     split side; rows missing a feature or the label are left out."""
     once = txns.select("row_id", "trans_num", "trans_date_trans_time", "amt", "lat", "long",
                        "merch_lat", "merch_long", "is_fraud").dropDuplicates(["row_id"])
-    feats = fraud_features(once, keys=("row_id", "trans_num"))
-    complete = feats.dropna(subset=[*FEATURE_COLUMNS, "is_fraud"]).where(F.col("is_fraud").isin(0, 1))
-    return complete.select("row_id", *FEATURE_COLUMNS, "is_fraud",
-                           F.col("is_fraud").cast("double").alias("label"),
-                           split_side("trans_num").alias("split"))
+    return model_rows(fraud_features(once, keys=("row_id", "trans_num")))
 
 
 def fraud_pipeline() -> Pipeline:
@@ -84,12 +96,20 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def train_fraud_model(spark: SparkSession, txns: DataFrame, model_path: str) -> tuple[PipelineModel, DataFrame, dict]:
-    """Fit on the train side, evaluate on the test side, save to ``model_path``.
+    """Fit on the train side of the transactions, evaluate on the test side, save to ``model_path``."""
+    return train_on_model_input(spark, model_input(txns), model_path)
+
+
+def train_on_model_input(spark: SparkSession, rows: DataFrame, model_path: str) -> tuple[PipelineModel, DataFrame, dict]:
+    """Fit on the train side of ``rows`` (as made by :func:`model_rows`; keyed input is
+    converted), evaluate on the test side, save to ``model_path``.
 
     The model input is cached for the fit's passes and released afterwards.  Returns the model,
     the test rows and the summary figures.
     """
-    rows = model_input(txns).cache()
+    if "split" not in rows.columns:
+        rows = model_rows(rows)
+    rows = rows.cache()
     try:
         train = rows.where(F.col("split") == "train")
         test = rows.where(F.col("split") == "test")
