@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """One whole row per key.
 
-    Without ``order_by`` any row of the key survives (``dropDuplicates``: a hash aggregate with a
-    map-side partial step, so repeated copies collapse before the shuffle).  With ``order_by`` the
+    Without ``order_by`` any row of the key survives (``dropDuplicates``: a keyed aggregate with
+    a map-side partial step, so repeated copies collapse before the shuffle; when the repeats
+    are exact copies, ``distinct`` over the needed columns is cheaper - a pure hash aggregate).  With ``order_by`` the
     survivor is fixed: the row with the smallest ``order_by`` values, picked by ``min_by`` over a
     struct - still a partial/final aggregate, never a per-key sort or a collected group.
     """

@@ -31,9 +31,15 @@ MODEL_INPUT_SCHEMA = "day_of_week INT, week_of_month INT, amt DOUBLE, distance D
 # ---- transforms ------------------------------------------------------------------------------
 
 def distinct_txns(txns: DataFrame, *cols: str, key: str = "trans_num") -> DataFrame:
-    """One row per ``key`` carrying ``cols``; repeats are exact copies so any survivor is right."""
+    """One row per ``key`` carrying ``cols``.
+
+    Repeated deliveries are exact copies, so the distinct rows of (key, cols) are exactly the
+    distinct transactions.  ``distinct`` plans as a hash aggregate keyed on those columns, with
+    a map-side partial step that drops local copies before the shuffle - no sort, unlike a
+    keyed ``dropDuplicates`` whose string buffers force a sort-based aggregate.
+    """
     keep = list(dict.fromkeys([key, *cols]))
-    return txns.select(*keep).dropDuplicates([key])
+    return txns.select(*keep).distinct()
 
 
 def with_distance(txns: DataFrame, name: str = "distance") -> DataFrame:
@@ -197,8 +203,13 @@ FROM c
 
 
 def card_txn_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One whole row per transaction number."""
-    return read_table(spark, tables_dir, "card_txns").dropDuplicates(["trans_num"])
+    """One whole row per transaction number (repeats are exact copies, so distinct rows)."""
+    return read_table(spark, tables_dir, "card_txns").distinct()
+
+
+def write_deduped(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Write the deduplicated feed as Parquet."""
+    card_txn_dedupe(spark, tables_dir).write.mode("overwrite").parquet(out_path)
 
 
 CARD_TXN_DEDUPE_SQL = "SELECT DISTINCT * FROM card_txns"

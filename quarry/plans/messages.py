@@ -20,7 +20,7 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
 
 def score_message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct message id with its features or the reason it is unusable."""
-    msgs = read_table(spark, tables_dir, "score_messages").select("msg_id", "value").dropDuplicates(["msg_id"])
+    msgs = read_table(spark, tables_dir, "score_messages").select("msg_id", "value").distinct()
     return parsed_messages(msgs).select("msg_id", "features", "valid", "reason")
 
 
@@ -43,7 +43,7 @@ FROM (SELECT DISTINCT msg_id, value, {MESSAGE_REASON_DUCKDB} AS reason FROM scor
 
 def score_message_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = (read_table(spark, tables_dir, "score_messages")
-            .select("msg_id", "msg_partition", "value").dropDuplicates(["msg_id"]))
+            .select("msg_id", "msg_partition", "value").distinct())
     outcome = F.coalesce(parse_feature_message("value").getField("reason"), F.lit("ok"))
     return (msgs.select(outcome.alias("reason"), "msg_partition").groupBy("reason")
                 .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("msg_partition").alias("partitions")))

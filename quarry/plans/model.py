@@ -64,7 +64,7 @@ KEYED_MODEL_INPUT_SCHEMA = ("row_id BIGINT, trans_num STRING, day_of_week INT, w
 def model_rows(keyed: DataFrame) -> DataFrame:
     """From keyed feature rows: one row per row_id with every feature and a 0/1 label, plus the
     0.0/1.0 ``label`` and the split side."""
-    once = keyed.dropDuplicates(["row_id"])
+    once = keyed.distinct()  # repeats are exact copies
     complete = once.dropna(subset=[*FEATURE_COLUMNS, "is_fraud"]).where(F.col("is_fraud").isin(0, 1))
     return complete.select("row_id", *FEATURE_COLUMNS, "is_fraud",
                            F.col("is_fraud").cast("double").alias("label"),
@@ -75,7 +75,7 @@ def model_input(txns: DataFrame) -> DataFrame:
     """Transactions counted once per row_id, with the four features, a 0.0/1.0 label and the
     split side; rows missing a feature or the label are left out."""
     once = txns.select("row_id", "trans_num", "trans_date_trans_time", "amt", "lat", "long",
-                       "merch_lat", "merch_long", "is_fraud").dropDuplicates(["row_id"])
+                       "merch_lat", "merch_long", "is_fraud").distinct()
     return model_rows(fraud_features(once, keys=("row_id", "trans_num")))
 
 
@@ -170,7 +170,7 @@ def fraud_batch_scoring(spark: SparkSession, tables_dir: str, model_path: str |
     model = saved_or_trained_model(spark, tables_dir, model_path)
     txns = read_table(spark, tables_dir, "card_txns")
     once = txns.select("row_id", "trans_date_trans_time", "amt", "lat", "long", "merch_lat",
-                       "merch_long", "is_fraud").dropDuplicates(["row_id"])
+                       "merch_long", "is_fraud").distinct()
     rows = fraud_features(once, keys=("row_id",)).dropna(subset=list(FEATURE_COLUMNS))
     return score(model, rows).select("row_id", "probability", "prediction", "is_fraud")
 
