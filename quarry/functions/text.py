@@ -36,6 +36,11 @@ def lowercase(c) -> Column:
     return F.lower(_col(c))
 
 
+# The white-space characters removed around keys: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (see ``WHITE_SPACE``); no regular expression."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))

@@ -207,9 +207,17 @@ def card_txn_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "card_txns").distinct()
 
 
-def write_deduped(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    """Write the deduplicated feed as Parquet."""
-    card_txn_dedupe(spark, tables_dir).write.mode("overwrite").parquet(out_path)
+def write_deduped(spark: SparkSession, tables_dir: str, out_path: str,
+                  cluster_by: tuple[str, ...] = ("cc_num", "trans_date_trans_time")) -> None:
+    """Write the deduplicated feed as Parquet, each file sorted by ``cluster_by``.
+
+    Sorting within partitions (no global order, no extra shuffle) keeps each card's rows
+    together, so row-group min/max statistics let later card or time filters skip data.
+    """
+    deduped = card_txn_dedupe(spark, tables_dir)
+    if cluster_by:
+        deduped = deduped.sortWithinPartitions(*cluster_by)
+    deduped.write.mode("overwrite").parquet(out_path)
 
 
 CARD_TXN_DEDUPE_SQL = "SELECT DISTINCT * FROM card_txns"
@@ -427,7 +435,7 @@ def card_txn_zip_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction with its zip's reference postal record (left join, checked broadcast)."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"), "zip", "state", key="row_id")
     ref = zip_reference_records(read_table(spark, tables_dir, "zip_codes"))
-    joined = join_lookup(txns, ref, txns["zip"] == ref["zipcode"], how="left")
+    joined = join_lookup(txns, ref, "zip", "zipcode", how="left")
     return joined.select(
         "row_id", "zip", "zip_city", "zip_state", "estimated_population",
         (F.col("zip_state") == F.col("state")).alias("state_matches"))

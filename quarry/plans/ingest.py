@@ -55,7 +55,8 @@ def read_zip_json(spark: SparkSession, path: str, multiline: bool = False,
     """
     schema = _zip_schema()
     if not infer:
-        return read_json(spark, path, schema=schema, multiline=multiline)
+        # folder partition columns, if any, are not part of the record
+        return read_json(spark, path, schema=schema, multiline=multiline).select(*schema.fieldNames())
     inferred = read_json(spark, path, multiline=multiline)
     return inferred.select(*[
         (F.col(f.name) if f.name in inferred.columns else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -63,5 +64,6 @@ def read_zip_json(spark: SparkSession, path: str, multiline: bool = False,
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of every file below ``path`` (column ``value``)."""
-    return read_text(spark, path)
+    """One row per line of every file below ``path`` (column ``value`` only, whatever folder
+    partition columns the layout adds)."""
+    return read_text(spark, path).select("value")

@@ -82,7 +82,7 @@ def order_customer_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order row with its customer's name and the order date (inner join)."""
     orders = read_table(spark, tables_dir, "retail_orders")
     shoppers = read_table(spark, tables_dir, "shoppers").select("customer_id", "customer_name")
-    joined = join_lookup(orders, shoppers, orders["order_customer_id"] == shoppers["customer_id"])
+    joined = join_lookup(orders, shoppers, "order_customer_id", "customer_id")
     return joined.select("order_id", "customer_name", "order_date")
 
 
@@ -112,7 +112,7 @@ def shopper_orders_by_country(spark: SparkSession, tables_dir: str) -> DataFrame
     cities = read_table(spark, tables_dir, "cities")
     placed = join_lookup(shoppers, cities, "city").select(
         "customer_id", F.upper(strip_ws("country")).alias("country"))
-    joined = join_lookup(orders, placed, orders["order_customer_id"] == placed["customer_id"])
+    joined = join_lookup(orders, placed, "order_customer_id", "customer_id")
     return joined.groupBy("country").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def file_stream(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
+def file_stream(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of ``fmt`` appearing in folder ``path``, read under a fixed schema."""
+    """New files of ``fmt`` appearing in folder ``path``, read under a fixed schema.
+
+    Without ``schema`` it is inferred once, by a batch read of the files already present; the
+    stream keeps that schema for its whole life.
+    """
+    if schema is None:
+        schema = spark.read.format(fmt).load(path).schema
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

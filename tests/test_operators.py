@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.operators import dedupe_by_key, join_lookup, roc_auc, same_rows, top_k_ranked
-from quarry.operators.joins import fits_broadcast
+from quarry.operators.joins import fits_broadcast, hot_keys
 
 
 def brute_auc(rows):
@@ -59,6 +59,19 @@ def test_join_lookup_inner_and_left(spark):
     assert fits_broadcast(lookup, 4) and not fits_broadcast(lookup, 3)
 
 
+def test_join_lookup_splits_hot_keys(spark):
+    # key 0 holds about a third of the fact rows; the lookup is over the broadcast bound
+    fact = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("fk"), F.col("id").alias("v"))
+    fact = fact.unionByName(spark.createDataFrame([(None, -1)], "fk BIGINT, v BIGINT"))
+    lookup = spark.range(0, 3000, 2).select(F.col("id").alias("lk"), (F.col("id") * 10).alias("w"))
+    assert hot_keys(fact, "fk", hot_share=0.05, sample=0.5) == [0]
+    for how in ("inner", "left"):
+        got = join_lookup(fact, lookup, "fk", "lk", how=how, max_rows=100, hot_share=0.05, sample=0.5)
+        plain = fact.join(lookup, fact["fk"] == lookup["lk"], how)
+        assert same_rows(got, plain), how
+
+
 def test_broadcast_only_within_bound(spark):
     fact = spark.range(100).withColumnRenamed("id", "k")
     lookup = spark.range(10).withColumnRenamed("id", "k")
