@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import strict_int
 from quarry.operators import top_k_ranked
 from quarry.sources.catalog import publish_table, read_published
+from quarry.session import work_dir
 from quarry.tables import read_table
 
 LONG_HAUL_DATABASE = "flightdb"
@@ -24,9 +25,14 @@ def long_haul(flights: DataFrame, above: int = 1000) -> DataFrame:
 
 
 def flight_long_haul_publish(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Publish the long-haul flights as flightdb.flight_table1 and return the selected rows."""
+    """Publish the long-haul flights as flightdb.flight_table1 and return the selected rows.
+
+    A database created here gets ``location`` (by default a fresh folder below the shared
+    checkpoint folder, never a machine-local default); an existing database keeps its own.
+    """
     selected = long_haul(read_table(spark, tables_dir, "flight_delays"))
-    publish_table(selected, LONG_HAUL_DATABASE, LONG_HAUL_TABLE, location)
+    publish_table(selected, LONG_HAUL_DATABASE, LONG_HAUL_TABLE,
+                  location or work_dir(spark, f"catalog-{LONG_HAUL_DATABASE}"))
     return selected
 
 

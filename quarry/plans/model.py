@@ -118,7 +118,7 @@ def train_on_model_input(spark: SparkSession, rows: DataFrame, model_path: str)
         counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
         scored = score(model, test)
         auc_soft = roc_auc(scored, "probability", "is_fraud").first()["auc"]
-        auc_hard = roc_auc(scored, "prediction", "is_fraud").first()["auc"]
+        auc_hard = hard_prediction_auc(scored)
         lr = model.stages[-1]
         summary = dict(train_rows=counts.get("train", 0), test_rows=counts.get("test", 0),
                        auc_test=auc_soft, auc_hard=auc_hard, intercept=float(lr.intercept),
@@ -128,6 +128,23 @@ def train_on_model_input(spark: SparkSession, rows: DataFrame, model_path: str)
     return model, test, summary
 
 
+def hard_prediction_auc(scored: DataFrame) -> float | None:
+    """AUC of the 0/1 prediction as a score, from the confusion counts in one aggregate.
+
+    For a two-valued score the pair count has a closed form: (TP·TN + ½·TP·FP + ½·FN·TN) / (P·N),
+    i.e. the mean of the true-positive and true-negative rates.
+    """
+    c = scored.agg(
+        F.count(F.when(F.col("is_fraud") == 1, 1)).alias("p"),
+        F.count(F.when(F.col("is_fraud") == 0, 1)).alias("n"),
+        F.count(F.when((F.col("is_fraud") == 1) & (F.col("prediction") == 1.0), 1)).alias("tp"),
+        F.count(F.when((F.col("is_fraud") == 0) & (F.col("prediction") == 0.0), 1)).alias("tn"),
+    ).first()
+    if not c["p"] or not c["n"]:
+        return None
+    return 0.5 * (c["tp"] / c["p"] + c["tn"] / c["n"])
+
+
 def default_model_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the fraud model of a transaction feed is kept for scoring jobs: one folder per
     feed location (and library version) below the shared checkpoint folder."""

@@ -62,3 +62,11 @@ def test_model_roundtrip_scores_identically(spark, sf_dir):
     assert result.count() == model.held_out_rows(spark, sf_dir).count()
 
 
+
+
+def test_hard_prediction_auc_equals_pair_count(spark):
+    from quarry.operators import roc_auc
+    rows = [(1, 1.0), (1, 0.0), (1, 1.0), (0, 0.0), (0, 1.0), (0, 0.0), (0, 0.0)]
+    df = spark.createDataFrame(rows, "is_fraud INT, prediction DOUBLE")
+    closed = model.hard_prediction_auc(df)
+    assert math.isclose(closed, roc_auc(df, "prediction", "is_fraud").first()["auc"], rel_tol=1e-12)
