@@ -141,7 +141,7 @@ def customer_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .agg(F.count_distinct("order_id").alias("orders"),
                          F.min("day").alias("first_day"), F.max("day").alias("last_day")))
     shoppers = read_table(spark, tables_dir, "shoppers").select("customer_id", "customer_name")
-    return (per_customer.join(shoppers, "customer_id")
+    return (join_lookup(per_customer, shoppers, "customer_id")
             .select("customer_id", "customer_name", "orders", "first_day", "last_day"))
 
 

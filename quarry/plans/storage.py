@@ -12,7 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import same_rows
+from quarry.operators.compare import fingerprint
 from quarry.plans.orders import ORDER_RECORD
 from quarry.session import work_dir
 from quarry.sources.files import (
@@ -74,15 +74,22 @@ AVRO_ROUNDTRIP_SQL = "SELECT * FROM card_txns"
 
 def parquet_codec_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             codecs=PARQUET_CODECS) -> DataFrame:
-    """Per codec: rows read back from that copy and whether they equal the source as a multiset."""
+    """Per codec: rows read back from that copy and whether they equal the source as a multiset.
+
+    Equality is checked by fingerprint (row count and two 64-bit hash sums over every column),
+    one pass over each copy and no shuffle; the source fingerprint is taken once.
+    """
     out_dir = out_dir or work_dir(spark, "parquet-codecs")
     source = read_table(spark, tables_dir, "card_txns")
+    cols = source.columns
+    expected = fingerprint(source, cols)
     rows = []
     for codec in codecs:
         path = f"{out_dir}/{codec}"
         write_parquet(source, path, codec)
         back = read_parquet(spark, path)
-        rows.append((codec, back.count(), same_rows(back, source)))
+        got = fingerprint(back.select(*cols), cols) if sorted(back.columns) == sorted(cols) else None
+        rows.append((codec, got[0] if got else back.count(), got == expected))
     return spark.createDataFrame(rows, "codec STRING, row_count BIGINT, identical BOOLEAN")
 
 

@@ -92,3 +92,15 @@ def test_same_rows_is_a_multiset_check(spark):
     assert same_rows(a, b)
     assert not same_rows(a, c)
     assert not same_rows(a, a.select("k"))
+    for exact in (True, False):
+        assert same_rows(a, b, exact=exact)
+        assert not same_rows(a, c, exact=exact)
+
+
+def test_fingerprint_sees_null_positions_and_changed_values(spark):
+    base = spark.createDataFrame([("a", None), (None, "a"), ("x", "y")], "p STRING, q STRING")
+    swapped = spark.createDataFrame([("a", None), ("a", None), ("x", "y")], "p STRING, q STRING")
+    changed = spark.createDataFrame([("a", None), (None, "a"), ("x", "z")], "p STRING, q STRING")
+    assert not same_rows(base, swapped, exact=False)
+    assert not same_rows(base, changed, exact=False)
+    assert same_rows(base, base.orderBy("q"), exact=False)
