@@ -46,18 +46,21 @@ def with_distance(txns: DataFrame, name: str = "distance") -> DataFrame:
     return txns.withColumn(name, haversine_km("lat", "long", "merch_lat", "merch_long"))
 
 
-def fraud_features(txns: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def fraud_features(txns: DataFrame, keys: tuple[str, ...] = (), distance_fn=haversine_km) -> DataFrame:
     """The model input: day_of_week, week_of_month, amt, distance, is_fraud (plus ``keys``).
 
-    One projection, no shuffle; NULLs pass through.
+    One projection, no shuffle; NULLs pass through.  ``distance_fn(lat, long, merch_lat,
+    merch_long)`` may be replaced by the caller's own function - any Column expression, or a
+    vectorised ``pandas_udf`` (Arrow batches; it must return NULL for NULL inputs).
     """
     ts = F.col("trans_date_trans_time")
+    coords = [F.col(c) for c in ("lat", "long", "merch_lat", "merch_long")]
     return txns.select(
         *keys,
         day_of_week(ts).alias("day_of_week"),
         week_of_month(ts).alias("week_of_month"),
         F.col("amt"),
-        haversine_km("lat", "long", "merch_lat", "merch_long").alias("distance"),
+        distance_fn(*coords).alias("distance"),
         F.col("is_fraud"),
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,3 +135,27 @@ def test_feature_message_reasons(spark):
     for (text, feats, reason), row in zip(msgs, got):
         assert row["reason"] == reason, text
         assert row["features"] == feats, text
+
+
+def test_user_distance_function_plugs_into_features(spark, odd_dir):
+    from quarry.plans.cards import fraud_features
+    from quarry.tables import read_table
+
+    @F.pandas_udf("double")
+    def numpy_haversine(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+        p1, p2 = np.radians(lat1), np.radians(lat2)
+        a = (np.sin((p2 - p1) / 2) ** 2
+             + np.cos(p1) * np.cos(p2) * np.sin((np.radians(lon2) - np.radians(lon1)) / 2) ** 2)
+        return pd.Series(2 * 6372.8 * np.arcsin(np.sqrt(np.minimum(a, 1.0))))
+
+    txns = read_table(spark, odd_dir, "card_txns")
+    native = fraud_features(txns, keys=("row_id",)).select("row_id", "distance")
+    custom = fraud_features(txns, keys=("row_id",), distance_fn=numpy_haversine).select(
+        "row_id", F.col("distance").alias("d2"))
+    rows = native.join(custom, "row_id").distinct().collect()
+    assert rows
+    for r in rows:
+        if r.distance is None:
+            assert r.d2 is None or math.isnan(r.d2)
+        else:
+            assert math.isclose(r.distance, r.d2, rel_tol=1e-9, abs_tol=1e-9)
