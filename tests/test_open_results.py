@@ -93,3 +93,22 @@ def test_published_table_reads_back(spark, sf_dir):
     back = flights.flight_published_table_read(spark, sf_dir)
     assert "flightdb" in [d.name for d in spark.catalog.listDatabases()]
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, selected.collect()))
+
+
+def test_velocity_matches_brute_force_on_a_hot_card(spark):
+    import datetime as dt
+
+    from quarry.plans.velocity import trailing_activity
+
+    base = dt.datetime(2020, 3, 8, 0, 30)
+    # one hot card with bursts across bucket edges, ties and a NULL amount; one quiet card
+    times = [0, 10, 10, 1800, 3599, 3600, 3601, 3700, 7200, 7201, 20000, 20000.5]
+    rows = [(i, 7, base + dt.timedelta(seconds=s), None if i == 3 else float(i)) for i, s in enumerate(times)]
+    rows += [(100, 8, base, 5.0), (101, 8, base + dt.timedelta(seconds=3600), 6.0)]
+    df = spark.createDataFrame(rows, "row_id INT, cc_num INT, trans_date_trans_time TIMESTAMP_NTZ, amt DOUBLE")
+    got = {r.row_id: (r.txns_in_span, r.amt_in_span) for r in trailing_activity(df).collect()}
+    for rid, card, t, _ in rows:
+        mates = [r for r in rows if r[1] == card and t - dt.timedelta(seconds=3600) <= r[2] <= t]
+        amts = [r[3] for r in mates if r[3] is not None]
+        assert got[rid][0] == len(mates), rid
+        assert got[rid][1] == (sum(amts) if amts else None), rid

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import cards, flights, messages, model, orders, text, zips
+from quarry.plans import cards, flights, messages, model, orders, text, velocity, zips
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -60,6 +60,7 @@ CASES = [
     (text.word_count_per_file, text.WORD_COUNT_PER_FILE_SQL),
     (messages.score_message_parse, messages.SCORE_MESSAGE_PARSE_SQL),
     (messages.score_message_reject_counts, messages.SCORE_MESSAGE_REJECT_COUNTS_SQL),
+    (velocity.card_txn_velocity, velocity.CARD_TXN_VELOCITY_SQL),
 ]
 
 
