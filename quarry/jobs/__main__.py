@@ -29,6 +29,17 @@ def fraud_exploration_report(spark: SparkSession, a) -> None:
     _write(txns_exploration_report(read_transactions_text(spark, a.input)), a.output, a.format)
 
 
+def card_txn_validation(spark: SparkSession, a) -> None:
+    from quarry.plans.cards import write_validated
+    clean, quarantine = write_validated(spark.read.parquet(a.input), a.output)
+    print("clean:", clean, "quarantine:", quarantine)
+
+
+def card_txn_dedupe(spark: SparkSession, a) -> None:
+    from quarry.plans.cards import write_deduped
+    write_deduped(spark, a.input, a.output)
+
+
 def fraud_feature_prep(spark: SparkSession, a) -> None:
     from quarry.plans.cards import prepare_model_input
     prepare_model_input(spark, a.input, a.output, keys=("row_id", "trans_num") if a.keyed else ())

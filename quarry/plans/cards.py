@@ -99,6 +99,14 @@ def validation_reason(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
+def write_validated(txns: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write every row with its ``reason`` in one pass, split by validity: the clean table at
+    ``out_dir/valid=true`` and the quarantine table (reason set) at ``out_dir/valid=false``.
+    Returns the two folders."""
+    validation_reason(txns).write.mode("overwrite").partitionBy("valid").parquet(out_dir)
+    return f"{out_dir}/valid=true", f"{out_dir}/valid=false"
+
+
 def rate_report(txns: DataFrame, group: list, amounts: bool = False) -> DataFrame:
     """txns, frauds, fraud_rate (and total_amt) per group over transactions counted once."""
     aggs = fraud_rate_columns()

@@ -8,6 +8,7 @@ transactions or a stream of scoring messages - scores with exactly the same code
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -104,12 +105,15 @@ def train_on_model_input(spark: SparkSession, rows: DataFrame, model_path: str)
     """Fit on the train side of ``rows`` (as made by :func:`model_rows`; keyed input is
     converted), evaluate on the test side, save to ``model_path``.
 
-    The model input is cached for the fit's passes and released afterwards.  Returns the model,
+    The model input is checkpointed and cached for the fit's passes, and released afterwards.
+    Returns the model,
     the test rows and the summary figures.
     """
     if "split" not in rows.columns:
         rows = model_rows(rows)
-    rows = rows.cache()
+    # Cut the lineage in the shared checkpoint folder, so the fit's passes (and a lost executor)
+    # never re-run the dedupe shuffle, then keep a memory copy for the passes.
+    rows = rows.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = rows.where(F.col("split") == "train")
         test = rows.where(F.col("split") == "test")

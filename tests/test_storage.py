@@ -79,3 +79,25 @@ def test_avro_write_read(spark):
     df = spark.createDataFrame([(1, None), (2, "é")], "k INT, v STRING")
     write_avro(df, path)
     assert same_rows(read_avro(spark, path), df)
+
+
+def test_validation_writes_clean_and_quarantine_tables(spark, odd_dir):
+    from quarry.plans.cards import validation_reason, write_validated
+    txns = read_table(spark, odd_dir, "card_txns")
+    clean, quarantine = write_validated(txns, f"{fresh()}/checked")
+    clean_rows = spark.read.parquet(clean)
+    bad_rows = spark.read.parquet(quarantine)
+    assert clean_rows.count() + bad_rows.count() == txns.count()
+    assert clean_rows.where("reason IS NOT NULL").count() == 0
+    assert bad_rows.where("reason IS NULL").count() == 0
+    expected_bad = validation_reason(txns).where("NOT valid").count()
+    assert bad_rows.count() == expected_bad > 0
+
+
+def test_deduped_table_written_once_per_transaction(spark, odd_dir):
+    from quarry.plans.cards import write_deduped
+    out = f"{fresh()}/deduped"
+    write_deduped(spark, odd_dir, out)
+    back = spark.read.parquet(out)
+    assert back.count() == back.select("trans_num").distinct().count() == back.select("row_id").distinct().count()
+    assert same_rows(back, read_table(spark, odd_dir, "card_txns").distinct())
