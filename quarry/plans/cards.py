@@ -169,7 +169,7 @@ WHERE amt IS NOT NULL AND lat IS NOT NULL AND long IS NOT NULL
   AND merch_lat IS NOT NULL AND merch_long IS NOT NULL
 """
 
-# DuckDB form of the distance, shared by the reference queries below.
+# DuckDB form of the distance, shared by the DuckDB statements below that state each result.
 _HAV_A_DUCKDB = """(pow(sin((radians(merch_lat) - radians(lat)) / 2), 2)
     + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin((radians(merch_long) - radians(long)) / 2), 2))"""
 DISTANCE_DUCKDB = f"(2 * 6372.8 * asin(sqrt(CASE WHEN {_HAV_A_DUCKDB} > 1 THEN 1.0 ELSE {_HAV_A_DUCKDB} END)))"
