@@ -454,9 +454,9 @@ def card_txn_zip_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CARD_TXN_ZIP_ENRICH_SQL = """
 WITH ref AS (
-  SELECT zipcode, arg_min(city, record_number) AS zip_city, arg_min(state, record_number) AS zip_state,
-         arg_min(estimated_population, record_number) AS estimated_population
-  FROM zip_codes WHERE location_type = 'PRIMARY' AND NOT decommisioned GROUP BY zipcode),
+  SELECT zipcode, city AS zip_city, state AS zip_state, estimated_population FROM (
+    SELECT *, row_number() OVER (PARTITION BY zipcode ORDER BY record_number) AS rn
+    FROM zip_codes WHERE location_type = 'PRIMARY' AND NOT decommisioned) WHERE rn = 1),
 t AS (SELECT DISTINCT row_id, zip, state FROM card_txns)
 SELECT row_id, zip, zip_city, zip_state, estimated_population, zip_state = state AS state_matches
 FROM t LEFT JOIN ref ON t.zip = ref.zipcode

@@ -112,3 +112,14 @@ def test_velocity_matches_brute_force_on_a_hot_card(spark):
         amts = [r[3] for r in mates if r[3] is not None]
         assert got[rid][0] == len(mates), rid
         assert got[rid][1] == (sum(amts) if amts else None), rid
+
+
+def test_zip_reference_record_is_the_smallest_active_primary(spark):
+    from quarry.plans.cards import zip_reference_records
+    rows = [(1, 100, "A", "XA", "PRIMARY", False, None), (2, 100, "B", "XB", "PRIMARY", False, 50),
+            (0, 100, "Z", "XZ", "PRIMARY", True, 70), (3, 200, "C", "XC", "ACCEPTABLE", False, 10),
+            (4, 300, "D", "XD", "PRIMARY", None, 5)]
+    zips = spark.createDataFrame(rows, "record_number BIGINT, zipcode BIGINT, city STRING, state STRING, "
+                                       "location_type STRING, decommisioned BOOLEAN, estimated_population BIGINT")
+    got = [tuple(r) for r in zip_reference_records(zips).collect()]
+    assert got == [(100, "A", "XA", None)]
