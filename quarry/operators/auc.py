@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.prefix import running_before
+
 
 def roc_auc(df: DataFrame, score: str, label: str, buckets: int = 1024) -> DataFrame:
     """One row: positives, negatives, auc.
@@ -15,31 +16,17 @@ def roc_auc(df: DataFrame, score: str, label: str, buckets: int = 1024) -> DataF
     NULL scores are left out; auc is NULL when either class is empty.
 
     Plan: count positives and negatives per distinct score (partial aggregation, so a score held
-    by a third of all rows is one row after the first step); cut the score axis into at most
-    ``buckets`` ranges at approximate quantiles of the distinct scores; take running negative
-    counts inside each range with a window partitioned by range; add the negatives of all lower
-    ranges from a totals table of at most ``buckets`` rows.  No step gathers the data into one
-    task, and the exact answer does not depend on where the cuts fall.
+    by a third of all rows is one row after the first step), then the negatives below each
+    score with :func:`running_before` - no step gathers the data into one task.
     """
     rows = (df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
               .select(F.col(score).cast("double").alias("s"), F.col(label).cast("int").alias("y")))
     per_score = rows.groupBy("s").agg(
         F.count(F.when(F.col("y") == 1, 1)).alias("pos"),
         F.count(F.when(F.col("y") == 0, 1)).alias("neg"))
-    cuts = per_score.approxQuantile("s", [i / buckets for i in range(1, buckets)], 1.0 / buckets)
-    inner = sorted({c for c in cuts if c is not None}) or [0.0]  # Bucketizer needs one inner cut
-    splits = [float("-inf")] + inner + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="b").transform(per_score)
-
-    inside = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    running = bucketed.withColumn("neg_before", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
-    lower = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (bucketed.groupBy("b").agg(F.sum("neg").alias("b_neg"))
-                       .withColumn("neg_lower", F.coalesce(F.sum("b_neg").over(lower), F.lit(0)))
-                       .select("b", "neg_lower"))
-    joined = running.join(F.broadcast(offsets), "b")
-    wins = F.col("pos") * (F.col("neg_lower") + F.col("neg_before") + F.col("neg") / 2.0)
-    agg = joined.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.sum(wins).alias("w"))
+    ranked = running_before(per_score, "s", "neg", "sum", out="neg_below", buckets=buckets)
+    wins = F.col("pos") * (F.coalesce("neg_below", F.lit(0)) + F.col("neg") / 2.0)
+    agg = ranked.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.sum(wins).alias("w"))
     return agg.select(
         F.coalesce(F.col("p"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("negatives"),

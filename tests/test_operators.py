@@ -104,3 +104,17 @@ def test_fingerprint_sees_null_positions_and_changed_values(spark):
     assert not same_rows(base, swapped, exact=False)
     assert not same_rows(base, changed, exact=False)
     assert same_rows(base, base.orderBy("q"), exact=False)
+
+
+def test_running_before_matches_brute_force(spark):
+    from quarry.operators.prefix import running_before
+    rng = random.Random(3)
+    rows = [(i / 7.0, float(rng.randint(-50, 50))) for i in rng.sample(range(400), 200)]
+    rows += [(1000.25, None), (1000.5, 7.0)]  # a NULL value; keys closer than 1 apart
+    df = spark.createDataFrame(rows, "k DOUBLE, v DOUBLE")
+    for fn in ("sum", "max"):
+        got = {(r.k, r.v): r.before for r in running_before(df, "k", "v", fn, buckets=8).collect()}
+        for k, v in rows:
+            prior = [x for kk, x in rows if kk < k and x is not None]
+            expected = (sum(prior) if fn == "sum" else max(prior)) if prior else None
+            assert got[(k, v)] == expected, (fn, k)

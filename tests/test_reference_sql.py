@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import cards, flights, messages, model, orders, text, velocity, zips
+from quarry.plans import arrival, cards, flights, messages, model, orders, text, velocity, zips
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -61,6 +61,7 @@ CASES = [
     (messages.score_message_parse, messages.SCORE_MESSAGE_PARSE_SQL),
     (messages.score_message_reject_counts, messages.SCORE_MESSAGE_REJECT_COUNTS_SQL),
     (velocity.card_txn_velocity, velocity.CARD_TXN_VELOCITY_SQL),
+    (arrival.card_txn_lateness_profile, arrival.CARD_TXN_LATENESS_PROFILE_SQL),
 ]
 
 
