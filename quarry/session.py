@@ -7,6 +7,7 @@ format round trips, streaming checkpoints) go below the shared folder the cluste
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +37,19 @@ def build_session(app_name: str = "quarry", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    When it is unset on a local-mode session (one machine is the whole cluster) a fresh
+    temporary folder is set; on a real cluster an unset folder is an error.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
