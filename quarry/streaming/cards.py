@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.streaming.sources import apply_trigger
+from quarry.streaming.sources import apply_trigger, drop_redeliveries
 
 
 def card_running_totals(txns: DataFrame) -> DataFrame:
@@ -69,13 +69,15 @@ def start_hourly_fraud_windows(txns: DataFrame, out_dir: str, checkpoint: str, t
 DEDUPE_COLUMNS = ("row_id", "trans_num", "cc_num", "trans_date_trans_time", "amt", "is_fraud")
 
 
-def start_txn_dedupe(txns: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+def start_txn_dedupe(txns: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+                     redelivery_horizon: str | None = None):
     """Pass each transaction number on once, appending new ones to a Parquet table.
 
-    Seen numbers are kept in the checkpointed state store for as long as the job runs, so a
-    redelivery weeks later is still recognised (an event-time watermark would forget them).
+    By default seen numbers stay in the checkpointed state store for as long as the job runs,
+    so a redelivery weeks later is still recognised; ``redelivery_horizon`` bounds that state
+    (see :func:`drop_redeliveries`).
     """
-    unique = txns.select(*DEDUPE_COLUMNS).dropDuplicates(["trans_num"])
+    unique = drop_redeliveries(txns.select(*DEDUPE_COLUMNS), "trans_num", redelivery_horizon)
     writer = (unique.writeStream.outputMode("append").format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     return apply_trigger(writer, trigger).start()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.plans.cards import FEATURE_COLUMNS
 from quarry.plans.messages import parsed_messages
 from quarry.plans.model import score
-from quarry.streaming.sources import apply_trigger
+from quarry.streaming.sources import apply_trigger, drop_redeliveries
 
 
 def score_messages(model: PipelineModel, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -27,10 +27,11 @@ def score_messages(model: PipelineModel, messages: DataFrame) -> tuple[DataFrame
 
 
 def start_fraud_scoring(model: PipelineModel, messages: DataFrame, out_dir: str, checkpoint: str,
-                        trigger: dict | None = None):
-    """Deduplicate redelivered messages, score valid ones and write predictions and rejects as
-    JSON, each batch to its own folder (replaced if the batch is retried)."""
-    unique = messages.dropDuplicates(["msg_id"])
+                        trigger: dict | None = None, redelivery_horizon: str | None = None):
+    """Deduplicate redelivered messages (exactly, or within ``redelivery_horizon`` of arrival),
+    score valid ones and write predictions and rejects as JSON, each batch to its own folder
+    (replaced if the batch is retried)."""
+    unique = drop_redeliveries(messages, "msg_id", redelivery_horizon)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

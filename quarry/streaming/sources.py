@@ -51,3 +51,18 @@ def message_text(messages: DataFrame) -> DataFrame:
 def apply_trigger(writer, trigger: dict | None):
     """``trigger`` like ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``."""
     return writer.trigger(**trigger) if trigger else writer
+
+
+def drop_redeliveries(stream: DataFrame, key: str, horizon: str | None = None) -> DataFrame:
+    """Pass each ``key`` on once.
+
+    Without ``horizon`` every key ever seen stays in the state store (exact; the state grows
+    with the number of distinct keys).  With a horizon such as ``"7 days"`` state is bounded:
+    the watermark runs on each row's arrival (batch) time, so no row is ever dropped as late,
+    and a key is forgotten once the horizon has passed since it was first seen - only a copy
+    arriving later than that would pass again.
+    """
+    if horizon is None:
+        return stream.dropDuplicates([key])
+    arrived = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", horizon)
+    return arrived.dropDuplicatesWithinWatermark([key]).drop("_arrival")

@@ -156,3 +156,14 @@ def test_stream_scores_equal_batch_scores(spark, odd_dir):
     rejects = spark.read.json(f"{out}/rejects").select("msg_id", "reason")
     expected_rejects = parsed_messages(msgs.dropDuplicates(["msg_id"])).where(~F.col("valid")).select("msg_id", "reason")
     assert same_rows(rejects, expected_rejects)
+
+
+def test_bounded_redelivery_state_keeps_every_transaction(spark, odd_dir):
+    src, out, ckpt = dirs()
+    path = f"{odd_dir}/card_txns.parquet"
+    for chunks in ([0, 1], [2]):
+        feed(path, src, "row_id", 3, chunks)
+        run(card_streams.start_txn_dedupe(file_stream(spark, src, CARD_TXNS_SCHEMA, max_files_per_trigger=1),
+                                          out, ckpt, NOW, redelivery_horizon="1 hour"))
+    txns = read_table(spark, odd_dir, "card_txns")
+    assert same_rows(spark.read.parquet(out), txns.select(*card_streams.DEDUPE_COLUMNS).distinct())
