@@ -7,20 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import fits_broadcast
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
-    """One whole row per key.
 
-    Without ``order_by`` any row of the key survives (``dropDuplicates``: a keyed aggregate with
-    a map-side partial step, so repeated copies collapse before the shuffle; when the repeats
-    are exact copies, ``distinct`` over the needed columns is cheaper - a pure hash aggregate).  With ``order_by`` the
-    survivor is fixed: the row with the smallest ``order_by`` values, picked by ``min_by`` over a
-    struct - still a partial/final aggregate, never a per-key sort or a collected group.
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
+    """One whole row per key (NULL keys form their own group).
+
+    Without ``order_by`` any row of the key survives (``dropDuplicates``).  With ``order_by``
+    (an atomic column) the survivor is a row with the key's smallest ``order_by`` value, picked
+    without sorting the input: a hash aggregate finds the smallest value per key, a join - with
+    the per-key table broadcast when it passes the size check - keeps only the rows carrying it,
+    and only those few candidates are deduplicated.
     """
     keys = list(keys)
     if not order_by:
         return df.dropDuplicates(keys)
-    rest = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order_by])
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), ordering).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*df.columns)
+    aliases = [f"_key{i}" for i in range(len(keys))]
+    firsts = df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)]).agg(
+        F.min(order_by).alias("_first"))
+    if fits_broadcast(firsts):
+        firsts = F.broadcast(firsts)
+    cond = F.col(order_by) == F.col("_first")
+    for k, a in zip(keys, aliases):
+        cond = cond & F.col(k).eqNullSafe(F.col(a))
+    candidates = df.join(firsts, cond).select(*df.columns)
+    return candidates.dropDuplicates(keys)

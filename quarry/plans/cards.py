@@ -1,9 +1,10 @@
 """Card-transaction analytics: profiling, fraud rates, spend profiles and enrichment.
 
 The feed is delivered with repeats (exact copies sharing ``row_id`` and ``trans_num``).  Reports
-that count transactions dedupe on ``trans_num`` first: the dedupe shuffles only the columns the
-report needs, keyed on a near-unique value, so it stays balanced even though one card holds a
-tenth of all rows; the report's own aggregate then runs partial-then-final on the deduped rows.
+that count transactions first take the distinct rows of ``trans_num`` plus the columns the
+report needs: a hash aggregate whose shuffle is keyed on a near-unique value, so it stays
+balanced even though one card holds a tenth of all rows; the report's own aggregate then runs
+partial-then-final on the deduplicated rows.
 """
 
 from __future__ import annotations
@@ -42,10 +43,6 @@ def distinct_txns(txns: DataFrame, *cols: str, key: str = "trans_num") -> DataFr
     return txns.select(*keep).distinct()
 
 
-def with_distance(txns: DataFrame, name: str = "distance") -> DataFrame:
-    return txns.withColumn(name, haversine_km("lat", "long", "merch_lat", "merch_long"))
-
-
 def fraud_features(txns: DataFrame, keys: tuple[str, ...] = (), distance_fn=haversine_km) -> DataFrame:
     """The model input: day_of_week, week_of_month, amt, distance, is_fraud (plus ``keys``).
 

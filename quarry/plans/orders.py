@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import epoch_seconds_utc, iso_date_prefix, order_day, strip_ws
-from quarry.operators import fits_broadcast, join_lookup, top_k_ranked
+from quarry.operators import dedupe_by_key, join_lookup, top_k_ranked
 from quarry.sources.catalog import sql_over
 from quarry.tables import read_table
 
@@ -270,18 +270,12 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     """Rename by position, keep one row per order date (NULL is one value), add a unique id and
     the UTC epoch date, drop the old id and sort by date.
 
-    The survivor of a date is a row with the date's smallest old id, found without sorting the
-    input: a hash aggregate gives the smallest id per date, a (checked) broadcast join picks
-    the rows carrying it - only the copies of one order per date - and those few candidates
-    are deduplicated.  The new ids are then given to the survivors.
+    The survivor of a date is a row with the date's smallest old id (:func:`dedupe_by_key`: a
+    hash aggregate and a broadcast join, no sort of the input); the new ids are then given to
+    the survivors.
     """
     renamed = orders.toDF("o_id", "orderdate", "cid", "status")
-    firsts = renamed.groupBy(F.col("orderdate").alias("first_date")).agg(F.min("o_id").alias("first_id"))
-    if fits_broadcast(firsts):
-        firsts = F.broadcast(firsts)
-    picked = renamed.join(firsts, F.col("orderdate").eqNullSafe(F.col("first_date"))
-                          & (F.col("o_id") == F.col("first_id")))
-    survivors = picked.select("orderdate", "cid", "status").dropDuplicates(["orderdate"])
+    survivors = dedupe_by_key(renamed, ["orderdate"], order_by="o_id")
     return (survivors.withColumn("newid", F.monotonically_increasing_id())
                      .withColumn("date1", epoch_seconds_utc(iso_date_prefix("orderdate")))
                      .select("orderdate", "cid", "status", "newid", "date1")

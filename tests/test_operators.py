@@ -41,7 +41,7 @@ def test_roc_auc_single_class_and_empty(spark):
 def test_dedupe_by_key_with_fixed_survivor(spark):
     df = spark.createDataFrame([(1, 5, "b"), (1, 3, "a"), (2, 9, "c"), (None, 1, "n"), (None, 0, "m")],
                                "k INT, o INT, v STRING")
-    got = sorted(dedupe_by_key(df, ["k"], order_by=["o"]).collect(), key=lambda r: (r.k is None, r.k or 0))
+    got = sorted(dedupe_by_key(df, ["k"], order_by="o").collect(), key=lambda r: (r.k is None, r.k or 0))
     assert [tuple(r) for r in got] == [(1, 3, "a"), (2, 9, "c"), (None, 0, "m")]
     assert dedupe_by_key(df, ["k"]).count() == 3
 
