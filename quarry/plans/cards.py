@@ -260,6 +260,8 @@ SELECT row_id, trans_date_trans_time, merchant, category, amt, gender, city, sta
 
 
 def fraud_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant category (NULL its own group), transactions counted once: txns, frauds, fraud
+    rate, total amount (refunds subtract) and fraud amount (0 without fraud)."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"), "category", "is_fraud", "amt")
     return txns.groupBy("category").agg(
         *fraud_rate_columns(),
@@ -293,6 +295,7 @@ FROM {_DISTINCT_TXNS} GROUP BY 1
 
 
 def fraud_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, frauds, fraud rate and total amount per cardholder state as stored."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"), "state", "is_fraud", "amt")
     return rate_report(txns, ["state"], amounts=True)
 
@@ -303,6 +306,8 @@ SELECT state, {_RATES}, sum(amt) AS total_amt FROM {_DISTINCT_TXNS} GROUP BY sta
 
 
 def fraud_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate by hour of day (0-23) of the wall-clock transaction time, transactions counted
+    once."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"), "trans_date_trans_time", "is_fraud")
     return rate_report(txns.withColumn("hour", F.hour("trans_date_trans_time").cast("int")), ["hour"])
 
@@ -319,6 +324,8 @@ def distance_band(distance) -> "F.Column":
 
 
 def fraud_rate_by_distance_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate by cardholder-to-merchant distance band (0-25, 25-50, 50-100, 100-200, 200+ km;
+    NULL without coordinates)."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"),
                          "lat", "long", "merch_lat", "merch_long", "is_fraud")
     banded = txns.withColumn("band", distance_band(haversine_km("lat", "long", "merch_lat", "merch_long")))
@@ -357,6 +364,7 @@ FROM a GROUP BY 1
 
 
 def fraud_rate_by_weekday_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate per (day of week, week of month), the two calendar features of the model."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"), "trans_date_trans_time", "is_fraud")
     ts = F.col("trans_date_trans_time")
     keyed = txns.select(day_of_week(ts).alias("day_of_week"), week_of_month(ts).alias("week_of_month"), "is_fraud")
@@ -400,6 +408,7 @@ FROM {_DISTINCT_TXNS} GROUP BY cc_num
 
 
 def card_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card and calendar day: transactions (counted once), total and largest amount."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"), "cc_num", "trans_date_trans_time", "amt")
     return (txns.withColumn("day", F.to_date("trans_date_trans_time"))
                 .groupBy("cc_num", "day")
@@ -415,6 +424,7 @@ FROM {_DISTINCT_TXNS} GROUP BY 1, 2
 
 
 def category_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar month and category: transactions, spend (refunds subtract) and distinct cards."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"),
                          "trans_date_trans_time", "category", "amt", "cc_num")
     return (txns.withColumn("month", F.trunc(F.to_date("trans_date_trans_time"), "month"))
@@ -500,6 +510,7 @@ def distinct_merchants_per_state_approx(spark: SparkSession, tables_dir: str,
 
 
 def haversine_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Great-circle distance in km from cardholder to merchant, one row per distinct row_id."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"),
                          "lat", "long", "merch_lat", "merch_long", key="row_id")
     return txns.select("row_id", haversine_km("lat", "long", "merch_lat", "merch_long").alias("distance_km"))
@@ -521,6 +532,7 @@ def distance_sql_function(spark: SparkSession, tables_dir: str, function_name: s
 
 
 def day_of_week_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday of each distinct transaction's date, Monday 1 to Sunday 7."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"), "trans_date_trans_time", key="row_id")
     return txns.select("row_id", day_of_week("trans_date_trans_time").alias("day_of_week"))
 
@@ -529,6 +541,7 @@ DAY_OF_WEEK_NUMBER_SQL = f"SELECT DISTINCT row_id, {_DOW_DUCKDB} AS day_of_week
 
 
 def week_of_month_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sunday-start week of the month (1-6) of each distinct transaction's date."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"), "trans_date_trans_time", key="row_id")
     return txns.select("row_id", week_of_month("trans_date_trans_time").alias("week_of_month"))
 

@@ -51,6 +51,8 @@ def flight_published_table_read(spark: SparkSession, tables_dir: str, location:
 
 
 def flight_top_long_haul(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` longest flights by integer distance, ties by date, origin and destination, ranked
+    1..k."""
     flights = read_table(spark, tables_dir, "flight_delays")
     typed = (flights.select("date", strict_int("distance").alias("distance"), "origin", "destination")
                     .where(F.col("distance").isNotNull()))
@@ -66,6 +68,8 @@ ORDER BY d DESC, date, origin, destination LIMIT 5
 
 
 def flight_route_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (origin, destination): flights, mean and largest delay, flights over 15 minutes late,
+    longest distance."""
     flights = read_table(spark, tables_dir, "flight_delays")
     typed = flights.select("origin", "destination", strict_int("delay").alias("delay"),
                            strict_int("distance").alias("distance"))
@@ -90,6 +94,7 @@ def departure_hour(date) -> "F.Column":
 
 
 def flight_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights and mean delay per scheduled departure hour, taken from the MMddHHmm date text."""
     flights = read_table(spark, tables_dir, "flight_delays")
     return (flights.select(departure_hour("date").alias("hour"), strict_int("delay").alias("delay"))
                    .groupBy("hour").agg(F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("avg_delay")))

@@ -42,6 +42,7 @@ FROM (SELECT DISTINCT msg_id, value, {MESSAGE_REASON_DUCKDB} AS reason FROM scor
 
 
 def score_message_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct messages and their partitions per validity outcome ('ok' or the first failed rule)."""
     msgs = (read_table(spark, tables_dir, "score_messages")
             .select("msg_id", "msg_partition", "value").distinct())
     outcome = F.coalesce(parse_feature_message("value").getField("reason"), F.lit("ok"))

@@ -48,6 +48,8 @@ def split_side(key, seed: int = SPLIT_SEED, train_share: float = TRAIN_SHARE):
 
 
 def fraud_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The side - 'train' (about 70%) or 'test' - of every distinct transaction number under seed
+    5043."""
     txns = read_table(spark, tables_dir, "card_txns").select("trans_num").distinct()
     return txns.select("trans_num", split_side("trans_num").alias("split"))
 
@@ -97,7 +99,8 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def train_fraud_model(spark: SparkSession, txns: DataFrame, model_path: str) -> tuple[PipelineModel, DataFrame, dict]:
-    """Fit on the train side of the transactions, evaluate on the test side, save to ``model_path``."""
+    """Fit on the train side of the transactions, evaluate on the test side, save to
+    ``model_path``."""
     return train_on_model_input(spark, model_input(txns), model_path)
 
 

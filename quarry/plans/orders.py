@@ -59,6 +59,8 @@ def count_orders_per_customer(orders: DataFrame, above: int = 10000) -> DataFram
 
 
 def orders_per_customer(spark: SparkSession, tables_dir: str, above: int = 10000) -> DataFrame:
+    """Rows per customer id above ``above`` (default 10000), named as in the declared orders CSV
+    schema."""
     orders = read_table(spark, tables_dir, "retail_orders").toDF("orderid", "orderdate", "custid", "orderstatus")
     return count_orders_per_customer(orders, above)
 
@@ -171,6 +173,7 @@ HAVING count(DISTINCT upper(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g')
 
 
 def top_customers_by_orders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` customer ids with the most distinct orders, ties to the smaller id, ranked 1..k."""
     orders = read_table(spark, tables_dir, "retail_orders").where(F.col("order_customer_id").isNotNull())
     counts = (orders.groupBy(F.col("order_customer_id").alias("customer_id"))
               .agg(F.count_distinct("order_id").alias("orders")))
@@ -186,6 +189,8 @@ ORDER BY orders DESC, customer_id LIMIT 10
 
 
 def orders_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order day (yyyy-MM-dd or yyyy/MM/dd prefix, else NULL): rows, distinct orders, distinct
+    customers."""
     orders = read_table(spark, tables_dir, "retail_orders")
     return (orders.withColumn("order_day", order_day("order_date")).groupBy("order_day")
                   .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders"),
@@ -221,6 +226,7 @@ SELECT *, {ORDER_DAY_DUCKDB} AS order_day FROM retail_orders ORDER BY order_day
 
 
 def epoch_seconds_of_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct (order_id, order_date): seconds from the epoch to midnight UTC of the date."""
     orders = read_table(spark, tables_dir, "retail_orders").select("order_id", "order_date").distinct()
     return orders.withColumn("epoch_seconds", epoch_seconds_utc(iso_date_prefix("order_date")))
 
@@ -232,6 +238,7 @@ FROM retail_orders
 
 
 def order_date_parse_add_days(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Per distinct (order_id, order_date): the parsed order day and the day ``days`` later."""
     orders = read_table(spark, tables_dir, "retail_orders").select("order_id", "order_date").distinct()
     day = order_day("order_date")
     return orders.select("order_id", "order_date", day.alias("order_day"),
@@ -256,6 +263,7 @@ def filter_after_min_date(orders: DataFrame, days: int = 7) -> DataFrame:
 
 
 def date_filter_after_min(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Orders dated (slashes read as dashes) more than ``days`` days after the earliest order date."""
     return filter_after_min_date(read_table(spark, tables_dir, "retail_orders"), days)
 
 
@@ -283,4 +291,6 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
 
 def order_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per order date with a new unique id and the UTC epoch date, sorted by date (see
+    :func:`clean_orders`)."""
     return clean_orders(read_table(spark, tables_dir, "retail_orders"))

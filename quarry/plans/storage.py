@@ -101,6 +101,7 @@ def export_csv_roundtrip(spark: SparkSession, orders: DataFrame, path: str) -> D
 
 
 def csv_export_with_header(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orders exported as CSV with a header (refusing an existing folder) and read back losslessly."""
     path = out_dir or work_dir(spark, "orders-csv")
     return export_csv_roundtrip(spark, read_table(spark, tables_dir, "retail_orders"), path)
 

@@ -30,6 +30,7 @@ def word_counts(lines: DataFrame, line_col: str = "value", lower: bool = True) -
 
 
 def file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased word counts over every line (JVM-style split; the empty token counts)."""
     return word_counts(read_table(spark, tables_dir, "text_lines"))
 
 
@@ -56,6 +57,7 @@ def _tokenized(lines: DataFrame, tokens) -> DataFrame:
 
 
 def tokenize_lines_jvm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (line, position) token, empty pieces at the end of a line dropped."""
     return _tokenized(read_table(spark, tables_dir, "text_lines"), tokens_jvm("value"))
 
 
@@ -66,6 +68,7 @@ FROM (SELECT line_id, {TOKENS_JVM_DUCKDB} AS t FROM text_lines)
 
 
 def tokenize_lines_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (line, position) token, every empty piece kept."""
     return _tokenized(read_table(spark, tables_dir, "text_lines"), tokens_sql("value"))
 
 
@@ -81,12 +84,15 @@ def _nonempty_lower_words(lines: DataFrame) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct lower-cased non-empty words, and the exact number of such
+    tokens."""
     words = _nonempty_lower_words(read_table(spark, tables_dir, "text_lines"))
     return words.agg(F.approx_count_distinct("word", rsd).alias("distinct_words"),
                      F.count(F.lit(1)).alias("tokens"))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent lower-cased non-empty words, ties by word, ranked 1..k."""
     words = _nonempty_lower_words(read_table(spark, tables_dir, "text_lines"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return top_k_ranked(counts, [F.desc("count"), F.asc("word")], k)
@@ -101,6 +107,7 @@ ORDER BY count DESC, word LIMIT 20
 
 
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: lines, blank lines, non-empty words and characters (code points)."""
     lines = read_table(spark, tables_dir, "text_lines")
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),

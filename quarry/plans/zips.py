@@ -10,6 +10,7 @@ from quarry.tables import read_table
 
 
 def zip_population_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: records, distinct zips, active records, summed population estimates and wages."""
     zips = read_table(spark, tables_dir, "zip_codes")
     return zips.groupBy("state").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("zipcode").alias("zips"),
@@ -31,6 +32,7 @@ def query_zip_view(spark: SparkSession, zips: DataFrame, view: str = "zipcodes")
 
 
 def zip_sql_view_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every zip-code record with all columns, selected through a named SQL view."""
     return query_zip_view(spark, read_table(spark, tables_dir, "zip_codes"))
 
 
