@@ -30,14 +30,16 @@ def trailing_activity(txns: DataFrame, span_seconds: int = 3600, key: str = "cc_
     [t - span, t] (the row itself and equal times included) and their summed non-NULL amount."""
     timed = txns.withColumn("_e", wall_clock_seconds(ts)).withColumn(
         "_b", F.floor(F.col("_e") / span_seconds).cast("long"))
-    placed = timed.withColumn("_copy", F.explode(F.array(
+    copies = F.explode(F.array(
         F.struct(F.col("_b").alias("bucket"), F.lit(True).alias("own")),
-        F.struct((F.col("_b") + 1).alias("bucket"), F.lit(False).alias("own")))))
-    frame = (Window.partitionBy(key, "_copy.bucket").orderBy("_e")
-             .rangeBetween(-int(span_seconds), 0))
-    counted = (placed.withColumn("txns_in_span", F.count(F.lit(1)).over(frame))
-                     .withColumn("amt_in_span", F.sum(amount).over(frame)))
-    return counted.where(F.col("_copy.own")).drop("_e", "_b", "_copy")
+        F.struct((F.col("_b") + 1).alias("bucket"), F.lit(False).alias("own")))).alias("_copy")
+    placed = (timed.select("*", copies)
+                   .select("*", F.col("_copy.bucket").alias("_pb"), F.col("_copy.own").alias("_own")))
+    # one window spec for both aggregates: one shuffle on (key, bucket), one sort, one pass
+    frame = Window.partitionBy(key, "_pb").orderBy("_e").rangeBetween(-int(span_seconds), 0)
+    counted = placed.select("*", F.count(F.lit(1)).over(frame).alias("txns_in_span"),
+                            F.sum(amount).over(frame).alias("amt_in_span"))
+    return counted.where(F.col("_own")).drop("_e", "_b", "_copy", "_pb", "_own")
 
 
 def card_txn_velocity(spark: SparkSession, tables_dir: str, span_seconds: int = 3600) -> DataFrame:
