@@ -10,7 +10,7 @@ _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 def running_before(df: DataFrame, order_col: str, value_col: str, fn: str = "sum",
-                   out: str = "before", buckets: int = 1024) -> DataFrame:
+                   out: str = "before", buckets: int = 1024, materialize: bool = True) -> DataFrame:
     """Adds ``out`` = ``fn`` (sum, max or min) of ``value_col`` over all rows whose
     ``order_col`` is strictly smaller (NULL when there are none).  ``order_col`` must be
     unique (aggregate per order value first when it is not).
@@ -20,8 +20,14 @@ def running_before(df: DataFrame, order_col: str, value_col: str, fn: str = "sum
     the driver); a window partitioned by range handles rows inside a range, and a table of at
     most ``buckets`` per-range aggregates - broadcast, its size is bounded - supplies
     everything in lower ranges.  The result is exact wherever the cuts fall.
+
+    With ``materialize`` the input is checkpointed to the shared checkpoint folder first, so
+    the cut-point pass and the main pass read it once computed instead of re-running its
+    upstream scans and shuffles (and a lost executor does not re-run them either).
     """
     agg = _AGGS[fn]
+    if materialize:
+        df = df.checkpoint(eager=True)
     cuts = df.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 1.0 / buckets)
     inner = sorted({c for c in cuts if c is not None}) or [0.0]  # Bucketizer needs one inner cut
     splits = [float("-inf")] + inner + [float("inf")]
