@@ -167,3 +167,25 @@ def test_bounded_redelivery_state_keeps_every_transaction(spark, odd_dir):
                                           out, ckpt, NOW, redelivery_horizon="1 hour"))
     txns = read_table(spark, odd_dir, "card_txns")
     assert same_rows(spark.read.parquet(out), txns.select(*card_streams.DEDUPE_COLUMNS).distinct())
+
+
+def test_topic_records_decode_to_text(spark):
+    from quarry.streaming.sources import message_text
+    # records shaped like a message topic, made up for the test
+    records = spark.createDataFrame(
+        [(bytearray(b"k1"), bytearray('{"features": [1, 2, 3, 4]}'.encode()), "checks", 0, 5, None),
+         (None, bytearray("é".encode()), "checks", 1, 7, None)],
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    got = [tuple(r) for r in message_text(records).select("key", "value", "partition", "offset").collect()]
+    assert got == [("k1", '{"features": [1, 2, 3, 4]}', 0, 5), (None, "é", 1, 7)]
+
+
+def test_file_stream_infers_schema_from_present_files(spark, odd_dir):
+    src, out, ckpt = dirs()
+    feed(f"{odd_dir}/retail_orders.parquet", src, "order_id", 2, [0, 1])
+    stream = file_stream(spark, src)
+    assert [f.name for f in stream.schema.fields] == ["order_id", "order_date", "order_customer_id", "order_status"]
+    run(order_streams.start_completed_orders(stream, out, ckpt, NOW))
+    expected = read_table(spark, odd_dir, "retail_orders").where(F.col("order_status") == "COMPLETE")
+    assert same_rows(spark.read.json(out).select(*expected.columns), expected.select(*expected.columns).selectExpr(
+        "order_id", "order_date", "order_customer_id", "order_status"))
