@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURE_COUNT = 4
@@ -27,3 +27,26 @@ def parse_feature_message(value, n_features: int = FEATURE_COUNT) -> Column:
                .when(F.size(as_text) != n_features, "wrong_length")
                .when(as_double.isNull() | F.exists(as_double, lambda x: x.isNull()), "null_element"))
     return F.struct(F.when(reason.isNull(), as_double).alias("features"), reason.alias("reason"))
+
+
+def with_feature_message(df: DataFrame, value: str = "value", n_features: int = FEATURE_COUNT) -> DataFrame:
+    """Adds ``features`` and ``reason`` (as :func:`parse_feature_message`) to ``df``.
+
+    Each JSON form is parsed once into its own column before the rules read it: inside a CASE
+    the same parse would otherwise run again for every branch that mentions it.
+    """
+    v = F.col(value)
+    parsed = df.select(
+        "*",
+        F.json_object_keys(v).isNotNull().alias("_is_object"),
+        F.from_json(v, "features ARRAY<STRING>").getField("features").alias("_as_text"),
+        F.from_json(v, "features ARRAY<DOUBLE>").getField("features").alias("_as_double"))
+    as_text, as_double = F.col("_as_text"), F.col("_as_double")
+    reason = (F.when(v.isNull(), "null_value")
+               .when(~F.col("_is_object"), "bad_json")
+               .when(as_text.isNull(), "no_features")
+               .when(F.size(as_text) != n_features, "wrong_length")
+               .when(as_double.isNull() | F.exists(as_double, lambda x: x.isNull()), "null_element"))
+    return (parsed.withColumn("reason", reason)
+                  .withColumn("features", F.when(F.col("reason").isNull(), as_double))
+                  .drop("_is_object", "_as_text", "_as_double"))

@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import parse_feature_message
+from quarry.functions.messages import with_feature_message
 from quarry.tables import read_table
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Adds ``features`` (four doubles or NULL), ``valid`` and ``reason`` to each message."""
-    parsed = messages.withColumn("_p", parse_feature_message("value"))
-    return (parsed.withColumn("features", F.col("_p.features"))
-                  .withColumn("reason", F.col("_p.reason"))
-                  .withColumn("valid", F.col("_p.reason").isNull())
-                  .drop("_p"))
+    return with_feature_message(messages, "value").withColumn("valid", F.col("reason").isNull())
 
 
 def score_message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,8 +41,8 @@ def score_message_reject_counts(spark: SparkSession, tables_dir: str) -> DataFra
     """Distinct messages and their partitions per validity outcome ('ok' or the first failed rule)."""
     msgs = (read_table(spark, tables_dir, "score_messages")
             .select("msg_id", "msg_partition", "value").distinct())
-    outcome = F.coalesce(parse_feature_message("value").getField("reason"), F.lit("ok"))
-    return (msgs.select(outcome.alias("reason"), "msg_partition").groupBy("reason")
+    outcome = F.coalesce(F.col("reason"), F.lit("ok"))
+    return (with_feature_message(msgs, "value").select(outcome.alias("reason"), "msg_partition").groupBy("reason")
                 .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("msg_partition").alias("partitions")))
 
 
