@@ -1,6 +1,6 @@
 """Joins of a large fact table to a lookup, safe under a hot key.
 
-* A lookup that passes a row-count check is broadcast: the fact side is never shuffled, so a
+* A lookup that passes a row-count and byte-size check is broadcast: the fact side is never shuffled, so a
   hot key on the fact side costs nothing extra.
 * Beyond the bound, hot keys are found from a sample of the fact keys (at most ``max_hot`` of
   them, so the list is bounded).  Fact rows with a hot key join a broadcast of just the lookup
@@ -12,14 +12,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A lookup is shipped whole to every task only when it has at most this many rows.
+# A lookup is shipped whole to every task only when it has at most this many rows and about
+# this many bytes of data.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _row_bytes(df: DataFrame):
+    """Data size of a row: text and binary by their byte length, other values by a fixed width."""
+    sizes = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    total = F.lit(0)
+    for s in sizes:
+        total = total + s
+    return total.cast("long")
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes`` of data.
+
+    One job over no more than ``max_rows + 1`` rows proves both bounds.
+    """
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01, sample: float = 0.01,
@@ -40,7 +65,8 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01, sample: float = 0
 
 def join_lookup(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str | None = None,
                 how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS,
-                hot_share: float = 0.01, sample: float = 0.01) -> DataFrame:
+                hot_share: float = 0.01, sample: float = 0.01,
+                max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Equi-join ``fact`` to ``lookup`` on ``fact_key`` = ``lookup_key`` (``how``: inner or left).
 
     With one key name the join is ``USING`` that column (one copy in the output); with two the
@@ -56,14 +82,14 @@ def join_lookup(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: s
             return f.join(lk, fact_key, how)
         return f.join(lk, f[fact_key] == lk[lookup_key], how)
 
-    if fits_broadcast(lookup, max_rows):
+    if fits_broadcast(lookup, max_rows, max_bytes):
         return joined(fact, F.broadcast(lookup))
 
     hot = hot_keys(fact, fact_key, hot_share, sample)
     if not hot:
         return joined(fact, lookup)
     hot_lookup = lookup.where(F.col(lookup_key).isin(hot))
-    if not fits_broadcast(hot_lookup, max_rows):
+    if not fits_broadcast(hot_lookup, max_rows, max_bytes):
         return joined(fact, lookup)
     is_hot = F.col(fact_key).isin(hot)
     hot_part = joined(fact.where(is_hot), F.broadcast(hot_lookup))

@@ -57,6 +57,8 @@ def test_join_lookup_inner_and_left(spark):
     empty = spark.createDataFrame([], "k INT, name STRING")
     assert join_lookup(fact, empty, "k").count() == 0
     assert fits_broadcast(lookup, 4) and not fits_broadcast(lookup, 3)
+    # 4 rows: keys 8 bytes each, names 3+3+4+4 bytes -> 46 bytes
+    assert fits_broadcast(lookup, 4, max_bytes=46) and not fits_broadcast(lookup, 4, max_bytes=45)
 
 
 def test_join_lookup_splits_hot_keys(spark):
