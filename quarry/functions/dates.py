@@ -61,3 +61,24 @@ def age_years(birth_date, on_date) -> Column:
     before_birthday = (F.month(d) < F.month(b)) | (
         (F.month(d) == F.month(b)) & (F.dayofmonth(d) < F.dayofmonth(b)))
     return (F.year(d) - F.year(b) - F.when(before_birthday, 1).otherwise(0)).cast("int")
+
+
+def utc_instant(ts) -> Column:
+    """The instant of a wall-clock ``TIMESTAMP_NTZ`` read as UTC, independent of the session
+    zone (watermarks need an instant, and a zone with daylight saving would shift hours)."""
+    c = _col(ts)
+    return F.make_timestamp_ltz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                                F.extract(F.lit("SECOND"), c), F.lit("UTC"))
+
+
+def wall_clock_hour(ts) -> Column:
+    """The wall-clock hour holding a ``TIMESTAMP_NTZ``, computed without any time zone."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def wall_clock_seconds(ts) -> Column:
+    """Seconds since 1970-01-01 00:00 of a wall-clock ``TIMESTAMP_NTZ`` (no zone involved)."""
+    c = _col(ts)
+    return (F.unix_date(F.to_date(c)).cast("double") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+            + F.extract(F.lit("SECOND"), c).cast("double"))

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import wall_clock_seconds
 from quarry.operators.prefix import running_before
 from quarry.plans.cards import distinct_txns
-from quarry.plans.velocity import wall_clock_seconds
 from quarry.tables import read_table
 
 # Lateness bands in seconds: (label, upper bound exclusive); on-time rows have lateness 0.

@@ -10,20 +10,14 @@ than two spans of one card's activity.  The result is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions import wall_clock_seconds
 from quarry.plans.cards import distinct_txns
 from quarry.tables import read_table
 
 
-def wall_clock_seconds(ts) -> Column:
-    """Seconds since 1970-01-01 00:00 of a wall-clock ``TIMESTAMP_NTZ`` (no zone involved)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return (F.unix_date(F.to_date(c)).cast("double") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
-            + F.extract(F.lit("SECOND"), c).cast("double"))
-
-
 def trailing_activity(txns: DataFrame, span_seconds: int = 3600, key: str = "cc_num",
                       ts: str = "trans_date_trans_time", amount: str = "amt") -> DataFrame:
     """Adds ``txns_in_span`` and ``amt_in_span``: rows of the same ``key`` with time in

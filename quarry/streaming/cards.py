@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions import utc_instant, wall_clock_hour
 from quarry.streaming.sources import apply_trigger, drop_redeliveries
 
 
@@ -28,20 +29,6 @@ def start_card_running_totals(txns: DataFrame, out_dir: str, checkpoint: str, tr
     return apply_trigger(writer, trigger).start()
 
 
-def event_instant(ts) -> "F.Column":
-    """The instant of a wall-clock ``TIMESTAMP_NTZ`` read as UTC, independent of the session
-    zone (watermarks need an instant, and a zone with daylight saving would shift hours)."""
-    c = F.col(ts)
-    return F.make_timestamp_ltz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-                                F.extract(F.lit("SECOND"), c), F.lit("UTC"))
-
-
-def wall_clock_hour(ts) -> "F.Column":
-    """The wall-clock hour holding a ``TIMESTAMP_NTZ``, computed without any time zone."""
-    c = F.col(ts)
-    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
-
-
 def hourly_fraud_windows(txns: DataFrame, watermark: str = "2 hours", window: str = "1 hour") -> DataFrame:
     """Event-time windows of transactions, frauds and amount; rows later than the watermark
     are dropped, and a window is final once the watermark passes its end.
@@ -50,7 +37,7 @@ def hourly_fraud_windows(txns: DataFrame, watermark: str = "2 hours", window: st
     back as the wall-clock hour it covers (one-to-one with the window, so no extra groups).
     """
     ts = "trans_date_trans_time"
-    timed = txns.withColumn("_event", event_instant(ts)).withColumn("window_start", wall_clock_hour(ts))
+    timed = txns.withColumn("_event", utc_instant(ts)).withColumn("window_start", wall_clock_hour(ts))
     return (timed.withWatermark("_event", watermark)
                  .groupBy(F.window("_event", window), "window_start")
                  .agg(F.count(F.lit(1)).alias("txns"),
