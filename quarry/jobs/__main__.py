@@ -100,8 +100,8 @@ def orders_per_customer(spark: SparkSession, a) -> None:
 def orders_per_status(spark: SparkSession, a) -> None:
     from quarry.sources.catalog import sql_over
     orders = spark.read.parquet(a.input)
-    _write(sql_over(spark, "SELECT order_status, count(*) AS totOrders FROM orders GROUP BY order_status",
-                    orders=orders), a.output, a.format)
+    _write(sql_over(spark, "SELECT order_status, count(*) AS totOrders FROM quarry_orders GROUP BY order_status",
+                    quarry_orders=orders), a.output, a.format)
 
 
 def closed_orders(spark: SparkSession, a) -> None:

@@ -525,10 +525,10 @@ FROM (SELECT DISTINCT row_id, lat, long, merch_lat, merch_long FROM card_txns)
 def distance_sql_function(spark: SparkSession, tables_dir: str, function_name: str = "haversine_km") -> DataFrame:
     """The distance computed by a SQL statement calling the registered SQL function."""
     name = register_distance_function(spark, function_name)
-    read_table(spark, tables_dir, "card_txns").createOrReplaceTempView("card_txns")
+    read_table(spark, tables_dir, "card_txns").createOrReplaceTempView("quarry_card_txns")
     return spark.sql(f"""
         SELECT row_id, {name}(lat, long, merch_lat, merch_long) AS distance_km
-        FROM (SELECT DISTINCT row_id, lat, long, merch_lat, merch_long FROM card_txns)""")
+        FROM (SELECT DISTINCT row_id, lat, long, merch_lat, merch_long FROM quarry_card_txns)""")
 
 
 def day_of_week_number(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,9 +44,9 @@ ORDER BY d DESC
 
 
 def flight_published_table_read(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """The published long-haul table read back by name (published first if this session lacks it)."""
-    if not spark.catalog.tableExists(f"{LONG_HAUL_DATABASE}.{LONG_HAUL_TABLE}"):
-        flight_long_haul_publish(spark, tables_dir, location)
+    """Publish the long-haul flights of ``tables_dir``, then read the table back from the
+    catalog by name (so the rows always come from the given tables)."""
+    flight_long_haul_publish(spark, tables_dir, location)
     return read_published(spark, LONG_HAUL_DATABASE, LONG_HAUL_TABLE)
 
 

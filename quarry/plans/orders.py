@@ -45,8 +45,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def orders_per_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per status text exactly as stored, queried through a named SQL view."""
     orders = read_table(spark, tables_dir, "retail_orders")
-    return sql_over(spark, "SELECT order_status, count(*) AS totOrders FROM orders GROUP BY order_status",
-                    orders=orders)
+    return sql_over(spark, "SELECT order_status, count(*) AS totOrders FROM quarry_orders GROUP BY order_status",
+                    quarry_orders=orders)
 
 
 ORDERS_PER_STATUS_SQL = "SELECT order_status, count(*) AS totOrders FROM retail_orders GROUP BY order_status"

@@ -26,7 +26,7 @@ FROM zip_codes GROUP BY state
 """
 
 
-def query_zip_view(spark: SparkSession, zips: DataFrame, view: str = "zipcodes") -> DataFrame:
+def query_zip_view(spark: SparkSession, zips: DataFrame, view: str = "quarry_zipcodes") -> DataFrame:
     """Register the records as a SQL view and select every column from it."""
     return sql_over(spark, f"SELECT * FROM {view}", **{view: zips})
 
