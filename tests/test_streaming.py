@@ -189,3 +189,21 @@ def test_file_stream_infers_schema_from_present_files(spark, odd_dir):
     expected = read_table(spark, odd_dir, "retail_orders").where(F.col("order_status") == "COMPLETE")
     assert same_rows(spark.read.json(out).select(*expected.columns), expected.select(*expected.columns).selectExpr(
         "order_id", "order_date", "order_customer_id", "order_status"))
+
+
+def test_timed_trigger_picks_up_new_files_and_stops_cleanly(spark, odd_dir):
+    src, out, ckpt = dirs()
+    path = f"{odd_dir}/retail_orders.parquet"
+    feed(path, src, "order_id", 3, [0], fmt="json")
+    stream = file_stream(spark, src, RETAIL_ORDERS_SCHEMA, fmt="json")
+    query = order_streams.start_completed_orders(stream, out, ckpt, {"processingTime": "1 second"})
+    query.processAllAvailable()
+    feed(path, src, "order_id", 3, [1], fmt="json")  # a file added while the job runs
+    query.processAllAvailable()
+    query.stop()
+    assert not query.isActive and query.exception() is None
+    feed(path, src, "order_id", 3, [2], fmt="json")  # and one added while it is stopped
+    run(order_streams.start_completed_orders(
+        file_stream(spark, src, RETAIL_ORDERS_SCHEMA, fmt="json"), out, ckpt, NOW))
+    expected = read_table(spark, odd_dir, "retail_orders").where(F.col("order_status") == "COMPLETE")
+    assert same_rows(spark.read.schema(RETAIL_ORDERS_SCHEMA).json(out), expected)
