@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 # class name works whenever its classes are on the class path.
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
-# Microsecond timestamp text, so that CSV and JSON copies keep full precision.
+# Microsecond timestamp text, so that CSV and JSON copies keep full precision.  Readers use
+# Spark's lenient default, which accepts this and shorter forms.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 PARQUET_CODECS = ("gzip", "lz4", "snappy", "zstd", "none")
@@ -57,7 +58,6 @@ def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None =
         reader = reader.option("comment", comment)
     if keep_empty_strings:
         reader = reader.option("emptyValue", _EMPTY_MARK)
-    reader = reader.option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
     for k, v in options.items():
         reader = reader.option(k, v)
     df = reader.csv(path)
@@ -118,7 +118,7 @@ def read_json(spark: SparkSession, path: str, schema: str | T.StructType | None
     Without ``schema`` the union of all field names is inferred, sorted by name, whole numbers
     as BIGINT.  A multiline file cannot be split across tasks; many files still parallelise.
     """
-    reader = spark.read.option("multiLine", multiline).option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
+    reader = spark.read.option("multiLine", multiline)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

@@ -101,3 +101,16 @@ def test_deduped_table_written_once_per_transaction(spark, odd_dir):
     back = spark.read.parquet(out)
     assert back.count() == back.select("trans_num").distinct().count() == back.select("row_id").distinct().count()
     assert same_rows(back, read_table(spark, odd_dir, "card_txns").distinct())
+
+
+def test_readers_accept_timestamps_with_or_without_fractions(spark):
+    from quarry.sources.files import read_json
+    base = fresh()
+    with open(f"{base}/a.csv", "w") as fh:
+        fh.write("id,ts\n1,2019-01-01 00:00:18\n2,2019-01-01 00:00:18.123456\n3,2019-01-01T05:06:07\n")
+    got = [r.ts.isoformat() for r in read_csv(spark, f"{base}/a.csv", schema="id INT, ts TIMESTAMP_NTZ").orderBy("id").collect()]
+    assert got == ["2019-01-01T00:00:18", "2019-01-01T00:00:18.123456", "2019-01-01T05:06:07"]
+    with open(f"{base}/a.json", "w") as fh:
+        fh.write('{"id": 1, "ts": "2019-01-01 00:00:18"}\n{"id": 2, "ts": "2019-01-01 00:00:18.5"}\n')
+    got = [r.ts.isoformat() for r in read_json(spark, f"{base}/a.json", schema="id INT, ts TIMESTAMP_NTZ").orderBy("id").collect()]
+    assert got == ["2019-01-01T00:00:18", "2019-01-01T00:00:18.500000"]
