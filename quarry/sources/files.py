@@ -70,14 +70,16 @@ def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None =
 
 
 def read_csv_inferred(spark: SparkSession, path: str, comment: str | None = "#",
-                      widen: bool = True) -> DataFrame:
+                      widen: bool = True, sampling_ratio: float = 1.0) -> DataFrame:
     """CSV with a header, column types inferred; ``comment`` lines are skipped.
 
-    Inference runs once to find the types; with ``widen`` integer columns become BIGINT and
-    timestamps wall-clock TIMESTAMP_NTZ, and the data is then read under that declared schema
-    so that timestamp text is never shifted through the session time zone.
+    Inference runs once to find the types (over ``sampling_ratio`` of the rows - a full extra
+    pass at 1.0); with ``widen`` integer columns become BIGINT and timestamps wall-clock
+    TIMESTAMP_NTZ, and the data is then read under that declared schema so that timestamp text
+    is never shifted through the session time zone.
     """
-    reader = spark.read.option("header", True).option("inferSchema", True)
+    reader = (spark.read.option("header", True).option("inferSchema", True)
+              .option("samplingRatio", sampling_ratio))
     if comment:
         reader = reader.option("comment", comment)
     inferred = reader.csv(path).schema
@@ -111,14 +113,15 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
 # ---- JSON ------------------------------------------------------------------------------------
 
 def read_json(spark: SparkSession, path: str, schema: str | T.StructType | None = None,
-              multiline: bool = False) -> DataFrame:
+              multiline: bool = False, sampling_ratio: float = 1.0) -> DataFrame:
     """JSON Lines (one object per line) or, with ``multiline``, one JSON document - an object or
     an array of objects - per file.  A field absent from an object reads as NULL.
 
-    Without ``schema`` the union of all field names is inferred, sorted by name, whole numbers
-    as BIGINT.  A multiline file cannot be split across tasks; many files still parallelise.
+    Without ``schema`` the union of all field names is inferred (over ``sampling_ratio`` of the
+    records), sorted by name, whole numbers as BIGINT.  A multiline file cannot be split across
+    tasks; many files still parallelise.
     """
-    reader = spark.read.option("multiLine", multiline)
+    reader = spark.read.option("multiLine", multiline).option("samplingRatio", sampling_ratio)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
