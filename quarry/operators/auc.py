@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.prefix import running_before
 
 
-def roc_auc(df: DataFrame, score: str, label: str, buckets: int = 1024) -> DataFrame:
+def roc_auc(df: DataFrame, score: str, label: str, buckets: int | None = None) -> DataFrame:
     """One row: positives, negatives, auc.
 
     auc is the share of (positive, negative) pairs in which the positive scores higher, ties
