@@ -8,6 +8,8 @@ transactions or a stream of scoring messages - scores with exactly the same code
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -16,11 +18,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry import __version__
 from quarry.operators import roc_auc
 from quarry.plans.cards import FEATURE_COLUMNS, fraud_features
-import hashlib
-
-from quarry import __version__
 from quarry.session import shared_dir, work_dir
 from quarry.tables import read_table
 
@@ -109,8 +109,7 @@ def train_on_model_input(spark: SparkSession, rows: DataFrame, model_path: str)
     converted), evaluate on the test side, save to ``model_path``.
 
     The model input is checkpointed and cached for the fit's passes, and released afterwards.
-    Returns the model,
-    the test rows and the summary figures.
+    Returns the model, the test rows and the summary figures.
     """
     if "split" not in rows.columns:
         rows = model_rows(rows)
