@@ -35,7 +35,8 @@ def convert_codecs(spark: SparkSession, source: DataFrame, out_dir: str,
                    codecs=CONVERSION_CODECS) -> DataFrame:
     """Store ``source`` as Avro, convert that to Parquet under each codec, and each Parquet copy
     back to Avro from its own files.  One row per written dataset: rows read back, data files,
-    bytes on disk and the seconds its write took (reading its input included)."""
+    bytes on disk and the seconds its write took (reading its input included).  Every dataset
+    is checked to hold exactly the source rows and values."""
     paths, seconds = {}, {}
     paths["avro"] = f"{out_dir}/avro"
     seconds["avro"] = _timed(lambda: write_avro(source, paths["avro"]))
@@ -47,10 +48,17 @@ def convert_codecs(spark: SparkSession, source: DataFrame, out_dir: str,
         name = f"avro_from_{codec}"
         paths[name] = f"{out_dir}/{name}"
         seconds[name] = _timed(lambda: write_avro(read_parquet(spark, paths[f"parquet_{codec}"]), paths[name]))
+    # Each dataset is read back once: its fingerprint gives the row count and proves the rows
+    # and values equal the source's (a conversion that changed anything fails the job).
+    cols = source.columns
+    expected = fingerprint(source, cols)
     counts = []
     for name, path in paths.items():
         reader = read_avro if name.startswith("avro") else read_parquet
-        counts.append((name, reader(spark, path).count(), float(seconds[name])))
+        got = fingerprint(reader(spark, path).select(*cols), cols)
+        if got != expected:
+            raise ValueError(f"dataset {name} at {path} does not hold the source rows")
+        counts.append((name, got[0], float(seconds[name])))
     counted = spark.createDataFrame(counts, "dataset STRING, row_count BIGINT, seconds DOUBLE")
     sizes = storage_footprint(spark, paths)
     return counted.join(sizes, "dataset").select("dataset", "row_count", "file_count", "total_bytes", "seconds")
