@@ -82,9 +82,20 @@ def model_input(txns: DataFrame) -> DataFrame:
     return model_rows(fraud_features(once, keys=("row_id", "trans_num")))
 
 
-def fraud_pipeline() -> Pipeline:
+def aggregation_depth(partitions: int) -> int:
+    """Depth of the tree that sums gradients across partitions: 2 up to 4,096 partitions, one
+    more level per 64-fold growth beyond, so no single reducer merges thousands of vectors."""
+    depth = 2
+    while partitions > 64 ** depth:
+        depth += 1
+    return depth
+
+
+def fraud_pipeline(partitions: int = 1) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features")
-    return Pipeline(stages=[assembler, LogisticRegression(featuresCol="features", labelCol="label", **LR_PARAMS)])
+    lr = LogisticRegression(featuresCol="features", labelCol="label",
+                            aggregationDepth=aggregation_depth(partitions), **LR_PARAMS)
+    return Pipeline(stages=[assembler, lr])
 
 
 def fraud_probability(scored: DataFrame) -> DataFrame:
@@ -119,7 +130,7 @@ def train_on_model_input(spark: SparkSession, rows: DataFrame, model_path: str)
     try:
         train = rows.where(F.col("split") == "train")
         test = rows.where(F.col("split") == "test")
-        model = fraud_pipeline().fit(train)
+        model = fraud_pipeline(rows.rdd.getNumPartitions()).fit(train)
         model.write().overwrite().save(model_path)
         counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
         scored = score(model, test)

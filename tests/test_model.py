@@ -70,3 +70,7 @@ def test_hard_prediction_auc_equals_pair_count(spark):
     df = spark.createDataFrame(rows, "is_fraud INT, prediction DOUBLE")
     closed = model.hard_prediction_auc(df)
     assert math.isclose(closed, roc_auc(df, "prediction", "is_fraud").first()["auc"], rel_tol=1e-12)
+
+
+def test_aggregation_depth_grows_with_partitions():
+    assert [model.aggregation_depth(n) for n in (1, 8, 4096, 4097, 262144, 262145)] == [2, 2, 2, 3, 3, 4]
