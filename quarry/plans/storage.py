@@ -32,11 +32,12 @@ def _timed(action) -> float:
 
 
 def convert_codecs(spark: SparkSession, source: DataFrame, out_dir: str,
-                   codecs=CONVERSION_CODECS) -> DataFrame:
+                   codecs=CONVERSION_CODECS, verify: bool = False) -> DataFrame:
     """Store ``source`` as Avro, convert that to Parquet under each codec, and each Parquet copy
     back to Avro from its own files.  One row per written dataset: rows read back, data files,
-    bytes on disk and the seconds its write took (reading its input included).  Every dataset
-    is checked to hold exactly the source rows and values."""
+    bytes on disk and the seconds its write took (reading its input included).  With ``verify``
+    every dataset is also proven to hold exactly the source rows and values (a fingerprint per
+    read-back instead of a count; a conversion that changed anything fails the job)."""
     paths, seconds = {}, {}
     paths["avro"] = f"{out_dir}/avro"
     seconds["avro"] = _timed(lambda: write_avro(source, paths["avro"]))
@@ -48,26 +49,30 @@ def convert_codecs(spark: SparkSession, source: DataFrame, out_dir: str,
         name = f"avro_from_{codec}"
         paths[name] = f"{out_dir}/{name}"
         seconds[name] = _timed(lambda: write_avro(read_parquet(spark, paths[f"parquet_{codec}"]), paths[name]))
-    # Each dataset is read back once: its fingerprint gives the row count and proves the rows
-    # and values equal the source's (a conversion that changed anything fails the job).
     cols = source.columns
-    expected = fingerprint(source, cols)
+    expected = fingerprint(source, cols) if verify else None
     counts = []
     for name, path in paths.items():
         reader = read_avro if name.startswith("avro") else read_parquet
-        got = fingerprint(reader(spark, path).select(*cols), cols)
-        if got != expected:
-            raise ValueError(f"dataset {name} at {path} does not hold the source rows")
-        counts.append((name, got[0], float(seconds[name])))
+        back = reader(spark, path)
+        if verify:
+            got = fingerprint(back.select(*cols), cols)
+            if got != expected:
+                raise ValueError(f"dataset {name} at {path} does not hold the source rows")
+            rows = got[0]
+        else:
+            rows = back.count()
+        counts.append((name, rows, float(seconds[name])))
     counted = spark.createDataFrame(counts, "dataset STRING, row_count BIGINT, seconds DOUBLE")
     sizes = storage_footprint(spark, paths)
     return counted.join(sizes, "dataset").select("dataset", "row_count", "file_count", "total_bytes", "seconds")
 
 
-def codec_conversion_benchmark(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def codec_conversion_benchmark(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               verify: bool = False) -> DataFrame:
     """The conversion benchmark over categorised transactions (NULL category left out)."""
     source = read_table(spark, tables_dir, "card_txns").where(F.col("category").isNotNull())
-    return convert_codecs(spark, source, out_dir or work_dir(spark, "codec-conversion"))
+    return convert_codecs(spark, source, out_dir or work_dir(spark, "codec-conversion"), verify=verify)
 
 
 def avro_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

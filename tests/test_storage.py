@@ -35,7 +35,7 @@ def test_parquet_codecs_roundtrip(spark, odd_dir):
 
 def test_codec_conversion_rows_and_footprint(spark, sf_dir):
     out = fresh()
-    result = {r.dataset: r for r in storage.codec_conversion_benchmark(spark, sf_dir, out).collect()}
+    result = {r.dataset: r for r in storage.codec_conversion_benchmark(spark, sf_dir, out, verify=True).collect()}
     expected_rows = read_table(spark, sf_dir, "card_txns").where("category IS NOT NULL").count()
     assert len(result) == 9
     for name, r in result.items():
