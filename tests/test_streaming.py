@@ -207,3 +207,24 @@ def test_timed_trigger_picks_up_new_files_and_stops_cleanly(spark, odd_dir):
         file_stream(spark, src, RETAIL_ORDERS_SCHEMA, fmt="json"), out, ckpt, NOW))
     expected = read_table(spark, odd_dir, "retail_orders").where(F.col("order_status") == "COMPLETE")
     assert same_rows(spark.read.schema(RETAIL_ORDERS_SCHEMA).json(out), expected)
+
+
+def test_socket_source_is_defined_without_connecting(spark):
+    from quarry.streaming.sources import socket_lines
+    lines = socket_lines(spark, "localhost", 9)  # nothing connects until a query starts
+    assert lines.isStreaming
+    assert [f.name for f in lines.schema.fields] == ["value", "timestamp"]
+
+
+def test_topic_source_needs_the_connector(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from quarry.streaming.sources import topic_messages
+    try:
+        messages = topic_messages(spark, "localhost:9092", "fraud-checks")
+    except AnalysisException as exc:  # connector not on the class path
+        assert "kafka" in str(exc).lower()
+        return
+    assert messages.isStreaming
+    pytest.skip("Kafka connector present; reading needs a broker")
