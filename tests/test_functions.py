@@ -159,3 +159,51 @@ def test_user_distance_function_plugs_into_features(spark, odd_dir):
             assert r.d2 is None or math.isnan(r.d2)
         else:
             assert math.isclose(r.distance, r.d2, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_tokenizers_match_split_rules_on_random_lines(spark):
+    import random
+
+    def jvm_rule(s):
+        if s == "":
+            return [""]
+        parts = s.split(" ")
+        while parts and parts[-1] == "":
+            parts.pop()
+        return parts
+
+    rng = random.Random(11)
+    alphabet = [" ", " ", "a", "B", "\t", "é", "\U0001f642", ","]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(500)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i INT, v STRING")
+    got = {r.i: (r.j, r.s) for r in df.select("i", tokens_jvm("v").alias("j"), tokens_sql("v").alias("s")).collect()}
+    for i, s in enumerate(lines):
+        assert got[i][0] == jvm_rule(s), repr(s)
+        assert got[i][1] == s.split(" "), repr(s)
+
+
+def test_date_readers_match_rule_on_random_texts(spark):
+    import random
+    import re
+
+    def rule(s, slashes):
+        pattern = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}" + (r"|[0-9]{4}/[0-9]{2}/[0-9]{2}" if slashes else "") + r")( .*)?$"
+        if s is None or not re.match(pattern, s, re.S):
+            return None
+        try:
+            return dt.date.fromisoformat(s[:10].replace("/", "-"))
+        except ValueError:
+            return None
+
+    rng = random.Random(5)
+    texts = []
+    for _ in range(400):
+        y, m, d = rng.randint(1999, 2030), rng.randint(0, 13), rng.randint(0, 32)
+        sep = rng.choice(["-", "-", "/", "."])
+        tail = rng.choice(["", "", " 00:00:00.0", "T10:00", " x", "0", "  "])
+        texts.append(f"{y:04d}{sep}{m:02d}{sep}{d:02d}{tail}")
+    texts += ["", None, "2020-02-29", "2021-02-29", "2013/07/26 ", "13-07-2013"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    got = {r.i: (r.a, r.b) for r in df.select("i", iso_date_prefix("t").alias("a"), order_day("t").alias("b")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == (rule(t, False), rule(t, True)), repr(t)
