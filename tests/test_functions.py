@@ -207,3 +207,16 @@ def test_date_readers_match_rule_on_random_texts(spark):
     got = {r.i: (r.a, r.b) for r in df.select("i", iso_date_prefix("t").alias("a"), order_day("t").alias("b")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == (rule(t, False), rule(t, True)), repr(t)
+
+
+def test_calendar_features_for_every_day_1990_to_2030(spark):
+    start = dt.date(1990, 1, 1)
+    n = (dt.date(2030, 12, 31) - start).days + 1
+    days = spark.range(n).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("d"))
+    got = days.select("d", day_of_week("d").alias("w"), week_of_month("d").alias("m")).collect()
+    assert len(got) == n
+    for r in got:
+        first = r.d.replace(day=1)
+        sunday_first_weekday = first.isoweekday() % 7 + 1  # Sunday 1 .. Saturday 7
+        assert r.w == r.d.isoweekday()
+        assert r.m == (r.d.day + sunday_first_weekday - 2) // 7 + 1
