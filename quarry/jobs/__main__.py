@@ -54,6 +54,16 @@ def fraud_model_training(spark: SparkSession, a) -> None:
     print(summary)
 
 
+def fraud_confusion_counts(spark: SparkSession, a) -> None:
+    """--input: folder of Parquet tables; --model: saved model; --output: two prediction folders."""
+    from pyspark.sql import functions as F
+
+    from quarry.plans.model import held_out_rows, load_model, write_predicted_classes
+    fraud, legit = write_predicted_classes(load_model(spark, a.model), held_out_rows(spark, a.input), a.output)
+    both = spark.read.parquet(fraud).unionByName(spark.read.parquet(legit))
+    both.groupBy("prediction", "is_fraud").agg(F.count(F.lit(1)).alias("n")).show()
+
+
 def fraud_stream_scoring(spark: SparkSession, a) -> None:
     from pyspark.sql import functions as F
 

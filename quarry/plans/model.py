@@ -214,6 +214,15 @@ def split_by_prediction(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
     return scored.where(F.col("prediction") == 1.0), scored.where(F.col("prediction") == 0.0)
 
 
+def write_predicted_classes(model: PipelineModel, rows: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Score ``rows`` and write the predicted-fraud and predicted-legitimate rows as two Parquet
+    outputs (``out_dir/predicted_fraud`` and ``out_dir/predicted_legit``)."""
+    fraud, legit = split_by_prediction(score(model, rows))
+    fraud.write.mode("overwrite").parquet(f"{out_dir}/predicted_fraud")
+    legit.write.mode("overwrite").parquet(f"{out_dir}/predicted_legit")
+    return f"{out_dir}/predicted_fraud", f"{out_dir}/predicted_legit"
+
+
 def fraud_confusion_counts(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out rows counted per (prediction, true label), from the two prediction outputs."""
     model = saved_or_trained_model(spark, tables_dir, model_path)

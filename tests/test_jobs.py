@@ -56,3 +56,15 @@ def test_flight_publish_job(spark, sf_dir):
     main(["flight-long-haul-publish", "--input", f"{base}/flights", "--output", f"{base}/flightdb"])
     published = spark.table("flightdb.flight_table1")
     assert published.count() > 0 and published.agg(F.min("distance")).first()[0] > 1000
+
+
+def test_confusion_job_writes_two_outputs(spark, odd_dir):
+    from quarry.plans import model
+    base = tempfile.mkdtemp(prefix="quarry-jobs-")
+    model.fraud_model_training(spark, odd_dir, f"{base}/model")
+    main(["fraud-confusion-counts", "--input", odd_dir, "--model", f"{base}/model", "--output", f"{base}/pred"])
+    fraud = spark.read.parquet(f"{base}/pred/predicted_fraud")
+    legit = spark.read.parquet(f"{base}/pred/predicted_legit")
+    assert fraud.where("prediction <> 1.0").count() == 0 and legit.where("prediction <> 0.0").count() == 0
+    assert fraud.count() + legit.count() == model.held_out_rows(spark, odd_dir).count()
+    assert fraud.where("probability <= 0.5").count() == 0
