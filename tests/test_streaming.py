@@ -110,13 +110,15 @@ def test_card_totals_and_dedupe_survive_restart(spark, odd_dir):
     assert same_rows(deduped, txns.select(*card_streams.DEDUPE_COLUMNS).distinct())
 
 
-def test_hourly_windows_count_every_on_time_row(spark, odd_dir):
+def test_hourly_windows_count_every_on_time_row_across_a_restart(spark, odd_dir):
     src, out, ckpt = dirs()
     path = f"{odd_dir}/card_txns.parquet"
-    feed(path, src, "row_id", 5, range(5))
-    run(card_streams.start_hourly_fraud_windows(
-        file_stream(spark, src, CARD_TXNS_SCHEMA, max_files_per_trigger=1), out, ckpt, NOW))
+    for chunks in ([0, 1, 2], [3, 4]):  # stopped and resumed on the same checkpoint
+        feed(path, src, "row_id", 5, chunks)
+        run(card_streams.start_hourly_fraud_windows(
+            file_stream(spark, src, CARD_TXNS_SCHEMA, max_files_per_trigger=1), out, ckpt, NOW))
     got = spark.read.parquet(out).toPandas().set_index("window_start")
+    assert got.index.is_unique  # every window appended once
 
     rows = pq.read_table(path).to_pandas().sort_values("row_id", kind="stable")
     ts = rows["trans_date_trans_time"]
