@@ -115,27 +115,30 @@ def rate_report(txns: DataFrame, group: list, amounts: bool = False) -> DataFram
 # ---- jobs ------------------------------------------------------------------------------------
 
 def fraud_exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total rows, rows per fraud class and rows per (gender, fraud class), in one pass.
+    """Total rows, rows per fraud class and rows per (gender, fraud class).
 
-    ``rollup(is_fraud, gender)`` yields exactly the three grouping sets (), (is_fraud) and
-    (is_fraud, gender) from a single scan and one shuffle of partial counts.  Class rows count
-    non-NULL labels, so the NULL class shows 0.
+    The feed is aggregated once per (is_fraud, gender) - a partial/final hash aggregate whose
+    result has one row per pair - and ``rollup`` then derives the three report levels from that
+    small table, so the input rows are never expanded threefold.  Class rows count non-NULL
+    labels, so the NULL class shows 0.
     """
     txns = read_table(spark, tables_dir, "card_txns")
     return txns_exploration_report(txns)
 
 
 def txns_exploration_report(txns: DataFrame) -> DataFrame:
-    rolled = txns.rollup("is_fraud", "gender").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("is_fraud").alias("labelled"),
-        F.grouping_id().alias("gid"))
+    pairs = txns.groupBy("is_fraud", "gender").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("is_fraud").alias("labelled"))
+    rolled = pairs.rollup("is_fraud", "gender").agg(
+        F.sum("rows").alias("rows"), F.sum("labelled").alias("labelled"), F.grouping_id().alias("gid"))
     report = (F.when(F.col("gid") == 3, "total").when(F.col("gid") == 1, "by_class")
                .otherwise("by_gender_class"))
     return (rolled.select(
                 report.alias("report"),
                 F.when(F.col("gid") == 0, F.col("gender")).alias("gender"),
                 F.when(F.col("gid") != 3, F.col("is_fraud")).alias("is_fraud"),
-                F.when(F.col("gid") == 3, F.col("rows")).otherwise(F.col("labelled")).alias("case_count"))
+                F.when(F.col("gid") == 3, F.col("rows")).otherwise(F.col("labelled")).cast("bigint")
+                 .alias("case_count"))
             .orderBy("report", F.desc("case_count")))
 
 
