@@ -40,6 +40,17 @@ def card_txn_dedupe(spark: SparkSession, a) -> None:
     write_deduped(spark, a.input, a.output)
 
 
+def card_txn_velocity(spark: SparkSession, a) -> None:
+    """--input: folder of Parquet tables; writes each transaction's trailing-hour count and spend,
+    or with --min-txns only the transactions whose count reaches it."""
+    from quarry.plans.velocity import card_txn_velocity as velocity
+    from quarry.plans.velocity import velocity_alerts
+    result = velocity(spark, a.input)
+    if a.min_txns:
+        result = velocity_alerts(result, a.min_txns)
+    _write(result, a.output, a.format)
+
+
 def fraud_feature_prep(spark: SparkSession, a) -> None:
     from quarry.plans.cards import prepare_model_input
     prepare_model_input(spark, a.input, a.output, keys=("row_id", "trans_num") if a.keyed else ())
@@ -214,6 +225,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--port", type=int, default=9999)
     parser.add_argument("--bootstrap-servers", default=None, help="read the topic from Kafka")
     parser.add_argument("--keyed", action="store_true", help="feature prep: keep row_id and trans_num")
+    parser.add_argument("--min-txns", type=int, default=0, help="velocity: keep transactions reaching this count")
     args = parser.parse_args(argv)
     spark = build_session(f"quarry-{args.job}")
     JOBS[args.job](spark, args)

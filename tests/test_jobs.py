@@ -68,3 +68,13 @@ def test_confusion_job_writes_two_outputs(spark, odd_dir):
     assert fraud.where("prediction <> 1.0").count() == 0 and legit.where("prediction <> 0.0").count() == 0
     assert fraud.count() + legit.count() == model.held_out_rows(spark, odd_dir).count()
     assert fraud.where("probability <= 0.5").count() == 0
+
+
+def test_velocity_job_and_alerts(spark, odd_dir):
+    from quarry.plans.velocity import card_txn_velocity
+    base = tempfile.mkdtemp(prefix="quarry-jobs-")
+    main(["card-txn-velocity", "--input", odd_dir, "--output", f"{base}/all"])
+    main(["card-txn-velocity", "--input", odd_dir, "--output", f"{base}/alerts", "--min-txns", "2"])
+    full = card_txn_velocity(spark, odd_dir)
+    assert same_rows(spark.read.parquet(f"{base}/all"), full)
+    assert same_rows(spark.read.parquet(f"{base}/alerts"), full.where("txns_in_span >= 2"))
