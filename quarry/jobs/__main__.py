@@ -51,6 +51,14 @@ def card_txn_velocity(spark: SparkSession, a) -> None:
     _write(result, a.output, a.format)
 
 
+def card_txn_lateness_profile(spark: SparkSession, a) -> None:
+    """--input: folder of Parquet tables; prints and writes transactions per lateness band."""
+    from quarry.plans.arrival import card_txn_lateness_profile as profile
+    result = profile(spark, a.input)
+    result.show()
+    _write(result, a.output, a.format)
+
+
 def fraud_feature_prep(spark: SparkSession, a) -> None:
     from quarry.plans.cards import prepare_model_input
     prepare_model_input(spark, a.input, a.output, keys=("row_id", "trans_num") if a.keyed else ())

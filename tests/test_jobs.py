@@ -78,3 +78,10 @@ def test_velocity_job_and_alerts(spark, odd_dir):
     full = card_txn_velocity(spark, odd_dir)
     assert same_rows(spark.read.parquet(f"{base}/all"), full)
     assert same_rows(spark.read.parquet(f"{base}/alerts"), full.where("txns_in_span >= 2"))
+
+
+def test_lateness_profile_job(spark, odd_dir):
+    from quarry.plans.arrival import card_txn_lateness_profile
+    base = tempfile.mkdtemp(prefix="quarry-jobs-")
+    main(["card-txn-lateness-profile", "--input", odd_dir, "--output", f"{base}/profile"])
+    assert same_rows(spark.read.parquet(f"{base}/profile"), card_txn_lateness_profile(spark, odd_dir))
