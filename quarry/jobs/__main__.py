@@ -214,6 +214,31 @@ def socket_word_count_per_batch(spark: SparkSession, a) -> None:
                             {"processingTime": "2 seconds"}).awaitTermination()
 
 
+def _batch_reports() -> dict:
+    """Every batch job of the library: functions of (spark, tables_dir) in ``quarry.plans``."""
+    import importlib
+    import inspect
+    import pkgutil
+
+    import quarry.plans
+    found = {}
+    for info in pkgutil.iter_modules(quarry.plans.__path__):
+        module = importlib.import_module(f"quarry.plans.{info.name}")
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"]:
+                found[name] = fn
+    return found
+
+
+def report(spark: SparkSession, a) -> None:
+    """Run the batch job named by --name over the tables in --input and write its result."""
+    reports = _batch_reports()
+    if a.name not in reports:
+        raise SystemExit(f"unknown report {a.name!r}; one of: {', '.join(sorted(reports))}")
+    _write(reports[a.name](spark, a.input), a.output, a.format)
+
+
 JOBS = {name.replace("_", "-"): fn for name, fn in list(globals().items())
         if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")
         and name not in ("main",)}
@@ -234,6 +259,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--bootstrap-servers", default=None, help="read the topic from Kafka")
     parser.add_argument("--keyed", action="store_true", help="feature prep: keep row_id and trans_num")
     parser.add_argument("--min-txns", type=int, default=0, help="velocity: keep transactions reaching this count")
+    parser.add_argument("--name", help="report: the batch job to run, e.g. fraud_rate_by_state")
     args = parser.parse_args(argv)
     spark = build_session(f"quarry-{args.job}")
     JOBS[args.job](spark, args)

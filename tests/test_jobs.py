@@ -85,3 +85,12 @@ def test_lateness_profile_job(spark, odd_dir):
     base = tempfile.mkdtemp(prefix="quarry-jobs-")
     main(["card-txn-lateness-profile", "--input", odd_dir, "--output", f"{base}/profile"])
     assert same_rows(spark.read.parquet(f"{base}/profile"), card_txn_lateness_profile(spark, odd_dir))
+
+
+def test_report_job_runs_any_batch_job(spark, odd_dir):
+    from quarry.jobs.__main__ import _batch_reports
+    from quarry.plans.cards import fraud_rate_by_state
+    assert {"fraud_rate_by_state", "orders_per_status", "top_words", "card_txn_velocity"} <= set(_batch_reports())
+    base = tempfile.mkdtemp(prefix="quarry-jobs-")
+    main(["report", "--name", "fraud_rate_by_state", "--input", odd_dir, "--output", f"{base}/r"])
+    assert same_rows(spark.read.parquet(f"{base}/r"), fraud_rate_by_state(spark, odd_dir))
