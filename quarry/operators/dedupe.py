@@ -25,6 +25,8 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: str | None = Non
     aliases = [f"_key{i}" for i in range(len(keys))]
     firsts = df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)]).agg(
         F.min(order_by).alias("_first"))
+    # stored once (one row per key), so the size check and the join do not aggregate twice
+    firsts = firsts.checkpoint(eager=True)
     if fits_broadcast(firsts):
         firsts = F.broadcast(firsts)
     cond = F.col(order_by) == F.col("_first")
