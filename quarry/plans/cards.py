@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions import (
     age_years, day_of_week, haversine_km, register_distance_function, strip_ws, week_of_month,
 )
-from quarry.operators import dedupe_by_key, fraud_rate_columns, join_lookup, roc_auc, top_k_ranked
+from quarry.operators import fraud_rate_columns, join_lookup, roc_auc, top_k_ranked
 from quarry.sources.files import read_csv, read_json, write_csv
 from quarry.tables import CARD_TXNS_SCHEMA, read_table
 
@@ -444,13 +444,16 @@ FROM {_DISTINCT_TXNS} GROUP BY 1, 2
 
 
 def zip_reference_records(zip_codes: DataFrame) -> DataFrame:
-    """Per zipcode, its active PRIMARY record with the smallest record_number (a hash aggregate
-    and a join, see :func:`dedupe_by_key`)."""
+    """Per zipcode, its active PRIMARY record with the smallest record_number.
+
+    Postal records are a small dimension (hundreds of times smaller than the transaction feed),
+    so one partial/final ``min_by`` aggregate is the cheapest plan here.
+    """
     primary = zip_codes.where((F.col("location_type") == "PRIMARY") & (~F.col("decommisioned")))
-    best = dedupe_by_key(primary.select("zipcode", "record_number", "city", "state", "estimated_population"),
-                         ["zipcode"], order_by="record_number")
-    return best.select("zipcode", F.col("city").alias("zip_city"), F.col("state").alias("zip_state"),
-                       "estimated_population")
+    best = primary.groupBy("zipcode").agg(F.min_by(
+        F.struct(F.col("city").alias("zip_city"), F.col("state").alias("zip_state"),
+                 "estimated_population"), F.col("record_number")).alias("r"))
+    return best.select("zipcode", "r.*")
 
 
 def card_txn_zip_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
