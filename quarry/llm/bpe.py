@@ -22,6 +22,7 @@ from itertools import chain
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm.columns import documents
 
@@ -194,7 +195,7 @@ def with_token_ids(df: DataFrame, text: str = "text", out: str = "token_ids", vo
     """
     spec = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     kept = [c for c in df.columns if c != out]
-    schema = df.select(*[f"`{c}`" for c in kept]).schema.add(out, "array<int>")
+    schema = df.select(*[f"`{c}`" for c in kept]).withColumn(out, F.lit(None).cast("array<int>")).schema
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
