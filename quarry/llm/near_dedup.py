@@ -1,9 +1,11 @@
 """Near duplicates: texts whose sets of word shingles are similar, grouped over any number of steps.
 
 Texts with equal sets are one class from the start.  SuperMinHash signatures are cut into bands; classes
-that agree in a band are compared with the first class of that band, so a band that thousands share costs
-thousands of comparisons and not their square.  Pairs are confirmed on the full sets.  What a band still
-holds apart after that is compared directly, so that no link is lost to the shortcut.
+that agree in a band are compared with the best connected class of that band, which is most often the one
+that the others were copied from, so a band that thousands share costs thousands of comparisons and not
+their square.  Pairs are confirmed on the full sets.  What a band of up to 64 classes still holds apart
+after that is compared pair by pair, so those lose no link.  A larger band gets a second centre; there, a
+text similar to neither centre but to another text on the edge of the group can stay alone.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from quarry.llm.shingles import band_hashes, shingle_sets, signature
 BANDS = 40
 ROWS = 5
 PERCENT = 80
+COMPARED_IN_FULL = 64
 WORDS = 5
 
 
@@ -76,25 +79,35 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     classes = stored(signed.where("n > 0 and key is not null").groupBy("one", "two").agg(F.min(F.struct("key", "print", "n", "bands")).alias("c"))
                      .select("one", "two", F.col("c.key").alias("node"), F.col("c.print").alias("print"), F.col("c.n").alias("n"), F.col("c.bands").alias("bands")))
 
+    # the text that others were copied from agrees with most of them: its bands are the largest
     members = classes.select("node", "n", F.explode("bands").alias("band"))
-    first = stored(members.groupBy("band").agg(F.min(F.struct(F.xxhash64("node").alias("draw"), "node", "n")).alias("first"), F.count("*").alias("size"))
-                   .where("size > 1").select("band", F.col("first.node").alias("root"), F.col("first.n").alias("root_n")))
+    sizes = stored(members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"))
+    shared = stored(members.join(sizes, "band"))
+    central = stored(shared.groupBy("node").agg(F.sum("size").alias("weight")))
+    shared = stored(shared.drop("size").join(central, "node"))
+    first = stored(shared.groupBy("band").agg(F.max(F.struct("weight", "node", "n")).alias("first"))
+                   .select("band", F.col("first.node").alias("root"), F.col("first.n").alias("root_n")))
     similar = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
-    shared = stored(members.join(first, "band"))
-    pairs = stored(shared.where((F.col("node") != F.col("root")) & similar(F.col("n"), F.col("root_n"))).select(F.col("node").alias("child"), "root").distinct())
+    pairs = stored(shared.join(first, "band").where((F.col("node") != F.col("root")) & similar(F.col("n"), F.col("root_n"))).select(F.col("node").alias("child"), "root").distinct())
     wanted = stored(shared.select("node").distinct().join(classes.select("node", "print"), "node"))
     sets = stored(_sets(df, key, text, words, wanted))
     links = _confirmed(pairs, sets, percent)
     groups = components(links)
 
-    # bands that still hold several groups: compare across these
-    grouped = stored(shared.select("node", "n", "band").join(groups.withColumnsRenamed({"child": "node", "root": "up"}), "node", "left")
-                     .select("node", "n", "band", F.coalesce("up", "node").alias("up")))
+    # Bands that still hold several groups: a small one is compared across these, pair by pair; a large
+    # one with a second centre, the best connected text outside the group of the first.
+    up = lambda: groups.withColumnsRenamed({"child": "node", "root": "up"})
+    grouped = stored(shared.join(sizes, "band").join(up(), "node", "left").withColumn("up", F.coalesce("up", "node")))
     mixed = stored(grouped.groupBy("band").agg(F.min("up").alias("a"), F.max("up").alias("b")).where("a < b").select("band"))
     apart = stored(grouped.join(mixed, "band"))
-    a, b = apart.withColumnsRenamed({"node": "child", "n": "n1", "up": "up1"}), apart.withColumnsRenamed({"node": "root", "n": "n2", "up": "up2"})
-    across = a.join(b, "band").where((F.col("up1") < F.col("up2")) & similar(F.col("n1"), F.col("n2"))).select("child", "root").distinct()
-    across = stored(across.join(pairs.select(F.col("child").alias("root"), F.col("root").alias("child")), ["child", "root"], "left_anti").join(pairs, ["child", "root"], "left_anti"))
+    small = apart.where(F.col("size") <= COMPARED_IN_FULL).select("band", "node", "n", "up")
+    a, b = small.withColumnsRenamed({"node": "child", "n": "n1", "up": "up1"}), small.withColumnsRenamed({"node": "root", "n": "n2", "up": "up2"})
+    across = a.join(b, "band").where((F.col("up1") < F.col("up2")) & similar(F.col("n1"), F.col("n2"))).select("child", "root")
+    large = apart.where(F.col("size") > COMPARED_IN_FULL)
+    known = first.join(up(), first["root"] == F.col("node"), "left").select("band", F.coalesce("up", "root").alias("first_up"))
+    second = stored(large.join(known, "band").where("up != first_up").groupBy("band").agg(F.max(F.struct("weight", "node", "n", "up")).alias("s")))
+    beside = large.join(second, "band").where((F.col("up") != F.col("s.up")) & similar(F.col("n"), F.col("s.n"))).select(F.col("node").alias("child"), F.col("s.node").alias("root"))
+    across = stored(across.unionByName(beside).distinct())
     if not across.isEmpty():
         groups = components(groups.unionByName(_confirmed(across, sets, percent)))
 
