@@ -24,7 +24,7 @@ def _letters() -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE to the power of 0 to n, and what undoes a product with each (all modulo 2^64)."""
     steps = np.full(n + 1, BASE, dtype=np.uint64)
     back = np.full(n + 1, pow(BASE, -1, 1 << 64), dtype=np.uint64)
@@ -36,7 +36,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     """A hash for each word (run of bytes other than white space) of neighbouring texts, and the number of
     words before each text and in all."""
     size = len(data)
-    powers, back = _powers(1 << max(20, int(size).bit_length()))
+    powers, back = powers_of_base(1 << max(20, int(size).bit_length()))
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_letters()[data] * powers[:size], out=sums[1:])
     inside = ~SPACE[data]
