@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import documents, mix64, stored, text_bytes
+from quarry.llm.columns import documents, mix64, stored, text_bytes, written
 from quarry.llm.shingles import powers_of_base
 
 LENGTH = 200
@@ -109,12 +109,12 @@ def without_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "t
     Which strings are repeated is judged on the texts as given; matches never cross texts.
     """
     texts = df.select(df[key].alias("key"), F.xxhash64(df[text]).alias("print"), df[text].alias("text"))
-    rows = stored(texts.mapInArrow(_profiled, "key long, print long, bytes long, sha string, first array<long>, anchor array<long>, stretch array<long>")
-                  .withColumn("row", F.monotonically_increasing_id()))
+    rows = written(texts.mapInArrow(_profiled, "key long, print long, bytes long, sha string, first array<long>, anchor array<long>, stretch array<long>")
+                  .withColumn("row", F.monotonically_increasing_id()), "stretches")
     ends = F.transform("first", lambda f, i: F.coalesce(F.get("first", i + 1), F.col("bytes") - LENGTH + 1) - 1)
     parts = rows.select("row", F.inline(F.arrays_zip("first", ends.alias("last"), "anchor", "stretch")))
     anchors = stored(parts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
-    parts = stored(parts.join(anchors, "anchor"))
+    parts = written(parts.join(anchors, "anchor"), "repeated-anchors")
 
     # stretches that are equal as a whole, and one of each kind where an anchor has several
     kinds = stored(parts.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")))
@@ -130,7 +130,7 @@ def without_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "t
         repeated = not lists.groupBy("key", "print").count().where("count > 1").isEmpty()
         return found.dropDuplicates(["row"]) if repeated else found
 
-    strings = stored(with_text(unsure.select("row", "first", "last")).mapInArrow(_strings, "hash long, row long, at long"))
+    strings = written(with_text(unsure.select("row", "first", "last")).mapInArrow(_strings, "hash long, row long, at long"), "strings")
     again = stored(strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
     single = strings.join(again, "hash").select("row", F.col("at").alias("first"), F.col("at").alias("last"))
     cut = with_text(whole.unionByName(single)).mapInArrow(_cut, "row long, removed long, spans long, kept binary")
