@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd or yyyy/MM/dd at the start of the text, alone or followed by a space and anything.
-_DASH_OR_SLASH_DATE = r"(?s)^(\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2})( .*)?$"
-_DASH_DATE = r"(?s)^\d{4}-\d{2}-\d{2}( .*)?$"
+_DASH_OR_SLASH_DATE = r"(?s)^(\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2})( .*)?\z"
+_DASH_DATE = r"(?s)^\d{4}-\d{2}-\d{2}( .*)?\z"
 
 
 def _col(c) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURE_COUNT = 4
@@ -11,42 +11,30 @@ FEATURE_COUNT = 4
 REJECT_REASONS = ("null_value", "bad_json", "no_features", "wrong_length", "null_element")
 
 
-def parse_feature_message(value, n_features: int = FEATURE_COUNT) -> Column:
-    """struct<features: array<double>, reason: string> for a JSON message text.
-
-    reason is the first failed rule (see ``REJECT_REASONS``) or NULL; features is set only
-    when reason is NULL.  Other fields of the object are ignored.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    is_object = F.json_object_keys(v).isNotNull()
-    as_text = F.from_json(v, "features ARRAY<STRING>").getField("features")
-    as_double = F.from_json(v, "features ARRAY<DOUBLE>").getField("features")
-    reason = (F.when(v.isNull(), "null_value")
-               .when(~is_object, "bad_json")
-               .when(as_text.isNull(), "no_features")
-               .when(F.size(as_text) != n_features, "wrong_length")
-               .when(as_double.isNull() | F.exists(as_double, lambda x: x.isNull()), "null_element"))
-    return F.struct(F.when(reason.isNull(), as_double).alias("features"), reason.alias("reason"))
+# Variant types of JSON numbers; text, true and null have others.
+_NUMBER = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)\z"
 
 
 def with_feature_message(df: DataFrame, value: str = "value", n_features: int = FEATURE_COUNT) -> DataFrame:
-    """Adds ``features`` and ``reason`` (as :func:`parse_feature_message`) to ``df``.
+    """Adds ``features`` (array<double>) and ``reason`` to ``df`` for a JSON message text.
 
-    Each JSON form is parsed once into its own column before the rules read it: inside a CASE
-    the same parse would otherwise run again for every branch that mentions it.
+    reason is the first failed rule (see ``REJECT_REASONS``) or NULL; features is set only when
+    reason is NULL.  The text must be exactly one JSON object, as the standard writes it; its other
+    fields are ignored.  Put in brackets, text with a second value in it becomes a longer array, and
+    text after the object no JSON at all.
     """
     v = F.col(value)
-    parsed = df.select(
-        "*",
-        F.json_object_keys(v).isNotNull().alias("_is_object"),
-        F.from_json(v, "features ARRAY<STRING>").getField("features").alias("_as_text"),
-        F.from_json(v, "features ARRAY<DOUBLE>").getField("features").alias("_as_double"))
-    as_text, as_double = F.col("_as_text"), F.col("_as_double")
+    parsed = df.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), v, F.lit("]"))))
+    parsed = parsed.withColumn("_items", F.try_variant_get("_json", "$[0].features", "array<variant>"))
+    items = F.col("_items")
+    one_object = (F.schema_of_variant(F.try_variant_get("_json", "$[0]", "variant")).startswith("OBJECT")
+                  & F.try_variant_get("_json", "$[1]", "variant").isNull())
+    number = lambda x: F.coalesce(F.schema_of_variant(x).rlike(_NUMBER), F.lit(False))
     reason = (F.when(v.isNull(), "null_value")
-               .when(~F.col("_is_object"), "bad_json")
-               .when(as_text.isNull(), "no_features")
-               .when(F.size(as_text) != n_features, "wrong_length")
-               .when(as_double.isNull() | F.exists(as_double, lambda x: x.isNull()), "null_element"))
+               .when(~F.coalesce(one_object, F.lit(False)), "bad_json")
+               .when(items.isNull(), "no_features")
+               .when(F.size(items) != n_features, "wrong_length")
+               .when(~F.forall(items, number), "null_element"))
     return (parsed.withColumn("reason", reason)
-                  .withColumn("features", F.when(F.col("reason").isNull(), as_double))
-                  .drop("_is_object", "_as_text", "_as_double"))
+                  .withColumn("features", F.when(F.col("reason").isNull(), F.transform(items, lambda x: F.try_variant_get(x, "$", "double"))))
+                  .drop("_json", "_items"))

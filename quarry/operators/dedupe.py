@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import fits_broadcast
+from quarry.session import checkpointed
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
@@ -26,10 +27,10 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: str | None = Non
     firsts = df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)]).agg(
         F.min(order_by).alias("_first"))
     # stored once (one row per key), so the size check and the join do not aggregate twice
-    firsts = firsts.checkpoint(eager=True)
+    firsts = checkpointed(firsts)
     if fits_broadcast(firsts):
         firsts = F.broadcast(firsts)
-    cond = F.col(order_by) == F.col("_first")
+    cond = F.col(order_by).eqNullSafe(F.col("_first"))  # a key without any value keeps a row too
     for k, a in zip(keys, aliases):
         cond = cond & F.col(k).eqNullSafe(F.col(a))
     candidates = df.join(firsts, cond).select(*df.columns)

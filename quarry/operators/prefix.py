@@ -2,46 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
-
+from quarry.session import checkpointed
 
-# Target rows per order range (one window partition), and the most ranges ever used - the
-# per-range table then stays about 16 MB, small enough to broadcast.
-ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 1 << 20
+_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 def running_before(df: DataFrame, order_col: str, value_col: str, fn: str = "sum",
-                   out: str = "before", buckets: int | None = None, materialize: bool = True) -> DataFrame:
+                   out: str = "before", buckets: int | None = None) -> DataFrame:
     """Adds ``out`` = ``fn`` (sum, max or min) of ``value_col`` over all rows whose
     ``order_col`` is strictly smaller (NULL when there are none).  ``order_col`` must be
-    unique (aggregate per order value first when it is not).
-
-    A window ordered over the whole table would run in a single task.  Instead the order axis
-    is cut into ranges at approximate quantiles (only the cut points reach the driver); a
-    window partitioned by range handles rows inside a range, and a table of per-range
-    aggregates - broadcast, its size is bounded - supplies everything in lower ranges.  The
-    result is exact wherever the cuts fall.  Without ``buckets`` the number of ranges follows
-    the data: about ``ROWS_PER_RANGE`` rows each (at least 16, at most ``MAX_RANGES``).
-
-    With ``materialize`` the input is checkpointed to the shared checkpoint folder first, so
-    the cut-point pass and the main pass read it once computed instead of re-running its
-    upstream scans and shuffles (and a lost executor does not re-run them either).
+    unique (aggregate per order value first when it is not); NaN is the largest value.
+
+    A window ordered over the whole table would run in a single task.  Instead the rows are
+    range-partitioned by ``order_col`` (``buckets`` ranges, or as many as the session's shuffle
+    partitions) and checkpointed with the number of their range; a window partitioned by range
+    handles rows inside a range, and a broadcast table with one row per range supplies everything
+    in lower ranges.
     """
     agg = _AGGS[fn]
-    if materialize:
-        df = df.checkpoint(eager=True)
-    if buckets is None:
-        buckets = min(max(16, -(-df.count() // ROWS_PER_RANGE)), MAX_RANGES)
-    cuts = df.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 1.0 / buckets)
-    inner = sorted({c for c in cuts if c is not None}) or [0.0]  # Bucketizer needs one inner cut
-    splits = [float("-inf")] + inner + [float("inf")]
-    keyed = df.withColumn("_o", F.col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_o", outputCol="_b").transform(keyed)
+    ranged = df.repartitionByRange(buckets, order_col) if buckets else df.repartitionByRange(order_col)
+    bucketed = checkpointed(ranged.withColumn("_b", F.spark_partition_id()))
 
     inside = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     lower = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -56,4 +39,4 @@ def running_before(df: DataFrame, order_col: str, value_col: str, fn: str = "sum
         combined = F.greatest("_inside", "_lower")
     else:
         combined = F.least("_inside", "_lower")
-    return joined.withColumn(out, combined).drop("_o", "_b", "_inside", "_lower")
+    return joined.withColumn(out, combined).drop("_b", "_inside", "_lower")

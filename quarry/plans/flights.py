@@ -90,7 +90,7 @@ FROM (SELECT *, {STRICT_INT_DUCKDB.format(c='delay')} AS dl, {STRICT_INT_DUCKDB.
 def departure_hour(date) -> "F.Column":
     """Hour from MMddHHmm text (characters 5-6); NULL unless the text is eight digits."""
     d = F.col(date) if isinstance(date, str) else date
-    return F.when(d.rlike(r"^[0-9]{8}$"), F.substring(d, 5, 2).cast("int"))
+    return F.when(d.rlike(r"^[0-9]{8}\z"), F.substring(d, 5, 2).cast("int"))
 
 
 def flight_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from quarry.tables import ZIP_CODES_SCHEMA
 # Orders CSV: columns bind by position under these names, whatever the header says.
 ORDERS_CSV_RAW = "orderid BIGINT, orderdate STRING, custid BIGINT, orderstatus STRING"
 
-_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:

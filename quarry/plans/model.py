@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry import __version__
 from quarry.operators import roc_auc
 from quarry.plans.cards import FEATURE_COLUMNS, fraud_features
-from quarry.session import shared_dir, work_dir
+from quarry.session import checkpointed, work_dir
 from quarry.tables import read_table
 
 SPLIT_SEED = 5043
@@ -119,29 +119,25 @@ def train_on_model_input(spark: SparkSession, rows: DataFrame, model_path: str)
     """Fit on the train side of ``rows`` (as made by :func:`model_rows`; keyed input is
     converted), evaluate on the test side, save to ``model_path``.
 
-    The model input is checkpointed and cached for the fit's passes, and released afterwards.
+    The model input is checkpointed, so the fit's passes (and a lost executor) never re-run the
+    dedupe shuffle; the fit itself caches its own blocks.
     Returns the model, the test rows and the summary figures.
     """
     if "split" not in rows.columns:
         rows = model_rows(rows)
-    # Cut the lineage in the shared checkpoint folder, so the fit's passes (and a lost executor)
-    # never re-run the dedupe shuffle, then keep a memory copy for the passes.
-    rows = rows.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = rows.where(F.col("split") == "train")
-        test = rows.where(F.col("split") == "test")
-        model = fraud_pipeline(rows.rdd.getNumPartitions()).fit(train)
-        model.write().overwrite().save(model_path)
-        counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-        scored = score(model, test)
-        auc_soft = roc_auc(scored, "probability", "is_fraud").first()["auc"]
-        auc_hard = hard_prediction_auc(scored)
-        lr = model.stages[-1]
-        summary = dict(train_rows=counts.get("train", 0), test_rows=counts.get("test", 0),
-                       auc_test=auc_soft, auc_hard=auc_hard, intercept=float(lr.intercept),
-                       coefficients=[float(c) for c in lr.coefficients])
-    finally:
-        rows.unpersist()
+    rows = checkpointed(rows)
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    model = fraud_pipeline(rows.rdd.getNumPartitions()).fit(train)
+    model.write().overwrite().save(model_path)
+    counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    scored = score(model, test)
+    auc_soft = roc_auc(scored, "probability", "is_fraud").first()["auc"]
+    auc_hard = hard_prediction_auc(scored)
+    lr = model.stages[-1]
+    summary = dict(train_rows=counts.get("train", 0), test_rows=counts.get("test", 0),
+                   auc_test=auc_soft, auc_hard=auc_hard, intercept=float(lr.intercept),
+                   coefficients=[float(c) for c in lr.coefficients])
     return model, test, summary
 
 
@@ -162,46 +158,30 @@ def hard_prediction_auc(scored: DataFrame) -> float | None:
     return 0.5 * (c["tp"] / c["p"] + c["tn"] / c["n"])
 
 
-def default_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Where the fraud model of a transaction feed is kept for scoring jobs: one folder per
-    feed location (and library version) below the shared checkpoint folder."""
-    tag = hashlib.md5(f"{tables_dir.rstrip('/')}|{__version__}|{sorted(LR_PARAMS.items())}".encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/quarry-models/fraud-{tag}"
-
-
 def fraud_model_training(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """One row: train/test sizes, held-out AUC (soft and hard), intercept and coefficients.
 
-    The fitted model is saved to ``model_path`` (by default the feed's model folder, where the
-    scoring jobs look for it)."""
-    model_path = model_path or default_model_path(spark, tables_dir)
+    The fitted model is saved to ``model_path`` (by default a new folder in the shared location);
+    give that path to the scoring jobs."""
+    model_path = model_path or work_dir(spark, "fraud-model")
     _, _, summary = train_fraud_model(spark, read_table(spark, tables_dir, "card_txns"), model_path)
     return spark.createDataFrame([summary], TRAINING_SCHEMA)
 
 
 def load_model(spark: SparkSession, model_path: str) -> PipelineModel:
+    """The model saved at ``model_path``; an error if there is none or it cannot be read."""
     return PipelineModel.read().session(spark).load(model_path)
 
 
-def saved_or_trained_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> PipelineModel:
-    """The model saved for this feed; trained and saved first if there is none yet."""
-    model_path = model_path or default_model_path(spark, tables_dir)
-    try:
-        return load_model(spark, model_path)
-    except Exception:
-        model, _, _ = train_fraud_model(spark, read_table(spark, tables_dir, "card_txns"), model_path)
-        return model
-
-
 def held_out_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The held-out side of the keyed split (the same rows every run)."""
     rows = model_input(read_table(spark, tables_dir, "card_txns"))
     return rows.where(F.col("split") == "test")
 
 
-def fraud_batch_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+def fraud_batch_scoring(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
     """Every distinct transaction with complete features scored by the saved model."""
-    model = saved_or_trained_model(spark, tables_dir, model_path)
+    model = load_model(spark, model_path)
     txns = read_table(spark, tables_dir, "card_txns")
     once = txns.select("row_id", "trans_date_trans_time", "amt", "lat", "long", "merch_lat",
                        "merch_long", "is_fraud").distinct()
@@ -223,22 +203,19 @@ def write_predicted_classes(model: PipelineModel, rows: DataFrame, out_dir: str)
     return f"{out_dir}/predicted_fraud", f"{out_dir}/predicted_legit"
 
 
-def fraud_confusion_counts(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+def fraud_confusion_counts(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
     """Held-out rows counted per (prediction, true label), from the two prediction outputs."""
-    model = saved_or_trained_model(spark, tables_dir, model_path)
+    model = load_model(spark, model_path)
     fraud, legit = split_by_prediction(score(model, held_out_rows(spark, tables_dir)))
     return fraud.unionByName(legit).groupBy("prediction", "is_fraud").agg(F.count(F.lit(1)).alias("n"))
 
 
-def fraud_model_roundtrip(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-                          copy_path: str | None = None) -> DataFrame:
-    """Scores of the test rows from the model before saving and after loading the saved copy in
-    a separate session.  Both models run in one projection chain over the same rows, so no join
-    is needed."""
-    model = saved_or_trained_model(spark, tables_dir, model_path)
-    copy_path = copy_path or work_dir(spark, "fraud-model-copy")
-    model.write().overwrite().save(copy_path)
-    loaded = load_model(spark.newSession(), copy_path)
+def fraud_model_roundtrip(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Scores of the test rows from a newly fitted model, and from its saved copy loaded in a
+    separate session.  Both run in one projection chain over the same rows, so no join is needed."""
+    model_path = model_path or work_dir(spark, "fraud-model-copy")
+    model, _, _ = train_fraud_model(spark, read_table(spark, tables_dir, "card_txns"), model_path)
+    loaded = load_model(spark.newSession(), model_path)
     first = (score(model, held_out_rows(spark, tables_dir))
              .withColumnRenamed("probability", "probability_saved")
              .withColumnRenamed("prediction", "prediction_saved"))

@@ -25,7 +25,6 @@ ORDER_RECORD = T.StructType([
 ])
 
 # Declared schema of an orders CSV, bound by position whatever its header says.
-ORDERS_CSV_SCHEMA = "orderid BIGINT, orderdate STRING, custid BIGINT, orderstatus STRING"
 
 # DuckDB form of order_day (yyyy-MM-dd or yyyy/MM/dd prefix, else NULL).
 ORDER_DAY_DUCKDB = """CASE WHEN regexp_matches(order_date, '(?s)^(\\d{4}-\\d{2}-\\d{2}|\\d{4}/\\d{2}/\\d{2})( .*)?$')

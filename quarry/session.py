@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job benefits from: adaptive execution re-plans shuffles at run time
 # (coalescing small partitions, splitting skewed join partitions), and the RocksDB state
@@ -53,6 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder (see :func:`shared_dir`)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder for ``name`` below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/quarry-work/{name}-{uuid.uuid4().hex[:12]}"

@@ -41,6 +41,10 @@ def _try_avro(action):
 # Marks a quoted empty field while reading, so that it can be told apart from NULL.
 _EMPTY_MARK = "\u0000"
 
+# Quotes inside text are doubled and line breaks in it kept, so that any text survives.
+_EXACT_TEXT = {"multiLine": True, "escape": '"'}
+_ROWS_PER_FILE = 1_000_000
+
 
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None,
              header: bool = True, comment: str | None = None, keep_empty_strings: bool = False,
@@ -49,9 +53,10 @@ def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None =
     ignored; unreadable values become NULL (PERMISSIVE).  Without it every column is text.
 
     An unquoted empty field is NULL.  A quoted empty field is NULL too unless
-    ``keep_empty_strings``, which keeps it as empty text.
+    ``keep_empty_strings``, which keeps it as empty text.  Quoted text may hold line breaks, so each
+    file is read by one task; :func:`write_csv` keeps its files small enough for that.
     """
-    reader = spark.read.option("header", header).option("mode", "PERMISSIVE")
+    reader = spark.read.options(header=header, mode="PERMISSIVE", **_EXACT_TEXT)
     if schema is not None:
         reader = reader.schema(schema)
     if comment:
@@ -78,7 +83,7 @@ def read_csv_inferred(spark: SparkSession, path: str, comment: str | None = "#",
     TIMESTAMP_NTZ, and the data is then read under that declared schema so that timestamp text
     is never shifted through the session time zone.
     """
-    reader = (spark.read.option("header", True).option("inferSchema", True)
+    reader = (spark.read.options(header=True, inferSchema=True, **_EXACT_TEXT)
               .option("samplingRatio", sampling_ratio))
     if comment:
         reader = reader.option("comment", comment)
@@ -93,20 +98,21 @@ def read_csv_inferred(spark: SparkSession, path: str, comment: str | None = "#",
         elif isinstance(dt, T.TimestampType):
             dt = T.TimestampNTZType()
         fields.append(T.StructField(f.name, dt, True))
-    return read_csv(spark, path, T.StructType(fields), comment=comment)
+    return read_csv(spark, path, T.StructType(fields), comment=comment, keep_empty_strings=True)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists", **options) -> None:
     """CSV with a header line.  The default mode refuses to overwrite an existing folder.
 
     Leading and trailing spaces in text are kept, NULL is written as an empty field and empty
     text as a quoted empty field, so a read with ``keep_empty_strings`` restores both.
     """
     (df.write.mode(mode)
-       .option("header", header)
+       .options(header=header, escape='"', maxRecordsPerFile=_ROWS_PER_FILE)
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
+       .options(**options)
        .csv(path))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import (
     age_years, day_of_week, epoch_seconds_utc, haversine_km, iso_date_prefix, order_day,
-    parse_feature_message, strict_int, strip_ws, tokens_jvm, tokens_sql, week_of_month,
+    strict_int, strip_ws, tokens_jvm, tokens_sql, week_of_month, with_feature_message,
 )
 
 # (time, lat, long, merch_lat, merch_long, day_of_week, week_of_month, distance km)
@@ -129,9 +129,14 @@ def test_feature_message_reasons(spark):
         ('{"features": [1, 2, 3, 4, 5]}', None, "wrong_length"),
         ('{"features": [1, null, 3, 4]}', None, "null_element"),
         ('{"features": [1, "x", 3, 4]}', None, "null_element"),
+        ('{"features": [1, "NaN", 3, 4]}', None, "null_element"),
+        ('{"features": [1, 2, 3, 4]} tail', None, "bad_json"),
+        ('{"features": [1, 2, 3, 4]}{"features": [1, 2, 3, 4]}', None, "bad_json"),
+        ('{"features": [1, 2, 3, 4]}, {"features": [1, 2, 3, 4]}', None, "bad_json"),
+        ("{'features': [1, 2, 3, 4]}", None, "bad_json"),
     ]
-    df = spark.createDataFrame([(m[0],) for m in msgs], "value STRING")
-    got = df.select(parse_feature_message("value").alias("p")).select("p.features", "p.reason").collect()
+    df = spark.createDataFrame([(m[0],) for m in msgs], "value STRING").coalesce(1)
+    got = with_feature_message(df).collect()
     for (text, feats, reason), row in zip(msgs, got):
         assert row["reason"] == reason, text
         assert row["features"] == feats, text

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -55,13 +56,14 @@ def test_training_quality_and_scoring_laws(spark, sf_dir):
 
 
 def test_model_roundtrip_scores_identically(spark, sf_dir):
-    path = tempfile.mkdtemp(prefix="quarry-model-")
-    model.fraud_model_training(spark, sf_dir, path)
-    result = model.fraud_model_roundtrip(spark, sf_dir, path, f"{path}-copy")
+    result = model.fraud_model_roundtrip(spark, sf_dir, tempfile.mkdtemp(prefix="quarry-model-"))
     assert result.where(~F.col("same")).count() == 0
     assert result.count() == model.held_out_rows(spark, sf_dir).count()
 
 
+def test_scoring_needs_a_saved_model(spark, sf_dir):
+    with pytest.raises(Exception):
+        model.fraud_batch_scoring(spark, sf_dir, f"{tempfile.mkdtemp(prefix='quarry-model-')}/none")
 
 
 def test_hard_prediction_auc_equals_pair_count(spark):

@@ -120,3 +120,17 @@ def test_running_before_matches_brute_force(spark):
             prior = [x for kk, x in rows if kk < k and x is not None]
             expected = (sum(prior) if fn == "sum" else max(prior)) if prior else None
             assert got[(k, v)] == expected, (fn, k)
+
+
+def test_dedupe_keeps_keys_without_any_order_value(spark):
+    from quarry.operators.dedupe import dedupe_by_key
+
+    df = spark.createDataFrame([("a", 2), ("a", 1), ("b", None), ("b", None)], "k STRING, v INT")
+    assert sorted(dedupe_by_key(df, ["k"], order_by="v").collect()) == [("a", 1), ("b", None)]
+
+
+def test_roc_auc_takes_nan_as_the_highest_score(spark):
+    from quarry.operators import roc_auc
+
+    df = spark.createDataFrame([(1, float("nan")), (0, 0.5), (0, 0.1)], "y INT, s DOUBLE")
+    assert roc_auc(df, "s", "y").first()["auc"] == 1.0

@@ -114,3 +114,13 @@ def test_readers_accept_timestamps_with_or_without_fractions(spark):
         fh.write('{"id": 1, "ts": "2019-01-01 00:00:18"}\n{"id": 2, "ts": "2019-01-01 00:00:18.5"}\n')
     got = [r.ts.isoformat() for r in read_json(spark, f"{base}/a.json", schema="id INT, ts TIMESTAMP_NTZ").orderBy("id").collect()]
     assert got == ["2019-01-01T00:00:18", "2019-01-01T00:00:18.500000"]
+
+
+def test_csv_keeps_any_text(spark, tmp_path):
+    from quarry.sources.files import read_csv, write_csv
+
+    texts = ["a\nb", "a\r\nb", "\r", 'say "x"', "back\\", 'both\\"', "", None, " space ", "#note", "a,b"]  # made up for this test
+    df = spark.createDataFrame([(str(n), t) for n, t in enumerate(texts)], "n STRING, t STRING")
+    write_csv(df, f"{tmp_path}/csv")
+    back = read_csv(spark, f"{tmp_path}/csv", keep_empty_strings=True)
+    assert {int(r.n): r.t for r in back.collect()} == dict(enumerate(texts))
