@@ -28,7 +28,7 @@ from quarry.llm.columns import documents
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "\n"  # stands for the end-of-word mark; byte-level text never holds a line feed
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the vocabularies
 
 

@@ -17,7 +17,7 @@ LETTER = re.compile(r"[^\W\d_]")
 BUCKETS = 1 << 16
 LONGEST = 3  # characters in an n-gram
 TEXTS_PER_LANGUAGE = 2000
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 18
 UNKNOWN = "und"
 
 

@@ -29,7 +29,7 @@ class Hashes:
     """Hashes of any parts of some bytes."""
 
     def __init__(self, data: np.ndarray):
-        powers, self.back = powers_of_base(1 << max(20, len(data).bit_length()))
+        powers, self.back = powers_of_base(1 << max(18, len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(mix64(np.arange(1, 257, dtype=np.uint64))[data] * powers[:len(data)], out=self.sums[1:])
 

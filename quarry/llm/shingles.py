@@ -9,7 +9,7 @@ import numpy as np
 
 from quarry.llm.columns import mix64, slices
 
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x2545F4914F6CDD1D  # odd, so that it can be divided by
@@ -36,7 +36,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     """A hash for each word (run of bytes other than white space) of neighbouring texts, and the number of
     words before each text and in all."""
     size = len(data)
-    powers, back = powers_of_base(1 << max(20, int(size).bit_length()))
+    powers, back = powers_of_base(1 << max(18, int(size).bit_length()))
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_letters()[data] * powers[:size], out=sums[1:])
     inside = ~SPACE[data]
