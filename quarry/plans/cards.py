@@ -297,6 +297,23 @@ FROM {_DISTINCT_TXNS} GROUP BY 1
 """
 
 
+def fraud_rate_by_merchant_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate per merchant and category, with the category's share of the merchant's frauds."""
+    txns = distinct_txns(read_table(spark, tables_dir, "card_txns"), "merchant", "category", "is_fraud")
+    keyed = txns.withColumn("merchant_key", F.lower(strip_ws("merchant")))
+    rates = keyed.groupBy("merchant_key", "category").agg(*fraud_rate_columns())
+    all_frauds = F.sum("frauds").over(Window.partitionBy("merchant_key"))  # a merchant has few categories
+    return rates.withColumn("fraud_share", F.when(all_frauds > 0, F.col("frauds") / all_frauds))
+
+
+FRAUD_RATE_BY_MERCHANT_CATEGORY_SQL = f"""
+SELECT *, CASE WHEN sum(frauds) OVER (PARTITION BY merchant_key) > 0
+               THEN frauds / sum(frauds) OVER (PARTITION BY merchant_key) END AS fraud_share
+FROM (SELECT lower(regexp_replace(merchant, '^\\s+|\\s+$', '', 'g')) AS merchant_key, category, {_RATES}
+      FROM {_DISTINCT_TXNS} GROUP BY 1, 2)
+"""
+
+
 def fraud_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions, frauds, fraud rate and total amount per cardholder state as stored."""
     txns = distinct_txns(read_table(spark, tables_dir, "card_txns"), "state", "is_fraud", "amt")

@@ -293,3 +293,17 @@ def order_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per order date with a new unique id and the UTC epoch date, sorted by date (see
     :func:`clean_orders`)."""
     return clean_orders(read_table(spark, tables_dir, "retail_orders"))
+
+
+def order_status_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The arrival of each order that brought its latest status; of equal times the later arrival."""
+    arrivals = read_table(spark, tables_dir, "order_arrivals")
+    columns = ["order_id", "order_status", "status_at", "arrival_id", "arrived_at", "order_date", "order_customer_id"]
+    latest = F.max_by(F.struct(*columns), F.struct("status_at", "arrival_id")).alias("latest")
+    return arrivals.groupBy("order_id").agg(latest).select("latest.*")
+
+
+ORDER_STATUS_LATEST_SQL = """
+SELECT order_id, order_status, status_at, arrival_id, arrived_at, order_date, order_customer_id FROM order_arrivals
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY status_at DESC NULLS LAST, arrival_id DESC) = 1
+"""

@@ -17,6 +17,10 @@ CARD_TXNS_SCHEMA = (
 RETAIL_ORDERS_SCHEMA = (
     "order_id BIGINT, order_date STRING, order_customer_id BIGINT, order_status STRING"
 )
+ORDER_ARRIVALS_SCHEMA = (
+    "arrival_id BIGINT, arrived_at TIMESTAMP_NTZ, status_at TIMESTAMP_NTZ, order_id BIGINT, "
+    "order_date STRING, order_customer_id BIGINT, order_status STRING"
+)
 SHOPPERS_SCHEMA = "customer_id BIGINT, customer_name STRING, city STRING, signup_date DATE"
 CITIES_SCHEMA = "city STRING, country STRING"
 FLIGHT_DELAYS_SCHEMA = (
@@ -37,6 +41,7 @@ SCORE_MESSAGES_SCHEMA = (
 SCHEMAS = {
     "card_txns": CARD_TXNS_SCHEMA,
     "retail_orders": RETAIL_ORDERS_SCHEMA,
+    "order_arrivals": ORDER_ARRIVALS_SCHEMA,
     "shoppers": SHOPPERS_SCHEMA,
     "cities": CITIES_SCHEMA,
     "flight_delays": FLIGHT_DELAYS_SCHEMA,

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("card_txns", "retail_orders", "shoppers", "cities", "flight_delays", "zip_codes",
+TABLES = ("card_txns", "retail_orders", "shoppers", "cities", "flight_delays", "zip_codes", "order_arrivals",
           "text_lines", "score_messages")
 
 

@@ -17,6 +17,8 @@ CASES = [
     (cards.card_txn_pii_strip, cards.CARD_TXN_PII_STRIP_SQL),
     (cards.fraud_rate_by_category, cards.FRAUD_RATE_BY_CATEGORY_SQL),
     (cards.fraud_rate_by_merchant, cards.FRAUD_RATE_BY_MERCHANT_SQL),
+    (cards.fraud_rate_by_merchant_category, cards.FRAUD_RATE_BY_MERCHANT_CATEGORY_SQL),
+    (orders.order_status_latest, orders.ORDER_STATUS_LATEST_SQL),
     (cards.fraud_rate_by_state, cards.FRAUD_RATE_BY_STATE_SQL),
     (cards.fraud_rate_by_hour, cards.FRAUD_RATE_BY_HOUR_SQL),
     (cards.fraud_rate_by_distance_band, cards.FRAUD_RATE_BY_DISTANCE_BAND_SQL),
