@@ -4,8 +4,9 @@ A byte goes when it lies in a string of ``LENGTH`` bytes that also starts anywhe
 such string would move many times the corpus, so each one is first known by an anchor: of the shorter
 strings inside it, the one with the smallest hash.  Equal strings have equal anchors at the same place, so
 only strings with a repeated anchor can be repeated.  Neighbouring strings mostly share an anchor and form
-one stretch; stretches that are equal as a whole are repeated as a whole, and only where stretches of one
-anchor differ - at the ends of a shared passage - are their strings compared one by one.
+one stretch; stretches that are equal as a whole are repeated as a whole.  Where stretches of one anchor
+differ - at the ends of a shared passage - one of each kind is cut up again by longer anchors, and what
+still differs then is compared string by string.
 """
 
 from __future__ import annotations
@@ -15,14 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import documents, mix64, stored, text_bytes, written
+from quarry.llm.columns import documents, mix64, slices, text_bytes, written
 from quarry.llm.shingles import powers_of_base
 
 LENGTH = 200
 ANCHOR = 50
+LONGER_ANCHOR = 160
+BYTES_AT_ONCE = 1 << 18
+PLACE_BITS = 24
 
 
 class Hashes:
@@ -48,58 +53,91 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n - width + 1], ahead[width - 1:n])
 
 
-def stretches(data: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of one text: where each stretch of strings with a common anchor begins, the anchors' hashes and the
-    hashes of the whole stretches.  Texts shorter than ``length`` have none."""
-    if len(data) < length:
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(3))
+def stretches(data: np.ndarray, starts: np.ndarray, anchor: int) -> tuple[np.ndarray, ...]:
+    """Of neighbouring texts: the first and the last string of each stretch of strings with a common anchor
+    (as places in ``data``), the anchors' hashes and the hashes of the whole stretches.  Texts shorter than
+    ``LENGTH`` have none."""
+    if len(data) < LENGTH:
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(4))
     hashes = Hashes(data)
     at = np.arange(len(data) - anchor + 1)
     grams = hashes.of(at, at + anchor)
-    bits = np.uint64(len(data).bit_length())
-    best = _smallest((grams >> bits << bits) | at.astype(np.uint64), length - anchor + 1)
+    bits = np.uint64(max(PLACE_BITS, len(data).bit_length()))
+    best = _smallest((grams >> bits << bits) | at.astype(np.uint64), LENGTH - anchor + 1)
     place = (best & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    last = np.append(first[1:], len(place)) - 1 + length
-    return first, grams[place[first]].view(np.int64), mix64(hashes.of(first, last) + (place[first] - first).astype(np.uint64)).view(np.int64)
-
-
-def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, starts = text_bytes(batch.column("text"))
-        found = [stretches(data[a:b]) for a, b in zip(starts[:-1], starts[1:])]
-        whole = [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(starts[:-1], starts[1:])]
-        lists = [pa.array([f[n] for f in found], pa.list_(pa.int64())) for n in range(3)]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("print"), pa.array(np.diff(starts)), pa.array(whole, pa.string()), *lists],
-                                         names=["key", "print", "bytes", "sha", "first", "anchor", "stretch"])
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each string of the wanted stretches: hash, row, at."""
-    for batch in batches:
-        data, starts = text_bytes(batch.column("text"))
-        for n, (row, parts) in enumerate(zip(batch.column("row").to_pylist(), batch.column("parts").to_pylist())):
-            hashes = Hashes(data[starts[n]:starts[n + 1]])
-            at = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in parts])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.of(at, at + LENGTH).view(np.int64)), pa.array(np.full(len(at), row)), pa.array(at)], names=["hash", "row", "at"])
+    opens = np.append(True, place[1:] != place[:-1])
+    opens[starts[starts < len(opens)]] = True
+    first = np.flatnonzero(opens)
+    end = starts[np.searchsorted(starts, first, side="right")] - LENGTH
+    last = np.minimum(np.append(first[1:], len(place)) - 1, end)
+    first, last = first[last >= first], last[last >= first]
+    place = place[first]
+    whole = hashes.of(first, last + LENGTH) + (place - first).astype(np.uint64)
+    return first, last, grams[place].view(np.int64), whole.view(np.int64)
+
+
+def _stretches_of(texts: DataFrame, anchor: int) -> DataFrame:
+    """Per row of ``texts`` (id, text), its id and the lists first, last, anchor and stretch."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, starts = text_bytes(batch.column("text"))
+            for a, b in slices(starts, BYTES_AT_ONCE):
+                own = starts[a:b + 1] - starts[a]
+                first, last, *hashes = stretches(data[starts[a]:starts[b]], own, anchor)
+                cuts = np.searchsorted(first, own)
+                cuts[-1] = len(first)
+                before = np.repeat(own[:-1], np.diff(cuts))
+                lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x)) for x in (first - before, last - before, *hashes)]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), *lists], names=["id", "first", "last", "anchor", "stretch"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(found, f"id {kind}, first array<long>, last array<long>, anchor array<long>, stretch array<long>")
+
+
+def _shared(parts: DataFrame) -> DataFrame:
+    """Those ``parts`` whose anchor occurs more than once."""
+    anchors = written(parts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    return written(parts.join(anchors, "anchor"), "shared-anchors")
+
+
+def _repeated(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of ``parts`` (row, begin, first, last, anchor, stretch), those that are repeated as a whole, and one of
+    each kind where the stretches of an anchor differ."""
+    parts = _shared(parts)
+    kinds = written(parts.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("row", "begin", "first", "last")).alias("one")), "kinds")
+    whole = parts.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"])
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    return whole.select("row", "first", "last"), written(kinds.join(several, "anchor").select("one.*"), "unsure")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without their repeated parts: row, removed, spans, kept (bytes)."""
+    """Texts without their repeated parts."""
     for batch in batches:
         data, starts = text_bytes(batch.column("text"))
-        removed, spans, kept = [], [], []
-        for n, parts in enumerate(batch.column("parts").to_pylist()):
+        parts = batch.column("parts")
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(parts), 0).to_numpy(zero_copy_only=False))
+        first, last = (parts.flatten().field(n).to_numpy(zero_copy_only=False) for n in (0, 1))
+        removed, spans, kept, digests = [], [], [], []
+        for n, (a, b) in enumerate(zip([0, *ends[:-1]], ends)):
             own = data[starts[n]:starts[n + 1]]
-            change = np.zeros(len(own) + 1, dtype=np.int64)
-            np.add.at(change, [p["first"] for p in parts], 1)
-            np.add.at(change, [p["last"] + LENGTH for p in parts], -1)
-            gone = np.cumsum(change)[:-1] > 0
-            removed.append(int(gone.sum()))
-            spans.append(int((gone[1:] & ~gone[:-1]).sum() + gone[0]))
-            kept.append(own[~gone].tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                                         names=["row", "removed", "spans", "kept"])
+            if a < b:
+                change = np.zeros(len(own) + 1, dtype=np.int32)
+                np.add.at(change, first[a:b], 1)
+                np.add.at(change, last[a:b] + LENGTH, -1)
+                gone = np.cumsum(change)[:-1] > 0
+                removed.append(int(gone.sum()))
+                spans.append(int((gone[1:] & ~gone[:-1]).sum() + gone[0]))
+                own = own[~gone]
+                kept.append(own.tobytes())
+            else:
+                removed.append(0)
+                spans.append(0)
+                kept.append(None)
+            digests.append(hashlib.sha256(own).hexdigest())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("key"), pa.array(np.diff(starts)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary()), pa.array(digests, pa.string())],
+            names=["key", "n_bytes", "n_removed", "n_spans", "kept", "sha256"])
 
 
 def without_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -109,34 +147,28 @@ def without_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "t
     Which strings are repeated is judged on the texts as given; matches never cross texts.
     """
     texts = df.select(df[key].alias("key"), F.xxhash64(df[text]).alias("print"), df[text].alias("text"))
-    rows = written(texts.mapInArrow(_profiled, "key long, print long, bytes long, sha string, first array<long>, anchor array<long>, stretch array<long>")
-                  .withColumn("row", F.monotonically_increasing_id()), "stretches")
-    ends = F.transform("first", lambda f, i: F.coalesce(F.get("first", i + 1), F.col("bytes") - LENGTH + 1) - 1)
-    parts = rows.select("row", F.inline(F.arrays_zip("first", ends.alias("last"), "anchor", "stretch")))
-    anchors = stored(parts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
-    parts = written(parts.join(anchors, "anchor"), "repeated-anchors")
-
-    # stretches that are equal as a whole, and one of each kind where an anchor has several
-    kinds = stored(parts.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")))
-    whole = parts.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("row", "first", "last")
-    several = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor"))
-    unsure = stored(kinds.join(several, "anchor").select("n", "one.*"))
-
-    def with_text(wanted: DataFrame) -> DataFrame:
-        """The texts of rows with the parts wanted of them; rows that repeat key and text stay apart."""
-        lists = stored(wanted.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("parts")).join(rows.select("row", "key", "print"), "row"))
-        same = F.col("k").eqNullSafe(F.col("key")) & (F.col("p") == F.col("print"))
-        found = lists.join(texts.select(F.col("key").alias("k"), F.col("print").alias("p"), "text"), same).select("row", "parts", "text")
-        repeated = not lists.groupBy("key", "print").count().where("count > 1").isEmpty()
-        return found.dropDuplicates(["row"]) if repeated else found
-
-    strings = written(with_text(unsure.select("row", "first", "last")).mapInArrow(_strings, "hash long, row long, at long"), "strings")
-    again = stored(strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
-    single = strings.join(again, "hash").select("row", F.col("at").alias("first"), F.col("at").alias("last"))
-    cut = with_text(whole.unionByName(single)).mapInArrow(_cut, "row long, removed long, spans long, kept binary")
-    return rows.select("row", "key", "bytes", "sha").join(cut, "row", "left").select(
-        F.col("key").alias(key), F.col("bytes").alias("n_bytes"), F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("spans", F.lit(0)).cast("long").alias("n_spans"), "kept", F.coalesce(F.sha2("kept", 256), "sha").alias("sha256"))
+    rows = written(_stretches_of(texts.select(F.struct("key", "print").alias("id"), "text"), ANCHOR)
+                   .select(F.monotonically_increasing_id().alias("row"), "id.*", "first", "last", "anchor", "stretch"), "stretches")
+    names = rows.select("row", F.col("key").alias("_key"), F.col("print").alias("_print"))
+    own = F.col("key").eqNullSafe(F.col("_key")) & (F.col("print") == F.col("_print"))
+    listed = F.inline(F.arrays_zip("first", "last", "anchor", "stretch"))
+    piece = F.substring(F.col("text").cast("binary"), F.col("first") - F.col("begin") + 1, F.col("last") - F.col("first") + LENGTH)
+
+    def cut_up(pieces: DataFrame, anchor: int) -> DataFrame:
+        """The stretches of ``pieces`` (row, begin, text), at their places in the whole texts."""
+        lists = _stretches_of(pieces.select(F.struct("row", "begin").alias("id"), "text"), anchor)
+        return written(lists.select("id.*", listed).withColumns({c: F.col(c) + F.col("begin") for c in ("first", "last")}), "pieces-cut-up")
+
+    whole, unsure = _repeated(rows.select("row", F.lit(0).cast("long").alias("begin"), listed))
+    pieces = written(texts.join(unsure.join(names, "row"), own).select("row", F.col("first").alias("begin"), piece.alias("text")), "pieces")
+    nearly, unsure = _repeated(cut_up(pieces, LONGER_ANCHOR))
+    pieces = pieces.join(unsure, ["row", "begin"]).select("row", F.col("first").alias("begin"), piece.alias("text"))
+    single = _shared(cut_up(pieces, LENGTH)).select("row", "first", "last")
+
+    found = whole.unionByName(nearly).unionByName(single).join(names, "row")
+    lists = found.groupBy("_key", "_print").agg(F.collect_set(F.struct("first", "last")).alias("parts"))
+    return texts.join(lists, own, "left").select("key", "text", "parts").mapInArrow(
+        _cut, f"key {df.schema[key].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary, sha256 string").withColumnRenamed("key", key)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
