@@ -3,9 +3,10 @@
 Texts with equal sets are one class from the start.  SuperMinHash signatures are cut into bands; classes
 that agree in a band are compared with the best connected class of that band, which is most often the one
 that the others were copied from, so a band that thousands share costs thousands of comparisons and not
-their square.  Pairs are confirmed on the full sets.  What a band of up to 64 classes still holds apart
-after that is compared pair by pair, so those lose no link.  A larger band gets a second centre; there, a
-text similar to neither centre but to another text on the edge of the group can stay alone.
+their square.  Pairs are confirmed on the full sets.  Where a band still holds several groups after that,
+the classes outside the group of its centre are compared with all others there.  Only pairs that cannot be
+similar are left out: each set has a row of bits, every item flips one of them, and so two sets differ in at
+least as many items as bits.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from quarry.llm.shingles import band_hashes, shingle_sets, signature
 BANDS = 40
 ROWS = 5
 PERCENT = 80
-COMPARED_IN_FULL = 64
 WORDS = 5
+BITS = 512
 
 
 def _signed(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
@@ -48,16 +49,23 @@ def _signed(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
         signed, "key long, print long, n long, one long, two long, bands array<long>")
 
 
+def _flipped(items: np.ndarray) -> np.ndarray:
+    """``BITS`` bits, as whole numbers: whether an odd number of items falls on each."""
+    odd = np.bincount((items % np.uint64(BITS)).astype(np.int64), minlength=BITS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(df: DataFrame, key: str, text: str, words: int, wanted: DataFrame) -> DataFrame:
-    """The full sets of the rows that ``wanted`` (key, print) names: node, items."""
+    """The full sets of the rows that ``wanted`` (key, print) names: node, items, bits (see ``_flipped``)."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            items = [s.view(np.int64) for s in shingle_sets(*text_bytes(batch.column("text")), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(items, pa.list_(pa.int64()))], names=["node", "items"])
+            sets = list(shingle_sets(*text_bytes(batch.column("text")), words))
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in ([s.view(np.int64) for s in sets], [_flipped(s) for s in sets])]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), *lists], names=["node", "items", "bits"])
 
     texts = df.select(df[key].alias("node"), F.xxhash64(df[text]).alias("print"), df[text].alias("text"))
-    return texts.join(wanted, ["node", "print"]).select("node", "text").mapInArrow(full, "node long, items array<long>")
+    return texts.join(wanted, ["node", "print"]).select("node", "text").mapInArrow(full, "node long, items array<long>, bits array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -91,23 +99,21 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     pairs = stored(shared.join(first, "band").where((F.col("node") != F.col("root")) & similar(F.col("n"), F.col("root_n"))).select(F.col("node").alias("child"), "root").distinct())
     wanted = stored(shared.select("node").distinct().join(classes.select("node", "print"), "node"))
     sets = stored(_sets(df, key, text, words, wanted))
-    links = _confirmed(pairs, sets, percent)
-    groups = components(links)
-
-    # Bands that still hold several groups: a small one is compared across these, pair by pair; a large
-    # one with a second centre, the best connected text outside the group of the first.
-    up = lambda: groups.withColumnsRenamed({"child": "node", "root": "up"})
-    grouped = stored(shared.join(sizes, "band").join(up(), "node", "left").withColumn("up", F.coalesce("up", "node")))
-    mixed = stored(grouped.groupBy("band").agg(F.min("up").alias("a"), F.max("up").alias("b")).where("a < b").select("band"))
-    apart = stored(grouped.join(mixed, "band"))
-    small = apart.where(F.col("size") <= COMPARED_IN_FULL).select("band", "node", "n", "up")
-    a, b = small.withColumnsRenamed({"node": "child", "n": "n1", "up": "up1"}), small.withColumnsRenamed({"node": "root", "n": "n2", "up": "up2"})
-    across = a.join(b, "band").where((F.col("up1") < F.col("up2")) & similar(F.col("n1"), F.col("n2"))).select("child", "root")
-    large = apart.where(F.col("size") > COMPARED_IN_FULL)
-    known = first.join(up(), first["root"] == F.col("node"), "left").select("band", F.coalesce("up", "root").alias("first_up"))
-    second = stored(large.join(known, "band").where("up != first_up").groupBy("band").agg(F.max(F.struct("weight", "node", "n", "up")).alias("s")))
-    beside = large.join(second, "band").where((F.col("up") != F.col("s.up")) & similar(F.col("n"), F.col("s.n"))).select(F.col("node").alias("child"), F.col("s.node").alias("root"))
-    across = stored(across.unionByName(beside).distinct())
+    groups = components(_confirmed(pairs, sets, percent))
+
+    # bands that still hold several groups
+    up = groups.withColumnsRenamed({"child": "node", "root": "up"})
+    grouped = stored(shared.join(up, "node", "left").select("band", "node", "n", F.coalesce("up", "node").alias("up")))
+    mixed = grouped.groupBy("band").agg(F.min("up").alias("a"), F.max("up").alias("b")).where("a < b").select("band")
+    centres = first.join(mixed, "band").select("band", "root").join(grouped.select("band", F.col("node").alias("root"), F.col("up").alias("centre_up")), ["band", "root"])
+    apart = stored(grouped.join(stored(centres), "band").where("node != root").join(sets.select("node", "bits"), "node")
+                   .select("band", "node", "n", "up", "bits", (F.col("up") != F.col("centre_up")).alias("outside")))
+    a, b = (apart.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "up", "bits", "outside")]) for side in "ab")
+    once = ~F.col("outside_b") | (F.col("node_a") < F.col("node_b"))
+    differ = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(BITS // 64))
+    near = differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    across = stored(a.where("outside_a").join(b, "band").where((F.col("up_a") != F.col("up_b")) & once & similar(F.col("n_a"), F.col("n_b")) & near)
+                    .select(F.col("node_a").alias("child"), F.col("node_b").alias("root")).distinct())
     if not across.isEmpty():
         groups = components(groups.unionByName(_confirmed(across, sets, percent)))
 
