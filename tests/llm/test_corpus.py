@@ -82,6 +82,28 @@ def test_near_duplicates(docs, texts, nothing):
     assert near_dedup.drop_near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_on_the_edge_of_a_large_group(spark):
+    """Copies of one text with few to many changed words: some are similar to other copies only."""
+    rnd = random.Random(3)
+    base = [f"w{n}" for n in range(100)]
+    texts = []
+    for n in range(150):
+        copy = base[:]
+        for at in rnd.sample(range(30), n % 12):
+            copy[at] = f"x{at}" if rnd.random() < 0.7 else f"y{n}"
+        texts.append(copy)
+    sets = [{*zip(t, t[1:])} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                old, low = max(group[a], group[b]), min(group[a], group[b])
+                group = [low if g == old else g for g in group]
+    assert len({*group}) > 1
+    rows = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id BIGINT, text STRING")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(rows, words=2).collect()} == dict(enumerate(group))
+
+
 def test_passages(docs, texts, nothing):
     data = {i: (t or "").encode() for i, t in texts.items()}
     starts: dict[bytes, int] = {}
