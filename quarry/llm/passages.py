@@ -25,7 +25,7 @@ from quarry.llm.shingles import powers_of_base
 
 LENGTH = 200
 ANCHOR = 50
-LONGER_ANCHOR = 160
+LONGER_ANCHOR = 175
 BYTES_AT_ONCE = 1 << 18
 PLACE_BITS = 24
 
@@ -157,13 +157,13 @@ def without_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "t
     def cut_up(pieces: DataFrame, anchor: int) -> DataFrame:
         """The stretches of ``pieces`` (row, begin, text), at their places in the whole texts."""
         lists = _stretches_of(pieces.select(F.struct("row", "begin").alias("id"), "text"), anchor)
-        return written(lists.select("id.*", listed).withColumns({c: F.col(c) + F.col("begin") for c in ("first", "last")}), "pieces-cut-up")
+        return lists.select("id.*", listed).withColumns({c: F.col(c) + F.col("begin") for c in ("first", "last")})
 
     whole, unsure = _repeated(rows.select("row", F.lit(0).cast("long").alias("begin"), listed))
     pieces = written(texts.join(unsure.join(names, "row"), own).select("row", F.col("first").alias("begin"), piece.alias("text")), "pieces")
-    nearly, unsure = _repeated(cut_up(pieces, LONGER_ANCHOR))
+    nearly, unsure = _repeated(written(cut_up(pieces, LONGER_ANCHOR), "pieces-cut-up"))
     pieces = pieces.join(unsure, ["row", "begin"]).select("row", F.col("first").alias("begin"), piece.alias("text"))
-    single = _shared(cut_up(pieces, LENGTH)).select("row", "first", "last")
+    single = _shared(written(cut_up(pieces, LENGTH).select("row", "first", "last", "anchor"), "strings")).drop("anchor")
 
     found = whole.unionByName(nearly).unionByName(single).join(names, "row")
     lists = found.groupBy("_key", "_print").agg(F.collect_set(F.struct("first", "last")).alias("parts"))
