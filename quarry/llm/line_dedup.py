@@ -1,8 +1,8 @@
 """Removal of runs of lines that an earlier text (or an earlier part of the same text) already has.
 
-Pairs of neighbouring lines are hashed, and of every two such pairs in a row the smaller hash is a
-fingerprint, so any repeated run of three lines shares one.  Each fingerprint is traced to its first
-occurrence, and from there the match is extended line by line in both directions.
+Every pair of neighbouring lines is hashed, so any repeated run of two lines shares a fingerprint.  Each
+one is traced to its first occurrence, and from there the match is extended line by line in both
+directions.
 """
 
 from __future__ import annotations
@@ -18,14 +18,11 @@ def _lines(text: Column) -> Column:
 
 
 def fingerprints(hashes: Column) -> Column:
-    """Positions and hashes of the selected pairs of lines: array of (pair, line).  ``hashes``: one for
-    each line, 0 for a blank one; two blank lines are no pair."""
+    """Positions and hashes of the pairs of lines: array of (pair, line).  ``hashes``: one for each line,
+    0 for a blank one; two blank lines are no pair."""
     pairs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.struct(
         F.when((h != 0) | (F.get(hashes, i + 1) != 0), F.xxhash64(h, F.get(hashes, i + 1))).alias("pair"), i.alias("line")))
-    # (h, next h) decides about a pair, so neighbours are hashed again here rather than looked up
-    beside = lambda p, step: F.xxhash64(F.get(hashes, p["line"] + step), F.get(hashes, p["line"] + step + 1))
-    return F.filter(pairs, lambda p: p["pair"].isNotNull() & (
-        (p["line"] + 2 >= F.size(hashes)) | (p["pair"] <= beside(p, 1)) | ((p["line"] > 0) & (p["pair"] < beside(p, -1)))))
+    return F.filter(pairs, lambda p: p["pair"].isNotNull())
 
 
 def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -198,3 +198,13 @@ def test_later_runs_of_lines_go(spark, nothing):
     got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
     assert got == {1: (4, 0, "a\nb\nc\nd"), 2: (5, 3, "x\ny"), 3: (6, 3, "p\nq\nr"), 4: (0, 0, None), 5: (1, 0, "a"), 6: (4, 0, "\n\n\n")}
     assert line_dedup.without_repeated_lines(nothing).count() == 0
+
+
+def removed_lines(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    return {r.key: sorted(r.removed) for r in line_dedup.repeated_lines(rows).collect()}
+
+
+def test_runs_of_two_lines_go_whatever_is_around_them(spark):
+    texts = [t for i in range(30) for t in (f"a{i}\nb{i}", f"x{i}\na{i}\nb{i}\ny{i}")]
+    assert removed_lines(spark, texts) == {2 * i + 1: [1, 2] for i in range(30)}
