@@ -1,8 +1,8 @@
 """Removal of runs of lines that an earlier text (or an earlier part of the same text) already has.
 
-Every pair of neighbouring lines is hashed, so any repeated run of two lines shares a fingerprint.  Each
-one is traced to its first occurrence, and from there the match is extended line by line in both
-directions.
+A line goes when it and a neighbour stood next to each other before.  Every pair of neighbouring lines is
+traced to its own first occurrence, so each line of a run meets an earlier text that has it, even where
+different texts have different parts of the run.
 """
 
 from __future__ import annotations
@@ -17,12 +17,30 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def fingerprints(hashes: Column) -> Column:
-    """Positions and hashes of the pairs of lines: array of (pair, line).  ``hashes``: one for each line,
-    0 for a blank one; two blank lines are no pair."""
-    pairs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.struct(
-        F.when((h != 0) | (F.get(hashes, i + 1) != 0), F.xxhash64(h, F.get(hashes, i + 1))).alias("pair"), i.alias("line")))
-    return F.filter(pairs, lambda p: p["pair"].isNotNull())
+def _counted(first: Column | int, last: Column | int) -> Column:
+    """The numbers from ``first`` to ``last``, none if ``last`` is smaller."""
+    first, last = (F.lit(n) if isinstance(n, int) else n for n in (first, last))
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+
+def pairs(hashes: Column, filled: Column) -> Column:
+    """Every pair of neighbouring lines: array of (print, line).
+
+    ``hashes`` has one for each line, ``filled`` the numbers of the lines that are not blank.  A blank line
+    counts by its distance from the line before the gap and from the one after it, so two blank lines are
+    alike only together with one of those.
+    """
+    def around(line: Column, at: Column) -> Column:
+        own, before = F.get(hashes, line), F.when(at > 0, F.get(filled, at - 1)).otherwise(-1)
+        after = F.coalesce(F.get(filled, at + 1), F.size(hashes))
+        pair = lambda print, line: F.struct(print.alias("print"), line.cast("int").alias("line"))
+        return F.concat(
+            F.transform(_counted(1, line - before - 1), lambda far: pair(F.xxhash64(own, -far), line - far)),
+            F.transform(_counted(1, after - line - 1), lambda far: pair(F.xxhash64(own, far), line + far - 1)),
+            F.when((after == line + 1) & (after < F.size(hashes)), F.array(pair(F.xxhash64(own, F.get(hashes, after)), line)))
+            .otherwise(F.array().cast("array<struct<print:bigint,line:int>>")))
+
+    return F.flatten(F.transform(filled, around))
 
 
 def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -30,23 +48,18 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     Texts come in the order of their keys; rows that repeat key and text count as one.
     """
-    hashed = F.transform(_lines(F.col("text")), lambda l: F.when(F.trim(l) == "", F.lit(0).cast("long")).otherwise(F.xxhash64(l)))
-    lined = stored(df.select(df[key].alias("key"), df[text].alias("text")).where("text is not null")
-                   .select("key", F.xxhash64("text").alias("print"), hashed.alias("hashes")).dropDuplicates(["key", "print"]))
-    marks = lined.select("key", "print", F.inline(fingerprints(F.col("hashes"))))
+    lines = _lines(F.col("text"))
+    filled = F.filter(F.transform(lines, lambda l, i: F.when(F.trim(l) != "", i)), lambda i: i.isNotNull())
+    lined = stored(df.select(df[key].alias("key"), df[text].alias("text")).where("text is not null").select(
+        "key", F.xxhash64("text").alias("print"), F.transform(lines, lambda l: F.xxhash64(l)).alias("hashes"),
+        filled.alias("filled")).dropDuplicates(["key", "print"]))
+    marks = lined.select("key", "print", F.explode(pairs(F.col("hashes"), F.col("filled"))).alias("mark")).select(
+        "key", "print", F.col("mark.print").alias("pair"), "mark.line")
     here = F.struct("key", "print", "line")
     first = stored(marks.groupBy("pair").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    diagonals = stored(marks.join(first, "pair").where(here > F.col("first")).select(
-        "key", "print", F.col("first.key").alias("key0"), F.col("first.print").alias("print0"),
-        (F.col("first.line") - F.col("line")).alias("step")).distinct())
-
-    own = diagonals.join(lined.withColumnsRenamed({"key": "k", "print": "p"}), F.col("key").eqNullSafe(F.col("k")) & (F.col("print") == F.col("p")))
-    both = own.drop("k", "p").join(lined.select(F.col("key").alias("k"), F.col("print").alias("p"), F.col("hashes").alias("hashes0")),
-                                   F.col("key0").eqNullSafe(F.col("k")) & (F.col("print0") == F.col("p")))
-    same = lambda i: F.coalesce(F.get("hashes", i) == F.get("hashes0", i + F.col("step")), F.lit(False))
-    runs = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: same(i) & (same(i - 1) | same(i + 1)))
-    return both.select("key", "print", runs.alias("runs")).groupBy("key", "print").agg(
-        F.array_distinct(F.flatten(F.collect_list("runs"))).alias("removed"))
+    return marks.join(first, "pair").where(here > F.col("first")).groupBy("key", "print").agg(
+        F.collect_set("line").alias("starts")).select("key", "print", F.array_union(
+            "starts", F.transform("starts", lambda i: i + 1)).alias("removed"))
 
 
 def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -208,3 +208,10 @@ def removed_lines(spark, texts):
 def test_runs_of_two_lines_go_whatever_is_around_them(spark):
     texts = [t for i in range(30) for t in (f"a{i}\nb{i}", f"x{i}\na{i}\nb{i}\ny{i}")]
     assert removed_lines(spark, texts) == {2 * i + 1: [1, 2] for i in range(30)}
+
+
+def test_each_line_of_a_run_meets_the_text_that_has_it(spark):
+    texts = [t for i in range(20) for t in (f"z{i}\nb{i}\nc{i}", f"a{i}\nb{i}\nc{i}", f"a{i}\nb{i}\nc{i}")]
+    want = {n: [1, 2] if n % 3 == 1 else [0, 1, 2] for n in range(60) if n % 3}
+    assert removed_lines(spark, texts) == want
+    assert removed_lines(spark, ["a\n\nx", "a\n\n\n\nb", "a\n\n\n\nc", "d\n\n\n\nc"]) == {1: [0, 1], 2: [0, 1, 2, 3], 3: [1, 2, 3, 4]}
