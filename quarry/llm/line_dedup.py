@@ -2,7 +2,8 @@
 
 A line goes when it and a neighbour stood next to each other before.  Every pair of neighbouring lines is
 traced to its own first occurrence, so each line of a run meets an earlier text that has it, even where
-different texts have different parts of the run.
+different texts have different parts of the run.  A single line goes if it is a long passage, or if it is
+all that its text and an earlier one have; short lines that many texts share stay.
 """
 
 from __future__ import annotations
@@ -12,6 +13,11 @@ from pyspark.sql import functions as F
 
 from quarry.llm.columns import documents, stored
 
+# a character of a script without spaces between words counts as a word
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
+PASSAGE_WORDS = 50  # a line of so many words is a passage of its own
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -23,24 +29,34 @@ def _counted(first: Column | int, last: Column | int) -> Column:
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
 
-def pairs(hashes: Column, filled: Column) -> Column:
-    """Every pair of neighbouring lines: array of (print, line).
+def _run(print: Column, line: Column, last: Column) -> Column:
+    return F.struct(print.alias("print"), line.cast("int").alias("line"), last.cast("int").alias("last"))
+
+
+def _is_passage(line: Column) -> Column:
+    return F.when(F.length(line) >= PASSAGE_WORDS, F.regexp_count(line, F.lit(WORD)) >= PASSAGE_WORDS).otherwise(False)
+
+
+def runs(hashes: Column, filled: Column, passages: Column) -> Column:
+    """The shortest runs that count when they are repeated: array of (print, line, last).  These are every
+    pair of neighbouring lines, every long passage, and the line of a text that has only one.
 
-    ``hashes`` has one for each line, ``filled`` the numbers of the lines that are not blank.  A blank line
-    counts by its distance from the line before the gap and from the one after it, so two blank lines are
-    alike only together with one of those.
+    ``hashes`` has one for each line, ``filled`` the numbers of the lines that are not blank, ``passages``
+    those of the long ones.  A blank line counts by its distance from the line before the gap and from the
+    one after it, so two blank lines are alike only together with one of those.
     """
     def around(line: Column, at: Column) -> Column:
         own, before = F.get(hashes, line), F.when(at > 0, F.get(filled, at - 1)).otherwise(-1)
         after = F.coalesce(F.get(filled, at + 1), F.size(hashes))
-        pair = lambda print, line: F.struct(print.alias("print"), line.cast("int").alias("line"))
+        pair = lambda print, line: _run(print, line, line + 1)
         return F.concat(
             F.transform(_counted(1, line - before - 1), lambda far: pair(F.xxhash64(own, -far), line - far)),
             F.transform(_counted(1, after - line - 1), lambda far: pair(F.xxhash64(own, far), line + far - 1)),
             F.when((after == line + 1) & (after < F.size(hashes)), F.array(pair(F.xxhash64(own, F.get(hashes, after)), line)))
-            .otherwise(F.array().cast("array<struct<print:bigint,line:int>>")))
+            .otherwise(F.array().cast("array<struct<print:bigint,line:int,last:int>>")))
 
-    return F.flatten(F.transform(filled, around))
+    whole = F.transform(F.filter(filled, lambda i: F.size(filled) == 1), lambda i: _run(F.xxhash64(F.get(hashes, i), F.lit(0)), i, i))
+    return F.concat(F.flatten(F.transform(filled, around)), whole, F.transform(passages, lambda i: _run(F.get(hashes, i), i, i)))
 
 
 def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -49,17 +65,17 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     Texts come in the order of their keys; rows that repeat key and text count as one.
     """
     lines = _lines(F.col("text"))
-    filled = F.filter(F.transform(lines, lambda l, i: F.when(F.trim(l) != "", i)), lambda i: i.isNotNull())
+    numbers = lambda wanted: F.filter(F.transform(lines, lambda l, i: F.when(wanted(l), i)), lambda i: i.isNotNull())
     lined = stored(df.select(df[key].alias("key"), df[text].alias("text")).where("text is not null").select(
         "key", F.xxhash64("text").alias("print"), F.transform(lines, lambda l: F.xxhash64(l)).alias("hashes"),
-        filled.alias("filled")).dropDuplicates(["key", "print"]))
-    marks = lined.select("key", "print", F.explode(pairs(F.col("hashes"), F.col("filled"))).alias("mark")).select(
-        "key", "print", F.col("mark.print").alias("pair"), "mark.line")
+        numbers(lambda l: F.trim(l) != "").alias("filled"), numbers(_is_passage).alias("passages")).dropDuplicates(["key", "print"]))
+    marks = lined.select("key", "print", F.explode(runs(F.col("hashes"), F.col("filled"), F.col("passages"))).alias("mark")).select(
+        "key", "print", F.col("mark.print").alias("run"), "mark.line", "mark.last")
     here = F.struct("key", "print", "line")
-    first = stored(marks.groupBy("pair").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    return marks.join(first, "pair").where(here > F.col("first")).groupBy("key", "print").agg(
-        F.collect_set("line").alias("starts")).select("key", "print", F.array_union(
-            "starts", F.transform("starts", lambda i: i + 1)).alias("removed"))
+    first = stored(marks.groupBy("run").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    later = marks.join(first, "run").where(here > F.col("first"))
+    return later.select("key", "print", F.explode(F.sequence("line", "last")).alias("line")).groupBy("key", "print").agg(
+        F.collect_set("line").alias("removed"))
 
 
 def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -215,3 +215,11 @@ def test_each_line_of_a_run_meets_the_text_that_has_it(spark):
     want = {n: [1, 2] if n % 3 == 1 else [0, 1, 2] for n in range(60) if n % 3}
     assert removed_lines(spark, texts) == want
     assert removed_lines(spark, ["a\n\nx", "a\n\n\n\nb", "a\n\n\n\nc", "d\n\n\n\nc"]) == {1: [0, 1], 2: [0, 1, 2, 3], 3: [1, 2, 3, 4]}
+
+
+def test_single_lines_go_if_long_or_a_whole_text(spark):
+    passage = " ".join(f"word{i}" for i in range(50))
+    unspaced = "".join(chr(0x4E00 + i) for i in range(50))
+    texts = [f"a\n{passage}\nb", f"c\n{passage}\nd", passage, "short", "short", "e\nshort\nf", "\n short\n", "\n short\n\n",
+             passage[:-7], f"g\n{passage[:-7]}\nh", f"i\n{unspaced}", f"{unspaced}\nj"]
+    assert removed_lines(spark, texts) == {1: [1], 2: [0], 4: [0], 7: [0, 1, 2], 11: [0]}
