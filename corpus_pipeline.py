@@ -14,8 +14,12 @@ from quarry.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be recognised; those without any letters go."""
-    scored = language.with_language(docs, language.train(docs), out="_lang", score="_sure")
+    """Documents in which a language can be recognised; those without any letters go.  Where no document
+    is labelled, all the others stay."""
+    model = language.train(docs)
+    if not model.names:
+        return docs.where(language.has_letters(docs["text"]))
+    scored = language.with_language(docs, model, out="_lang", score="_sure")
     return scored.where(scored["_lang"] != language.UNKNOWN).select(*docs.columns)
 
 

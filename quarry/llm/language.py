@@ -131,6 +131,11 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text", out:
     return df.mapInPandas(predicted, schema)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any of the characters that ``LETTER`` finds; false for NULL."""
+    return F.coalesce(text.rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+
+
 def fold(key: Column, folds: int) -> Column:
     """A lasting split of rows by their key."""
     return F.crc32(key.cast("string").cast("binary")) % folds

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import bpe, exact_dedup, fuse, language, licenses, line_dedup, mixing, near_dedup, passages, search, toxicity
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, score STRING, kept STRING"
@@ -223,3 +224,10 @@ def test_single_lines_go_if_long_or_a_whole_text(spark):
     texts = [f"a\n{passage}\nb", f"c\n{passage}\nd", passage, "short", "short", "e\nshort\nf", "\n short\n", "\n short\n\n",
              passage[:-7], f"g\n{passage[:-7]}\nh", f"i\n{unspaced}", f"{unspaced}\nj"]
     assert removed_lines(spark, texts) == {1: [1], 2: [0], 4: [0], 7: [0, 1, 2], 11: [0]}
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    texts = [*some_texts(), "数据", "½", "_", "٣"]
+    rows = [(i, t, None, "", "", "") for i, t in enumerate(texts)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {r.doc_id for r in kept.collect()} == {i for i, t in enumerate(texts) if t and language.LETTER.search(t)}
