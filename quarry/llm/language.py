@@ -17,6 +17,7 @@ LETTER = re.compile(r"[^\W\d_]")
 BUCKETS = 1 << 16
 LONGEST = 3  # characters in an n-gram
 TEXTS_PER_LANGUAGE = 2000
+HASHES = 1 << 62  # so many that a few texts of any number of them are a share above 0
 CHARS_AT_ONCE = 1 << 18
 UNKNOWN = "und"
 
@@ -77,7 +78,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", texts
         return LanguageModel([], np.zeros(0), np.zeros((0, BUCKETS), dtype=np.float32))
     picked = F.lit(False)
     for name, n in shares.itertuples(index=False):
-        picked = picked | ((F.col("lang") == name) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * texts / n)))
+        picked = picked | ((F.col("lang") == name) & (F.xxhash64("text").bitwiseAND(HASHES - 1) < HASHES * min(texts, int(n)) // int(n)))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -231,3 +231,8 @@ def test_unlabelled_documents_with_letters_stay(spark):
     rows = [(i, t, None, "", "", "") for i, t in enumerate(texts)]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert {r.doc_id for r in kept.collect()} == {i for i, t in enumerate(texts) if t and language.LETTER.search(t)}
+
+
+def test_a_small_share_of_many_texts_is_still_learned(spark):
+    many = spark.range(10_000_000).select(F.concat(F.lit("the cat "), "id").alias("text"), F.lit("en").alias("lang"))
+    assert np.ptp(language.train(many, texts=9).weights) > 0
