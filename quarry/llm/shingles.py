@@ -32,14 +32,14 @@ def powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(steps), np.cumprod(back)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word (run of bytes other than white space) of neighbouring texts, and the number of
-    words before each text and in all."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of neighbouring texts, and the number of words before each text and in all.
+    Words are runs of bytes other than those marked in ``between`` (white space); A-Z count as a-z."""
     size = len(data)
     powers, back = powers_of_base(1 << max(18, int(size).bit_length()))
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_letters()[data] * powers[:size], out=sums[1:])
-    inside = ~SPACE[data]
+    inside = ~between[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
