@@ -28,7 +28,8 @@ from quarry.llm.columns import documents
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "\n"  # stands for the end-of-word mark; byte-level text never holds a line feed
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000  # in each of two generations
+CACHED_PAIRS = 500_000
 SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the vocabularies
 
 
@@ -73,6 +74,7 @@ class WordEncoder:
         self.sizes = {i: len(t) for t, i in self.ids.items()}
         self.pairs: dict[int, bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def _state(self, seen: str) -> tuple[dict, tuple, str]:
         """The automaton's state after text that ends in ``seen``, the longest ending that begins a
@@ -109,12 +111,14 @@ class WordEncoder:
         found = left < 0 or not any(
             self.ranks.get((a, b), len(self.ranks)) < until_a and self.ranks[a, b] <= until_b
             for a, until_a in self._edge(self.tokens[left], 1) for b, until_b in self._edge(self.tokens[right], 0))
+        if len(self.pairs) >= CACHED_PAIRS:
+            self.pairs.clear()
         self.pairs[left << 32 | right] = found
         return found
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """The ids of one word, from the stored last token of each of its prefixes."""
-        found = self.known.get(word)
+        found = self.known.get(word) or self._earlier(word)
         if found is not None:
             return found
         text = word if word.isascii() and word.isprintable() else "".join([self.letters[b] for b in word.encode()])
@@ -139,16 +143,21 @@ class WordEncoder:
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         """The ids of a stretch of text without white space; those of frequent ones are remembered."""
-        found = self.known.get(piece)
+        found = self.known.get(piece) or self._earlier(piece)
         if found is not None:
             return found
         if piece.isalpha():
             return self.encode_word(piece)
         return self._remember(piece, tuple(chain.from_iterable(map(self.encode_word, self.words.findall(piece)))))
 
+    def _earlier(self, piece: str) -> tuple[int, ...] | None:
+        """What the older generation knows; what is still in use moves on to the present one."""
+        found = self.older.get(piece)
+        return found and self._remember(piece, found)
+
     def _remember(self, piece: str, ids: tuple[int, ...]) -> tuple[int, ...]:
         if len(self.known) >= CACHED_PIECES:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         self.known[piece] = ids
         return ids
 
@@ -191,19 +200,16 @@ def with_token_ids(df: DataFrame, text: str = "text", out: str = "token_ids", vo
     """``df`` with the ids of each ``text`` in ``out`` (a column of that name is replaced).
 
     NULL and empty texts get an empty list.  The vocabulary file has a fixed size, is read once where
-    the job is started and travels with it.
+    the job is started and travels with it.  Only the texts go through Python.
     """
     spec = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
-    kept = [c for c in df.columns if c != out]
-    schema = df.select(*[f"`{c}`" for c in kept]).withColumn(out, F.lit(None).cast("array<int>")).schema
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch[kept]
-            batch[out] = [encoder(spec.value).encode(t) for t in batch[text]]
-            yield batch
+    @F.pandas_udf("array<int>")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([encoder(spec.value).encode(t) for t in texts], dtype=object)
 
-    return df.mapInPandas(encoded, schema)
+    return df.select(*[f"`{c}`" for c in df.columns if c != out], encoded(df[text]).alias(out))
 
 
 def token_digests(df: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: str | None = None) -> DataFrame:

@@ -28,6 +28,12 @@ def ascii_lower(text: Column) -> Column:
         F.translate(text, UPPER, UPPER.lower()))
 
 
+def spare(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores added as it takes for ``df`` not to have it."""
+    taken = {c.lower() for c in df.columns}
+    return [name + "_" * next(n for n in range(len(taken) + 1) if (name + "_" * n).lower() not in taken) for name in names]
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder, so that later steps
     neither repeat its work nor depend on the executors that did it."""

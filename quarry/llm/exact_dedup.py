@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import ascii_lower, documents, stored
+from quarry.llm.columns import ascii_lower, documents, spare, stored
 from quarry.llm.fuse import FuseFilter, build
 
 DIGESTS_PER_BUCKET = 1 << 16
@@ -99,17 +99,18 @@ def later_half(df: DataFrame, key: str = "doc_id") -> Column:
 def drop_exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` with one row for each different text, the one with the largest key."""
     groups = stored(duplicate_groups(df, later_half(df, key), key, text))
-    own = groups.select(F.col(key).alias("_key"), F.col("text_sha256").alias("_digest"), "kept")
-    marked = df.withColumn("_digest", digest(df[text]))
-    same = marked[key].eqNullSafe(F.col("_key")) & (marked["_digest"] == own["_digest"])
-    left = marked.join(own.where("not kept"), same, "left_anti")
-    again = own.where("kept").groupBy("_key", "_digest").count().where("count > 1")
+    own_key, own_digest, mark = spare(df, "_key", "_digest", "_mark")
+    own = groups.select(F.col(key).alias(own_key), F.col("text_sha256").alias(own_digest), "kept")
+    marked = df.withColumn(mark, digest(df[text]))
+    same = lambda rows, other: rows[key].eqNullSafe(other[own_key]) & (rows[mark] == other[own_digest])
+    gone = own.where("not kept").drop("kept")
+    left = marked.join(gone, same(marked, gone), "left_anti")
+    again = own.where("kept").groupBy(own_key, own_digest).count().where("count > 1").drop("count")
     if not again.isEmpty():  # rows that repeat key and text: any one of them stays
         again = stored(again)
-        same = left[key].eqNullSafe(F.col("_key")) & (left["_digest"] == again["_digest"])
-        left = left.join(again, same, "left_anti").unionByName(
-            left.join(again, same, "left_semi").dropDuplicates([key, "_digest"]))
-    return left.drop("_digest")
+        left = left.join(again, same(left, again), "left_anti").unionByName(
+            left.join(again, same(left, again), "left_semi").dropDuplicates([key, mark]))
+    return left.drop(mark)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

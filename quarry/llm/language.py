@@ -37,29 +37,29 @@ def _buckets(text: str) -> Iterator[np.ndarray]:
         yield (mix64(gram + np.uint64(n)) >> np.uint64(48)).astype(np.int64)
 
 
-def _joined(texts: list[str]) -> Iterator[tuple[int, int, str, np.ndarray]]:
-    """Groups of texts put together (with white space between them), and where each starts; a text of
-    more than ``CHARS_AT_ONCE`` characters comes in several groups."""
-    group, size, first = [], 0, 0
+def _joined(texts: list[str]) -> Iterator[tuple[int, int, str, np.ndarray, int]]:
+    """Groups of texts put together (with white space after each), where each starts, and how many characters
+    count.  A text of more than ``CHARS_AT_ONCE`` characters comes in several groups; each ends with a few
+    characters of the next, so that n-grams across the cut are found, once."""
+    group, starts, size, first = [], [], 0, 0
     for at, text in enumerate(texts):
-        for start in range(0, max(1, len(text)), CHARS_AT_ONCE):
+        text += " " * LONGEST
+        for start in range(0, len(text), CHARS_AT_ONCE):
             if group and size + len(text) - start > CHARS_AT_ONCE:
-                yield first, at, *_padded(group)
-                group, size = [], 0
+                yield first, at, "".join(group), np.array(starts), size
+                group, starts, size = [], [], 0
             if not group:
                 first = at
-            group.append(text[start:start + CHARS_AT_ONCE])
-            size += len(group[-1])
+            piece = text[start:start + CHARS_AT_ONCE]
+            group.append(piece)
+            starts.append(size)
+            size += len(piece)
             if start + CHARS_AT_ONCE < len(text):
-                yield first, at + 1, *_padded(group)
-                group, size = [], 0
+                following = text[start + CHARS_AT_ONCE:start + CHARS_AT_ONCE + LONGEST - 1]
+                yield first, at + 1, "".join(group) + following, np.array(starts), size
+                group, starts, size = [], [], 0
     if group:
-        yield first, len(texts), *_padded(group)
-
-
-def _padded(group: list[str]) -> tuple[str, np.ndarray]:
-    space = " " * LONGEST
-    return space.join(group) + space, np.cumsum([0] + [len(t) + LONGEST for t in group[:-1]])
+        yield first, len(texts), "".join(group), np.array(starts), size
 
 
 def _prepared(texts: pd.Series) -> list[str]:
@@ -85,9 +85,9 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", texts
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
                 total = sums.setdefault(lang, np.zeros(BUCKETS, dtype=np.int64))
-                for _, _, joined, _ in _joined(_prepared(rows["text"])):
+                for _, _, joined, _, size in _joined(_prepared(rows["text"])):
                     for found in _buckets(joined):
-                        total += np.bincount(found, minlength=BUCKETS)
+                        total += np.bincount(found[:size], minlength=BUCKETS)
         for lang, total in sums.items():
             there = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "bucket": there, "n": total[there]})
@@ -105,10 +105,10 @@ def classify(model: LanguageModel, texts: pd.Series) -> tuple[list[str], np.ndar
     """The likeliest language of each text and its probability; ``und`` with 0 where a text is NULL or
     has no letters (or the model knows no language)."""
     scores = np.tile(model.priors, (len(texts), 1))
-    for first, last, joined, starts in _joined(_prepared(texts)) if model.names else ():
+    for first, last, joined, starts, size in _joined(_prepared(texts)) if model.names else ():
         for found in _buckets(joined):
             for i, weights in enumerate(model.weights):
-                scores[first:last, i] += np.add.reduceat(weights[found], starts, dtype=np.float64)
+                scores[first:last, i] += np.add.reduceat(weights[found[:size]], starts, dtype=np.float64)
     lettered = np.array([bool(t and LETTER.search(t)) for t in texts], dtype=bool) & bool(model.names)
     if not model.names:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
@@ -118,18 +118,18 @@ def classify(model: LanguageModel, texts: pd.Series) -> tuple[list[str], np.ndar
 
 
 def with_language(df: DataFrame, model: LanguageModel, text: str = "text", out: str = "lang_pred", score: str = "score") -> DataFrame:
-    """``df`` with the predicted language of each whole text and its probability (columns of those
-    names are replaced)."""
+    """``df`` with the predicted language of each whole text and its probability (columns of those names are
+    replaced); see :func:`classify` for NULL and texts without letters.  Only the texts go through Python."""
     shared = df.sparkSession.sparkContext.broadcast(model)  # a row of 2^16 numbers for each language
-    kept = [c for c in df.columns if c not in (out, score)]
 
-    def predicted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            names, sure = classify(shared.value, batch[text])
-            yield batch[kept].assign(**{out: names, score: sure})
+    @F.pandas_udf("name string, sure double")
+    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            names, sure = classify(shared.value, texts)
+            yield pd.DataFrame({"name": names, "sure": sure})
 
-    schema = df.select(*[f"`{c}`" for c in kept]).withColumns({out: F.lit(""), score: F.lit(0.0)}).schema
-    return df.mapInPandas(predicted, schema)
+    found = predicted(df[text])
+    return df.select(*[f"`{c}`" for c in df.columns if c not in (out, score)], found["name"].alias(out), found["sure"].alias(score))
 
 
 def has_letters(text: Column) -> Column:

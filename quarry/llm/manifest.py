@@ -159,10 +159,10 @@ def manifest(df: DataFrame, columns: Sequence[str], key: str = "doc_id", group:
     nodes = tree_nodes(leaves)
     tops = nodes.where(F.pow(F.lit(2.0), F.col("level")) >= F.col("size")).groupBy("tree").agg(F.min_by("digest", "level").alias("digest"))
     groups = stored(in_order(tops.select(F.lit(0).alias("all"), F.col("tree").alias("group"), "digest"), "all", ["group"]).withColumnRenamed("all", "tree"))
-    upper = tree_nodes(groups)
-    root = upper.where(F.pow(F.lit(2.0), F.col("level")) >= F.col("size")).agg(F.min_by("digest", "level").alias("root"))
-    above = with_siblings(groups, upper).select("group", F.col("digest").alias("subroot"), F.col("at").alias("group_at"), F.col("siblings").alias("above"))
-    proved = with_siblings(leaves, nodes).join(above, F.col("tree").eqNullSafe(F.col("group"))).join(F.broadcast(root))  # one row
+    above = with_siblings(groups, tree_nodes(groups)).select(
+        "group", F.col("digest").alias("subroot"), F.col("at").alias("group_at"), F.col("siblings").alias("above"),
+        folded(F.col("digest"), F.col("at"), F.col("siblings")).alias("root"))
+    proved = with_siblings(leaves, nodes).join(above, F.col("tree").eqNullSafe(F.col("group")))
     start = F.col("received") if received else F.col("digest")
     return proved.select(
         F.col("key").alias(key), F.col("digest").alias("leaf"), "subroot", "root", F.concat("siblings", "above").alias("proof"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import documents, stored
+from quarry.llm.columns import documents, spare, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_STRETCH = 1 << 20
@@ -83,10 +83,11 @@ def mixed(df: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
     Rows that share a key are taken equally often, as often as the first of them.
     """
+    own_key, copies, copy = spare(df, "_key", "_copies", "_copy")
     taken = copies_to_take(df, key, text, source).where("copies > 0")
-    times = stored(taken.groupBy(F.col(key).alias("_key")).agg(F.min("copies").alias("_copies")))
-    found = df.join(times, df[key].eqNullSafe(F.col("_key")))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*[df[c] for c in df.columns])
+    times = stored(taken.groupBy(F.col(key).alias(own_key)).agg(F.min("copies").alias(copies)))
+    found = df.join(times, df[key].eqNullSafe(times[own_key]))
+    return found.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))).select(*df.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import documents, mix64, stored, text_bytes
+from quarry.llm.columns import documents, mix64, spare, stored, text_bytes
 from quarry.llm.components import components
 from quarry.llm.shingles import band_hashes, shingle_sets, signature
 
@@ -127,8 +127,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``df`` with one text of each group of near duplicates, the one with the smallest key."""
-    gone = stored(near_duplicates(df, key, text, words, percent).where("not kept").select(F.col(key).alias("_key")).distinct())
-    return df.join(gone, df[key] == gone["_key"], "left_anti")
+    own_key, = spare(df, "_key")
+    gone = stored(near_duplicates(df, key, text, words, percent).where("not kept").select(F.col(key).alias(own_key)).distinct())
+    return df.join(gone, df[key] == gone[own_key], "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,7 +86,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     query_blocks = max(1, -(-asking // QUERIES_PER_BLOCK))
     dealt = lambda count: F.pmod(F.xxhash64("query"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    candidates = rows.select("id", "weights", dealt(blocks).alias("block"), every(query_blocks).alias("query_block"))
+    # both sides come from the same table; columns of their own keep apart what each side needs
+    candidates = rows.select(F.col("id").alias("id"), F.col("weights").alias("weights"), dealt(blocks).alias("block"), every(query_blocks).alias("query_block"))
     queries = rows.where("asks").select("query", "id", "weights", dealt(query_blocks).alias("query_block"), every(blocks).alias("block"))
     pair = ["block", "query_block"]
     found = queries.groupBy(*pair).cogroup(candidates.groupBy(*pair)).applyInPandas(_best(k), "query long, query_id long, vec_id long, score long")

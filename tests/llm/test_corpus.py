@@ -159,6 +159,8 @@ def test_search_equals_brute_force(spark):
         best = sorted((-int(np.dot(w, v)), i) for i, v in rows if i != q)[:5]
         expected += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
     assert sorted(map(tuple, search.top_matches(vectors, F.col("id") % 50 == 0).collect())) == sorted(expected)
+    found = search.top_matches(vectors, F.col("id") % 50 == 0)
+    assert found.count() == found.select("rank").count() == found.select("score").count() == len(expected)
     assert search.top_matches(vectors.limit(0), F.lit(True)).count() == 0
     odd = spark.createDataFrame([([1.0, None],), ([float("nan")],), ([float("inf")],), (None,), ([0.5],)], "v ARRAY<FLOAT>")
     assert odd.where(search.usable(F.col("v"))).count() == 1
@@ -236,3 +238,29 @@ def test_unlabelled_documents_with_letters_stay(spark):
 def test_a_small_share_of_many_texts_is_still_learned(spark):
     many = spark.range(10_000_000).select(F.concat(F.lit("the cat "), "id").alias("text"), F.lit("en").alias("lang"))
     assert np.ptp(language.train(many, texts=9).weights) > 0
+
+
+def test_ngrams_across_a_cut_count_once(monkeypatch):
+    found = {}
+    for size in (1 << 18, 64):
+        monkeypatch.setattr(language, "CHARS_AT_ONCE", size)
+        sums = np.zeros((3, language.BUCKETS), dtype=np.int64)
+        for _, _, joined, _, counted in language._joined([" abcd efgh" * 50, "xyz", " q" * 99]):
+            for total, buckets in zip(sums, language._buckets(joined)):
+                total += np.bincount(buckets[:counted], minlength=language.BUCKETS)
+        found[size] = sums
+    assert (found[64][0] == found[1 << 18][0]).all() and abs(found[64] - found[1 << 18]).sum() <= 12  # white space at the ends
+
+
+def test_all_stages(spark, tmp_path):
+    texts = [*some_texts(), *some_texts()[:3]]
+    columns = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, _key STRING, _copy STRING, found STRING"
+    rows = [(i, t, "xx" if i % 2 else None, f"s{i % 3}", len(t or ""), "c", "c", "c") for i, t in enumerate(texts)]
+    for name, some in (("full", rows), ("empty", [])):
+        spark.createDataFrame(some, columns).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    result = corpus_pipeline.run(spark, f"{tmp_path}/full")
+    kept = result.dropDuplicates(["doc_id"]).collect()
+    assert result.columns == [c.split()[0] for c in columns.split(", ")] + ["token_ids"]
+    assert {lowered(r.text) for r in kept} <= {lowered(t) for t in texts if t and language.LETTER.search(t)}
+    assert len({lowered(r.text) for r in kept}) == len(kept) and all(r.lang == "xx" and r.token_ids for r in kept)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
