@@ -7,20 +7,24 @@ again, so a later failure does not repeat it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import bpe, exact_dedup, language, mixing, near_dedup
+from quarry.llm.columns import spare
 from quarry.session import work_dir
 from quarry.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be recognised; those without any letters go.  Where no document
-    is labelled, all the others stay."""
-    model = language.train(docs)
+    """Documents in which a language can be recognised; those without any letters go.  Where ``lang`` is
+    missing, the recognised one is filled in, if any document has one to learn from."""
+    lettered = docs.where(language.has_letters(docs["text"]))
+    model = language.train(lettered)
     if not model.names:
-        return docs.where(language.has_letters(docs["text"]))
-    scored = language.with_language(docs, model, out="_lang", score="_sure")
-    return scored.where(scored["_lang"] != language.UNKNOWN).select(*docs.columns)
+        return lettered
+    found, sure = spare(docs, "found", "sure")
+    scored = language.with_language(lettered, model, out=found, score=sure)
+    return scored.withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
