@@ -20,16 +20,19 @@ def with_feature_message(df: DataFrame, value: str = "value", n_features: int =
 
     reason is the first failed rule (see ``REJECT_REASONS``) or NULL; features is set only when
     reason is NULL.  The text must be exactly one JSON object, as the standard writes it; its other
-    fields are ignored.  Put in brackets, text with a second value in it becomes a longer array, and
-    text after the object no JSON at all.
+    fields are ignored.  Put in brackets, text with a second value in it becomes a longer array.  The
+    parser stops at the first closing bracket, so text after the object only shows when it is put in
+    braces too: no text can close both early.
     """
     v = F.col(value)
     parsed = df.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), v, F.lit("]"))))
     parsed = parsed.withColumn("_items", F.try_variant_get("_json", "$[0].features", "array<variant>"))
     items = F.col("_items")
     one_object = (F.schema_of_variant(F.try_variant_get("_json", "$[0]", "variant")).startswith("OBJECT")
-                  & F.try_variant_get("_json", "$[1]", "variant").isNull())
-    number = lambda x: F.coalesce(F.schema_of_variant(x).rlike(_NUMBER), F.lit(False))
+                  & F.try_variant_get("_json", "$[1]", "variant").isNull()
+                  & F.try_parse_json(F.concat(F.lit('{"v":'), v, F.lit("}"))).isNotNull())
+    finite = lambda x: F.abs(F.try_variant_get(x, "$", "double")) < float("inf")
+    number = lambda x: F.coalesce(F.schema_of_variant(x).rlike(_NUMBER) & finite(x), F.lit(False))
     reason = (F.when(v.isNull(), "null_value")
                .when(~F.coalesce(one_object, F.lit(False)), "bad_json")
                .when(items.isNull(), "no_features")

@@ -84,21 +84,55 @@ def fraud_confusion_counts(spark: SparkSession, a) -> None:
 
 
 def fraud_stream_scoring(spark: SparkSession, a) -> None:
-    from pyspark.sql import functions as F
-
     from quarry.plans.model import load_model
     from quarry.streaming.scoring import start_fraud_scoring
-    from quarry.streaming.sources import file_stream, message_text, topic_messages
+    query = start_fraud_scoring(load_model(spark, a.model), _score_messages(spark, a), a.output, a.checkpoint,
+                                _trigger(a, "10 seconds"))
+    query.awaitTermination()
+
+
+def _score_messages(spark: SparkSession, a) -> DataFrame:
+    """The scoring topic --input, or a folder of topic records if no servers are named."""
+    from quarry.streaming.sources import file_stream, topic_messages, topic_records
     from quarry.tables import SCORE_MESSAGES_SCHEMA
     if a.bootstrap_servers:
-        raw = message_text(topic_messages(spark, a.bootstrap_servers, a.input))
-        # a message is identified by its partition and offset
-        messages = raw.withColumn("msg_id", F.shiftleft(F.col("partition").cast("long"), 44) + F.col("offset"))
-    else:
-        messages = file_stream(spark, a.input, SCORE_MESSAGES_SCHEMA)
-    query = start_fraud_scoring(load_model(spark, a.model), messages, a.output, a.checkpoint,
-                                {"processingTime": "10 seconds"})
-    query.awaitTermination()
+        options = dict(option.split("=", 1) for option in a.option)
+        return topic_records(topic_messages(spark, a.bootstrap_servers, a.input, a.offsets, options))
+    return file_stream(spark, a.input, SCORE_MESSAGES_SCHEMA)
+
+
+def _trigger(a, interval: str) -> dict:
+    return {"availableNow": True} if a.once else {"processingTime": interval}
+
+
+def score_topic_archive(spark: SparkSession, a) -> None:
+    """Append every message of the topic --input to the table --output, by day."""
+    from quarry.streaming.archive import start_topic_archive
+    start_topic_archive(_score_messages(spark, a), a.output, a.checkpoint, _trigger(a, "1 minute")).awaitTermination()
+
+
+def card_txn_daily_store(spark: SparkSession, a) -> None:
+    """Add a load of transactions (Parquet) to the store --output."""
+    from quarry.plans.store import load_transactions
+    load_transactions(a.output, spark.read.parquet(a.input))
+
+
+def small_file_compaction(spark: SparkSession, a) -> None:
+    """Put the small files of the dataset --input together, in place."""
+    from quarry.sources.compaction import MEGABYTE, compact
+    compact(spark, a.input, a.file_mb * MEGABYTE).show()
+
+
+def fraud_model_tuning(spark: SparkSession, a) -> None:
+    """--input: folder of Parquet tables; --model: where the best model goes; --output: the settings tried."""
+    from quarry.plans.model import fraud_model_tuning as tune
+    _write(tune(spark, a.input, a.model), a.output, a.format)
+
+
+def fraud_alert_thresholds(spark: SparkSession, a) -> None:
+    """--input: folder of Parquet tables; --model: saved model; --output: what each threshold catches."""
+    from quarry.plans.model import fraud_alert_thresholds as thresholds
+    _write(thresholds(spark, a.input, a.model), a.output, a.format)
 
 
 def codec_conversion_benchmark(spark: SparkSession, a) -> None:
@@ -257,6 +291,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--host", default="localhost")
     parser.add_argument("--port", type=int, default=9999)
     parser.add_argument("--bootstrap-servers", default=None, help="read the topic from Kafka")
+    parser.add_argument("--offsets", default="latest", help="topic: latest, earliest or JSON of offsets")
+    parser.add_argument("--option", action="append", default=[], help="topic: a further setting, name=value (repeatable)")
+    parser.add_argument("--once", action="store_true", help="streams: take what is there and stop")
+    parser.add_argument("--file-mb", type=int, default=128, help="compaction: size of the new files")
     parser.add_argument("--keyed", action="store_true", help="feature prep: keep row_id and trans_num")
     parser.add_argument("--min-txns", type=int, default=0, help="velocity: keep transactions reaching this count")
     parser.add_argument("--name", help="report: the batch job to run, e.g. fraud_rate_by_state")

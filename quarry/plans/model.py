@@ -8,17 +8,15 @@ transactions or a stream of scoring messages - scores with exactly the same code
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry import __version__
 from quarry.operators import roc_auc
 from quarry.plans.cards import FEATURE_COLUMNS, fraud_features
 from quarry.session import checkpointed, work_dir
@@ -64,22 +62,22 @@ KEYED_MODEL_INPUT_SCHEMA = ("row_id BIGINT, trans_num STRING, day_of_week INT, w
                             "amt DOUBLE, distance DOUBLE, is_fraud INT")
 
 
-def model_rows(keyed: DataFrame) -> DataFrame:
+def model_rows(keyed: DataFrame, *extra) -> DataFrame:
     """From keyed feature rows: one row per row_id with every feature and a 0/1 label, plus the
-    0.0/1.0 ``label`` and the split side."""
+    0.0/1.0 ``label``, the split side and ``extra`` expressions over the keys."""
     once = keyed.distinct()  # repeats are exact copies
     complete = once.dropna(subset=[*FEATURE_COLUMNS, "is_fraud"]).where(F.col("is_fraud").isin(0, 1))
     return complete.select("row_id", *FEATURE_COLUMNS, "is_fraud",
                            F.col("is_fraud").cast("double").alias("label"),
-                           split_side("trans_num").alias("split"))
+                           split_side("trans_num").alias("split"), *extra)
 
 
-def model_input(txns: DataFrame) -> DataFrame:
-    """Transactions counted once per row_id, with the four features, a 0.0/1.0 label and the
-    split side; rows missing a feature or the label are left out."""
+def model_input(txns: DataFrame, *extra) -> DataFrame:
+    """Transactions counted once per row_id, with the four features, a 0.0/1.0 label, the split
+    side and ``extra`` expressions over the keys; rows missing a feature or the label are left out."""
     once = txns.select("row_id", "trans_num", "trans_date_trans_time", "amt", "lat", "long",
                        "merch_lat", "merch_long", "is_fraud").distinct()
-    return model_rows(fraud_features(once, keys=("row_id", "trans_num")))
+    return model_rows(fraud_features(once, keys=("row_id", "trans_num")), *extra)
 
 
 def aggregation_depth(partitions: int) -> int:
@@ -224,3 +222,78 @@ def fraud_model_roundtrip(spark: SparkSession, tables_dir: str, model_path: str
         "row_id", "probability_saved", F.col("probability").alias("probability_loaded"),
         ((F.col("probability") == F.col("probability_saved"))
          & (F.col("prediction") == F.col("prediction_saved"))).alias("same"))
+
+
+# ---- tuning ------------------------------------------------------------------------------------
+
+FOLDS = 3
+REG_PARAMS = (0.002, 0.02, 0.2)
+ELASTIC_NET_PARAMS = (0.0, 0.8)
+
+
+def fold_of(key, folds: int = FOLDS, seed: int = SPLIT_SEED):
+    """The fold (from 0) of a row, from its key and the seed alone, and independent of its split side."""
+    digest = F.substring(F.md5(F.concat(F.lit(f"{seed}:fold:"), F.col(key) if isinstance(key, str) else key)), 1, 8)
+    return (F.conv(digest, 16, 10).cast("long") % folds).cast("int")
+
+
+def fraud_model_tuning(spark: SparkSession, tables_dir: str, model_path: str | None = None, reg_params=REG_PARAMS,
+                       elastic_net_params=ELASTIC_NET_PARAMS, parallelism: int = 3) -> DataFrame:
+    """One row per penalty setting: its mean area under the ROC curve over the folds of the training side,
+    and whether it was chosen (the largest; of equal ones the smaller penalty).
+
+    The model with the chosen setting is fitted on the whole training side and saved to ``model_path`` (by
+    default a new folder in the shared location).  The test side plays no part.
+    """
+    txns = read_table(spark, tables_dir, "card_txns").where(split_side("trans_num") == "train")
+    rows = checkpointed(model_input(txns, fold_of("trans_num").alias("fold")))
+    pipeline = fraud_pipeline(rows.rdd.getNumPartitions())
+    assembler, classifier = pipeline.getStages()
+    grid = (ParamGridBuilder().addGrid(classifier.regParam, sorted(reg_params))
+            .addGrid(classifier.elasticNetParam, sorted(elastic_net_params)).build())
+    grid.sort(key=lambda p: (p[classifier.regParam], p[classifier.elasticNetParam]))  # the first of equal ones is chosen
+    by_curve = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0)  # every score counts
+    search = CrossValidator(estimator=classifier, estimatorParamMaps=grid, evaluator=by_curve, numFolds=FOLDS, foldCol="fold", parallelism=parallelism)
+    found = search.fit(assembler.transform(rows))
+    PipelineModel([assembler, found.bestModel]).write().overwrite().save(model_path or work_dir(spark, "tuned-fraud-model"))
+    best = max(found.avgMetrics)
+    chosen = found.avgMetrics.index(best)
+    return spark.createDataFrame(
+        [(p[classifier.regParam], p[classifier.elasticNetParam], float(m), n == chosen) for n, (p, m) in enumerate(zip(grid, found.avgMetrics))],
+        "reg_param DOUBLE, elastic_net_param DOUBLE, mean_auc DOUBLE, chosen BOOLEAN")
+
+
+# ---- alert thresholds --------------------------------------------------------------------------
+
+STEPS = 1000
+
+
+def alerts_by_threshold(scored: DataFrame, steps: int = STEPS) -> DataFrame:
+    """One row per ``permille`` from 0 to 999 (``steps``): what an alert on every probability above
+    permille / 1000 would catch.  ``scored``: probability, is_fraud, amt.
+
+    Each row counts in the highest class that alerts it, in one pass; sums from the top then run over these
+    few classes only.
+    """
+    near = F.floor(F.col("probability") * steps)
+    above = lambda n: F.col("probability") > n / F.lit(float(steps))  # the product may have been rounded across a step
+    highest = F.when(above(near + 1), near + 1).when(above(near), near).otherwise(near - 1)
+    fraud = F.col("is_fraud") == 1
+    classes = scored.groupBy(F.least(highest, F.lit(steps - 1)).alias("permille")).agg(
+        F.count("*").alias("alerts"), F.count_if(fraud).alias("frauds_caught"), F.sum(F.when(fraud, F.col("amt"))).alias("amt"))
+    every = scored.sparkSession.range(-1, steps).select(F.col("id").alias("permille"))
+    from_top = Window.orderBy(F.desc("permille"))  # over steps + 1 rows
+    none = F.lit(0).cast("long")
+    total = every.join(classes, "permille", "left").select(
+        "permille", F.sum(F.coalesce("alerts", none)).over(from_top).alias("alerts"), F.sum(F.coalesce("frauds_caught", none)).over(from_top).alias("frauds_caught"),
+        F.sum(F.coalesce("amt", F.lit(0.0))).over(from_top).alias("fraud_amt_caught"),
+        F.sum(F.coalesce("frauds_caught", none)).over(Window.partitionBy()).alias("frauds"))
+    return total.where("permille >= 0").select(
+        F.col("permille").cast("int").alias("permille"), "alerts", "frauds_caught", (F.col("alerts") - F.col("frauds_caught")).alias("false_alarms"),
+        F.when(F.col("alerts") > 0, F.col("frauds_caught") / F.col("alerts")).alias("precision"),
+        F.when(F.col("frauds") > 0, F.col("frauds_caught") / F.col("frauds")).alias("recall"), "fraud_amt_caught")
+
+
+def fraud_alert_thresholds(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """What the saved model would catch of the held-out transactions at each alert threshold."""
+    return alerts_by_threshold(score(load_model(spark, model_path), held_out_rows(spark, tables_dir)))

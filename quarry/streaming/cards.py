@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import utc_instant, wall_clock_hour
+from quarry.sources.versions import SnapshotWriter, read_latest
 from quarry.streaming.sources import apply_trigger, drop_redeliveries
 
 
@@ -17,18 +18,21 @@ def card_running_totals(txns: DataFrame) -> DataFrame:
 
 
 def start_card_running_totals(txns: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Emit the full table of card totals after each batch (complete mode).
+    """Emit the full table of card totals after each batch (complete mode), as a new snapshot; see
+    :func:`read_card_running_totals`.
 
     Partial aggregation inside each batch collapses the hot card before the state shuffle.
     """
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
-
     writer = (card_running_totals(txns).writeStream.outputMode("complete")
-              .foreachBatch(write_snapshot).option("checkpointLocation", checkpoint))
+              .foreachBatch(SnapshotWriter(out_dir)).option("checkpointLocation", checkpoint))
     return apply_trigger(writer, trigger).start()
 
 
+def read_card_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The last complete snapshot of the card totals."""
+    return read_latest(spark, out_dir).select("cc_num", "txns", "total_amt", "frauds")
+
+
 def hourly_fraud_windows(txns: DataFrame, watermark: str = "2 hours", window: str = "1 hour") -> DataFrame:
     """Event-time windows of transactions, frauds and amount; rows later than the watermark
     are dropped, and a window is final once the watermark passes its end.

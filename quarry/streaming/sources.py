@@ -31,14 +31,24 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def topic_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
-                   starting_offsets: str = "latest") -> DataFrame:
-    """Messages of a Kafka topic from ``starting_offsets``; needs the Kafka connector on the
-    class path.  Offsets are tracked in the query checkpoint, not committed to the broker."""
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .load())
+                   starting_offsets: str = "latest", options: dict[str, str] | None = None) -> DataFrame:
+    """Messages of a Kafka topic from ``starting_offsets`` (``latest``, ``earliest`` or JSON with an
+    offset for each partition); needs the Kafka connector on the class path.
+
+    ``options`` are any further settings of the source, such as ``maxOffsetsPerTrigger`` for the size
+    of a batch or ``kafka.security.protocol``.  Offsets are tracked in the query checkpoint, not
+    committed to the broker."""
+    settings = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": starting_offsets}
+    return spark.readStream.format("kafka").options(**settings | (options or {})).load()
+
+
+def topic_records(messages: DataFrame) -> DataFrame:
+    """Topic messages as the scoring jobs take them: msg_id (from partition and offset, which identify a
+    message), msg_partition, msg_key, value and msg_ts."""
+    text = message_text(messages)
+    return text.select(
+        (F.shiftleft(F.col("partition").cast("long"), 44) + F.col("offset")).alias("msg_id"), F.col("partition").alias("msg_partition"),
+        F.col("key").alias("msg_key"), "value", F.col("timestamp").cast("timestamp_ntz").alias("msg_ts"))
 
 
 def message_text(messages: DataFrame) -> DataFrame:

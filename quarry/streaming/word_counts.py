@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import tokens_jvm, tokens_sql
+from quarry.sources.versions import SnapshotWriter, read_latest
 from quarry.streaming.sources import apply_trigger
 
 
@@ -21,23 +22,21 @@ def running_word_counts(lines: DataFrame, line_col: str = "value") -> DataFrame:
 
 def start_running_word_counts(lines: DataFrame, out_dir: str, checkpoint: str,
                               trigger: dict | None = None, line_col: str = "value"):
-    """Emit the complete table of totals after each batch, replacing the previous snapshot.
+    """Emit the complete table of totals after each batch, as a new snapshot that can be read while
+    the stream goes on (see :func:`read_running_word_counts`).
 
     The totals live in the checkpointed state store, so they survive a restart; the snapshot
     written for batch N is fully rewritten if batch N is retried.
     """
     counts = running_word_counts(lines, line_col)
-
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
-
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write_snapshot)
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(SnapshotWriter(out_dir))
               .option("checkpointLocation", checkpoint))
     return apply_trigger(writer, trigger).start()
 
 
 def read_running_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select("word", "count")
+    """The last complete snapshot."""
+    return read_latest(spark, out_dir).select("word", "count")
 
 
 def batch_start(ts, seconds: int = 2):

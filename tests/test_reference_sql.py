@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import arrival, cards, flights, messages, model, orders, text, velocity, zips
+from quarry.plans import arrival, cards, flights, history, messages, model, orders, text, velocity, zips
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -64,6 +64,9 @@ CASES = [
     (messages.score_message_reject_counts, messages.SCORE_MESSAGE_REJECT_COUNTS_SQL),
     (velocity.card_txn_velocity, velocity.CARD_TXN_VELOCITY_SQL),
     (arrival.card_txn_lateness_profile, arrival.CARD_TXN_LATENESS_PROFILE_SQL),
+    (history.card_velocity_alerts, history.CARD_VELOCITY_ALERTS_SQL),
+    (history.fraud_common_purchase_points, history.FRAUD_COMMON_PURCHASE_POINTS_SQL),
+    (zips.merchant_nearest_town, zips.MERCHANT_NEAREST_TOWN_SQL),
 ]
 
 
@@ -74,3 +77,14 @@ def test_matches_reference_sql(spark, request, tables, job, sql):
     actual = job(spark, tables_dir)
     expected = rows_of_duck(duck(tables_dir), sql)
     assert_same_rows(rows_of_spark(actual), expected)
+
+
+@pytest.mark.parametrize("tables", ["sf_dir", "odd_dir"])
+def test_card_history_matches_reference_sql(spark, request, tables):
+    """On its own, since averages that end in a half of the last digit compared must not be rounded."""
+    tables_dir = request.getfixturevalue(tables)
+    actual = {r[0]: tuple(r[1:]) for r in history.fraud_history_features(spark, tables_dir).collect()}
+    expected = {r[0]: r[1:] for r in duck(tables_dir).execute(history.FRAUD_HISTORY_FEATURES_SQL).fetchall()}
+    assert actual.keys() == expected.keys()
+    for row_id, values in expected.items():
+        assert actual[row_id] == pytest.approx(values, rel=1e-9), row_id

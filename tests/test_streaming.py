@@ -105,7 +105,7 @@ def test_card_totals_and_dedupe_survive_restart(spark, odd_dir):
         run(card_streams.start_txn_dedupe(
             file_stream(spark, d_src, CARD_TXNS_SCHEMA, max_files_per_trigger=1), d_out, d_ckpt, NOW))
     txns = read_table(spark, odd_dir, "card_txns")
-    assert_same_rows(rows_of_spark(spark.read.parquet(t_out)), rows_of_spark(card_streams.card_running_totals(txns)))
+    assert_same_rows(rows_of_spark(card_streams.read_card_running_totals(spark, t_out)), rows_of_spark(card_streams.card_running_totals(txns)))
     deduped = spark.read.parquet(d_out)
     assert same_rows(deduped, txns.select(*card_streams.DEDUPE_COLUMNS).distinct())
 
