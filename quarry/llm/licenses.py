@@ -3,8 +3,8 @@
 Every pair of neighbouring words of a text that also stands in a template votes for the place where
 the template would begin (word position in the text minus position in the template, a diagonal).
 Where all pairs of a phrase vote for one place, the phrase stands there word by word.  For longer
-notices, votes of neighbouring diagonals are put together, so that a word more or less does no harm,
-and a span counts when most of the template is in it.
+notices, votes of neighbouring diagonals are put together, so that a few words more or less do no harm,
+and a span counts when most of the template is in it, in the template's order.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ NOTICES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
 }
 COVERED = 0.8
-DRIFT = 2
+DRIFT = 3  # words more or less in a whole notice
 
 
 def words(text: Column) -> Column:
@@ -53,6 +53,14 @@ def templates(spark: SparkSession) -> DataFrame:
     return table.select("*", F.posexplode(_pairs(F.split("template", " "))).alias("at", "pair")).where("at < pairs")
 
 
+def _in_order(votes: Column) -> Column:
+    """How many of the votes (at, word) follow each other both in the template and in the text."""
+    start = F.struct(F.lit(-1).alias("at"), F.lit(-1).cast("long").alias("word"), F.lit(0).alias("n"))
+    later = lambda last, v: (v["at"] > last["at"]) & (v["word"] > last["word"])
+    step = lambda last, v: F.when(later(last, v), F.struct(v["at"].alias("at"), v["word"].alias("word"), (last["n"] + 1).alias("n"))).otherwise(last)
+    return F.aggregate(F.array_sort(votes), start, step)["n"]
+
+
 def license_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The places of templates in texts: key, print (a hash of the text), label, exact, first_word (from
     0), covered (share of the template's pairs).  Rows that repeat key and text count once."""
@@ -61,14 +69,17 @@ def license_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     votes = voting.join(F.broadcast(templates(df.sparkSession)), "pair")  # a few dozen rows, fixed above
     place = ["key", "print", "template", "label", "exact", "pairs"]
     diagonals = votes.groupBy(*place, (F.col("word") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("seen"))
-    in_order = Window.partitionBy("key", "print", "template").orderBy("diagonal")
-    near = F.col("diagonal") - F.lag("diagonal").over(in_order) <= DRIFT
-    spans = (diagonals.withColumn("starts", F.when(~F.col("exact") & F.coalesce(near, F.lit(False)), 0).otherwise(1))
-             .withColumn("span", F.sum("starts").over(in_order))
-             .groupBy(*place, "span").agg(F.min("diagonal").alias("first_word"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")))
-    spans = spans.withColumn("covered", F.size("seen") / F.col("pairs"))
-    found = F.when(F.col("exact"), F.col("covered") == 1).otherwise(F.col("covered") >= COVERED)
-    return spans.where(found).select("key", "print", "label", "exact", F.greatest("first_word", F.lit(0)).cast("long").alias("first_word"), "covered")
+    within = Window.partitionBy("key", "print", "template").orderBy("diagonal")
+    own = F.transform("seen", lambda at: F.struct(at.alias("at"), (F.col("diagonal") + at).cast("long").alias("word")))
+    joined = F.flatten(F.collect_list("votes").over(within.rangeBetween(0, DRIFT)))
+    found = diagonals.withColumn("votes", own).withColumn("joined", joined).withColumn(
+        "covered", F.when(F.col("exact"), F.size("seen")).otherwise(_in_order(F.col("joined"))) / F.col("pairs"))
+    found = found.where(F.when(F.col("exact"), F.col("covered") == 1).otherwise(F.col("covered") >= COVERED))
+    # a notice may be found from several of its diagonals; the fullest counts
+    near = F.col("diagonal") - F.lag("diagonal").over(within) <= DRIFT
+    numbered = found.withColumn("starts", F.when(~F.col("exact") & F.coalesce(near, F.lit(False)), 0).otherwise(1)).withColumn("span", F.sum("starts").over(within))
+    spans = numbered.groupBy("key", "print", "template", "label", "exact", "span").agg(F.max_by(F.struct("diagonal", "covered"), F.struct("covered", -F.col("diagonal"))).alias("best"))
+    return spans.select("key", "print", "label", "exact", F.greatest(F.col("best.diagonal"), F.lit(0)).cast("long").alias("first_word"), "best.covered")
 
 
 def license_report(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ Each document of a source is expected as many times as the source's target is la
 Its documents are laid end to end on a line, each as long as that number, and marks at distance one,
 moved by one random offset per source, say how often each document is taken.  The line is ordered by
 size, so every stretch of it is sampled in proportion and the words taken come close to the target.
+Of several offsets drawn for a source the one that comes closest is used, which matters for small ones.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_STRETCH = 1 << 20
 LEAST_STRETCHES = 16
 MOST_COPIES = 3
+OFFSETS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -68,14 +70,20 @@ def copies_to_take(df: DataFrame, key: str = "doc_id", text: str = "text", sourc
 
     here = F.row_number().over(Window.partitionBy("_source", "_band", "_part").orderBy("size", "key")) + F.col("start")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(1024)) / 1024.0
     same = F.lit(True)
     for c in place:
         same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    laid = sized.join(counted, same).withColumn("here", here)
-    copies = F.floor(F.col("here") * rate + offset) - F.floor((F.col("here") - 1) * rate + offset)
-    return laid.select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target",
-                       F.least(copies, F.lit(MOST_COPIES)).alias("copies"))
+    laid = stored(sized.join(counted, same).select("key", "source", "size", "source_size", "target", here.alias("here"), rate.alias("rate")))
+
+    def copies(offset: Column) -> Column:
+        return F.least(F.floor(F.col("here") * F.col("rate") + offset) - F.floor((F.col("here") - 1) * F.col("rate") + offset), F.lit(MOST_COPIES))
+
+    offsets = [F.pmod(F.xxhash64(F.lit(seed + n), F.coalesce("source", F.lit(""))), F.lit(1024)) / 1024.0 for n in range(OFFSETS)]
+    missed = laid.groupBy("source").agg(F.first("target").alias("goal"), *[F.sum(copies(o) * F.col("size")).alias(f"taken{n}") for n, o in enumerate(offsets)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken{n}") - F.col("goal")), o.alias("offset")) for n, o in enumerate(offsets)]))
+    drawn = missed.select(F.col("source").alias("_source"), nearest["offset"].alias("offset"))
+    return laid.join(drawn, F.col("source").eqNullSafe(F.col("_source"))).select(
+        F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", copies(F.col("offset")).alias("copies"))
 
 
 def mixed(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:

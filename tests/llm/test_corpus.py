@@ -196,6 +196,35 @@ def test_license_phrases_and_notices(spark, nothing):
     assert licenses.license_report(nothing).count() == 0
 
 
+def test_license_notices_stand_in_order(spark):
+    notice = "licensed under cc by nc 4 0"
+    texts = {notice: 1.0, "licensed under x under cc y cc by z by nc w nc 4 v 4 0": 0.0, "4 0 nc 4 by nc cc by under cc licensed under": 0.0,
+             "so licensed under the cc by nc 4 0 or under cc by": 5 / 6, "word " * 200_000 + notice: 1.0, (notice + " ") * 3: 1.0}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = licenses.license_spans(rows).where("label = 'cc-by-nc'").groupBy("key").agg(F.max("covered").alias("most"), F.count("*").alias("n")).collect()
+    assert {r.key: r.most for r in found} == {i: c for i, c in enumerate(texts.values()) if c} and {r.key: r.n for r in found}[5] == 3
+
+
+def test_phrases_equal_a_plain_search(spark):
+    rnd = random.Random(6)
+    texts = [rnd.choice([" ", "-", "\n"]).join(rnd.choices(["cc", "by", "CC", "general", "public", "license", "all", "rights", "reserved", "é"], k=rnd.randint(0, 40))) for _ in range(200)]
+    got = {r.doc_id: r for r in licenses.license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")).collect()}
+    for i, text in enumerate(texts):
+        own = lowered(text).replace("-", " ").split()
+        places = [(at, label) for phrase, label in licenses.PHRASES.items() for at in range(len(own)) if own[at:at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word) == (len(own), len(places), min(starts, default=None), max(starts, default=None))
+        assert got[i].base_labels == ",".join(sorted({label for _, label in places}))
+
+
+def test_small_sources_come_near_their_targets(spark):
+    rnd = random.Random(9)
+    rows = [(i, "w " * rnd.choice([1, 5, 40, 300, 2000]), f"s{i % 7}" if i % 7 else None) for i in range(140)]
+    taken = mixing.copies_to_take(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING"))
+    for r in taken.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(r.taken / r.target - 1) < 0.15
+
+
 def test_later_runs_of_lines_go(spark, nothing):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\ny"), (3, "p\nq\nr\np\nq\nr"), (4, None), (5, "a"), (6, "\n\n\n")]
     got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
@@ -228,6 +257,27 @@ def test_single_lines_go_if_long_or_a_whole_text(spark):
     assert removed_lines(spark, texts) == {1: [1], 2: [0], 4: [0], 7: [0, 1, 2], 11: [0]}
 
 
+def test_blank_lines_stay_whatever_fills_them(spark):
+    texts = ["a\r\n\r\n\r\nb", "c\r\n\r\n\r\nd", "e\n\t\n \t\nf", "g\n\t\n \t\nh"]
+    assert removed_lines(spark, texts) == {}
+
+
+def test_repeated_lines_equal_a_plain_search(spark):
+    rnd = random.Random(8)
+    texts = ["\n".join(rnd.choices("abcdefgh", k=rnd.randint(1, 12))) for _ in range(60)] + ["\n".join(f"{n}" for n in range(40_000))] * 2
+    pairs, alone, expected = set(), set(), {}
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for at, pair in enumerate(zip(lines, lines[1:])):
+            gone |= {at, at + 1} if pair in pairs else set()
+            pairs.add(pair)
+        if len(lines) == 1:
+            gone |= {0} if text in alone else set()
+            alone.add(text)
+        expected |= {i: sorted(gone)} if gone else {}
+    assert removed_lines(spark, texts) == expected
+
+
 def test_unlabelled_documents_with_letters_stay(spark):
     texts = [*some_texts(), "数据", "½", "_", "٣"]
     rows = [(i, t, None, "", "", "") for i, t in enumerate(texts)]
