@@ -41,9 +41,10 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes`` of data.
 
-    One aggregate proves both bounds; each task sends a single row of sums.
+    Reading stops once there are more rows than that, so a large table costs no more than a small one.
     """
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    read = df.select(_row_bytes(df).alias("b")).limit(max_rows + 1)
+    row = read.agg(F.count(F.lit(1)).alias("n"), F.sum("b").alias("b")).first()
     return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 

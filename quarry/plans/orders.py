@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import epoch_seconds_utc, iso_date_prefix, order_day, strip_ws
 from quarry.operators import dedupe_by_key, join_lookup, top_k_ranked
+from quarry.session import checkpointed
 from quarry.sources.catalog import sql_over
 from quarry.tables import read_table
 
@@ -24,8 +25,6 @@ ORDER_RECORD = T.StructType([
     T.StructField("order_status", T.StringType()),
 ])
 
-# Declared schema of an orders CSV, bound by position whatever its header says.
-
 # DuckDB form of order_day (yyyy-MM-dd or yyyy/MM/dd prefix, else NULL).
 ORDER_DAY_DUCKDB = """CASE WHEN regexp_matches(order_date, '(?s)^(\\d{4}-\\d{2}-\\d{2}|\\d{4}/\\d{2}/\\d{2})( .*)?$')
      THEN CAST(try_strptime(replace(substr(order_date, 1, 10), '/', '-'), '%Y-%m-%d') AS DATE) END"""
@@ -111,8 +110,8 @@ def shopper_orders_by_country(spark: SparkSession, tables_dir: str) -> DataFrame
     orders = read_table(spark, tables_dir, "retail_orders").select("order_id", "order_customer_id")
     shoppers = read_table(spark, tables_dir, "shoppers").select("customer_id", "city")
     cities = read_table(spark, tables_dir, "cities")
-    placed = join_lookup(shoppers, cities, "city").select(
-        "customer_id", F.upper(strip_ws("country")).alias("country"))
+    placed = checkpointed(join_lookup(shoppers, cities, "city").select(  # measured and joined, computed once
+        "customer_id", F.upper(strip_ws("country")).alias("country")))
     joined = join_lookup(orders, placed, "order_customer_id", "customer_id")
     return joined.groupBy("country").agg(
         F.count_distinct("order_id").alias("orders"),

@@ -110,7 +110,7 @@ def export_csv_roundtrip(spark: SparkSession, orders: DataFrame, path: str) -> D
     """Write orders as CSV with a header (refusing an existing folder) and read the export back
     under the declared order schema, NULL and empty text kept apart."""
     write_csv(orders, path, header=True, mode="errorifexists")
-    return read_csv(spark, path, schema=ORDER_RECORD, keep_empty_strings=True)
+    return read_csv(spark, path, schema=ORDER_RECORD, keep_empty_strings=True, multiline=True)
 
 
 def csv_export_with_header(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

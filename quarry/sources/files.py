@@ -41,22 +41,23 @@ def _try_avro(action):
 # Marks a quoted empty field while reading, so that it can be told apart from NULL.
 _EMPTY_MARK = "\u0000"
 
-# Quotes inside text are doubled and line breaks in it kept, so that any text survives.
-_EXACT_TEXT = {"multiLine": True, "escape": '"'}
+# Quotes inside text are doubled.
+_EXACT_TEXT = {"escape": '"'}
 _ROWS_PER_FILE = 1_000_000
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None,
              header: bool = True, comment: str | None = None, keep_empty_strings: bool = False,
-             **options) -> DataFrame:
+             multiline: bool = False, **options) -> DataFrame:
     """CSV with a header line.  With ``schema`` columns bind by position and header names are
     ignored; unreadable values become NULL (PERMISSIVE).  Without it every column is text.
 
     An unquoted empty field is NULL.  A quoted empty field is NULL too unless
-    ``keep_empty_strings``, which keeps it as empty text.  Quoted text may hold line breaks, so each
-    file is read by one task; :func:`write_csv` keeps its files small enough for that.
+    ``keep_empty_strings``, which keeps it as empty text.  Large files are read by many tasks, except
+    with ``multiline``, which is for text that holds line breaks itself: then one task reads each file
+    (:func:`write_csv` keeps its files small enough for that).
     """
-    reader = spark.read.options(header=header, mode="PERMISSIVE", **_EXACT_TEXT)
+    reader = spark.read.options(header=header, mode="PERMISSIVE", multiLine=multiline, **_EXACT_TEXT)
     if schema is not None:
         reader = reader.schema(schema)
     if comment:

@@ -131,6 +131,11 @@ def test_feature_message_reasons(spark):
         ('{"features": [1, "x", 3, 4]}', None, "null_element"),
         ('{"features": [1, "NaN", 3, 4]}', None, "null_element"),
         ('{"features": [1, 2, 3, 4]} tail', None, "bad_json"),
+        ('{"features": [1, 2, 3, 4]}]', None, "bad_json"),
+        ('{"features": [1, 2, 3, 4]}] x', None, "bad_json"),
+        ('{"features": [1, 2, 3, 4]}}', None, "bad_json"),
+        ('{"features": [1, 2, 3, 4]},', None, "bad_json"),
+        ('{"features": [1, 2, 3, 1e999]}', None, "null_element"),
         ('{"features": [1, 2, 3, 4]}{"features": [1, 2, 3, 4]}', None, "bad_json"),
         ('{"features": [1, 2, 3, 4]}, {"features": [1, 2, 3, 4]}', None, "bad_json"),
         ("{'features': [1, 2, 3, 4]}", None, "bad_json"),

@@ -122,5 +122,16 @@ def test_csv_keeps_any_text(spark, tmp_path):
     texts = ["a\nb", "a\r\nb", "\r", 'say "x"', "back\\", 'both\\"', "", None, " space ", "#note", "a,b"]  # made up for this test
     df = spark.createDataFrame([(str(n), t) for n, t in enumerate(texts)], "n STRING, t STRING")
     write_csv(df, f"{tmp_path}/csv")
-    back = read_csv(spark, f"{tmp_path}/csv", keep_empty_strings=True)
+    back = read_csv(spark, f"{tmp_path}/csv", keep_empty_strings=True, multiline=True)
     assert {int(r.n): r.t for r in back.collect()} == dict(enumerate(texts))
+
+
+def test_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    write_csv(spark.range(200_000).coalesce(1), f"{tmp_path}/csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        back = read_csv(spark, f"{tmp_path}/csv", schema="id LONG")
+        assert back.rdd.getNumPartitions() > 4 and back.agg({"id": "sum"}).first()[0] == sum(range(200_000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
