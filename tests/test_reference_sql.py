@@ -87,4 +87,4 @@ def test_card_history_matches_reference_sql(spark, request, tables):
     expected = {r[0]: r[1:] for r in duck(tables_dir).execute(history.FRAUD_HISTORY_FEATURES_SQL).fetchall()}
     assert actual.keys() == expected.keys()
     for row_id, values in expected.items():
-        assert actual[row_id] == pytest.approx(values, rel=1e-9), row_id
+        assert actual[row_id] == tuple(v if v is None else pytest.approx(v, rel=1e-9) for v in values), row_id
