@@ -117,6 +117,18 @@ def card_txn_daily_store(spark: SparkSession, a) -> None:
     load_transactions(a.output, spark.read.parquet(a.input))
 
 
+def order_status_history(spark: SparkSession, a) -> None:
+    """Bring the history in the store --output up to date with a load of order arrivals (Parquet)."""
+    from quarry.plans.order_history import load_arrivals
+    load_arrivals(a.output, spark.read.parquet(a.input))
+
+
+def table_column_profile(spark: SparkSession, a) -> None:
+    """Profile the Parquet table --input."""
+    from quarry.plans.profile import column_profile
+    _write(column_profile(spark.read.parquet(a.input)), a.output, a.format)
+
+
 def small_file_compaction(spark: SparkSession, a) -> None:
     """Put the small files of the dataset --input together, in place."""
     from quarry.sources.compaction import MEGABYTE, compact
@@ -228,6 +240,15 @@ def file_word_count(spark: SparkSession, a) -> None:
     write_pair_lines(word_counts(read_text(spark, a.input)), a.output, "word", "count")
 
 
+def file_keywords(spark: SparkSession, a) -> None:
+    """The words that best set each text file below --input apart from the others."""
+    from pyspark.sql import functions as F
+
+    from quarry.plans.text import keywords
+    from quarry.sources.files import read_text
+    _write(keywords(read_text(spark, a.input).select(F.col("_metadata.file_path").alias("file_name"), "value")), a.output, a.format)
+
+
 def words_by_frequency(spark: SparkSession, a) -> None:
     from quarry.plans.text import word_counts
     from quarry.sources.files import read_text

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions import strict_int
 from quarry.operators import top_k_ranked
+from quarry.operators.pagerank import page_rank
 from quarry.sources.catalog import publish_table, read_published
-from quarry.session import work_dir
+from quarry.session import checkpointed, work_dir
 from quarry.tables import read_table
 
 LONG_HAUL_DATABASE = "flightdb"
@@ -105,3 +106,14 @@ SELECT CASE WHEN regexp_matches(date, '^[0-9]{{8}}$') THEN CAST(substr(date, 5,
        count(*) AS flights, avg({STRICT_INT_DUCKDB.format(c='delay')}) AS avg_delay
 FROM flight_delays GROUP BY 1
 """
+
+
+def flight_hub_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights from and to each airport, and how much of the network's traffic runs through it."""
+    routes = checkpointed(read_table(spark, tables_dir, "flight_delays").groupBy("origin", "destination").agg(F.count("*").alias("flights")))
+    none = F.lit(0).cast("long")
+    ends = routes.select(F.col("origin").alias("node"), F.col("flights").alias("departures"), none.alias("arrivals")).unionByName(
+        routes.select(F.col("destination").alias("node"), none.alias("departures"), F.col("flights").alias("arrivals")))
+    airports = checkpointed(ends.groupBy("node").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")))
+    scores = page_rank(airports.select("node"), routes.toDF("source", "target", "weight"))
+    return airports.join(scores, "node").select(F.col("node").alias("airport"), "departures", "arrivals", F.col("score").alias("hub_score"))

@@ -7,7 +7,7 @@ order side is never shuffled) and per-customer reports pre-aggregate before join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -306,3 +306,28 @@ ORDER_STATUS_LATEST_SQL = """
 SELECT order_id, order_status, status_at, arrival_id, arrived_at, order_date, order_customer_id FROM order_arrivals
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY status_at DESC NULLS LAST, arrival_id DESC) = 1
 """
+
+
+def shopper_order_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the customers who first ordered in a month ordered again in that month and those after it.
+
+    Orders are brought down to the months of each customer in one shuffle, so a customer with very many orders
+    costs no more than the calendar has months.
+    """
+    orders = read_table(spark, tables_dir, "retail_orders").select("order_customer_id", F.trunc(order_day("order_date"), "month").alias("month"))
+    months = orders.dropna().groupBy("order_customer_id").agg(F.collect_set("month").alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    counts = active.groupBy("cohort_month", later).agg(F.count("*").alias("customers"))
+    all_customers = F.max("customers").over(Window.partitionBy("cohort_month"))  # everyone ordered in the first month
+    return counts.withColumn("retention", F.col("customers") / all_customers)
+
+
+SHOPPER_ORDER_COHORTS_SQL = f"""
+WITH o AS (SELECT order_customer_id AS c, date_trunc('month', {ORDER_DAY_DUCKDB}) AS m FROM retail_orders),
+     f AS (SELECT c, m, min(m) OVER (PARTITION BY c) AS first FROM o WHERE c IS NOT NULL AND m IS NOT NULL),
+     n AS (SELECT first, count(DISTINCT c) AS size FROM f GROUP BY 1)
+SELECT CAST(first AS DATE) AS cohort_month, CAST(date_diff('month', first, m) AS INTEGER) AS months_later, count(DISTINCT c) AS customers,
+       count(DISTINCT c) / any_value(size) AS retention
+FROM f JOIN n USING (first) GROUP BY first, m
+"""

@@ -7,11 +7,12 @@ rows on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import lowercase, nonempty_tokens, tokens_jvm, tokens_sql
-from quarry.operators import top_k_ranked
+from quarry.operators import join_lookup, top_k_ranked
+from quarry.session import checkpointed
 from quarry.tables import read_table
 
 # DuckDB forms of the two tokenisers.
@@ -122,3 +123,36 @@ SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE regexp_matches(value
        CAST(sum(length(value)) AS BIGINT) AS chars
 FROM text_lines GROUP BY file_name
 """
+
+
+KEYWORDS = 10
+
+
+def keywords(lines: DataFrame, k: int = KEYWORDS) -> DataFrame:
+    """The ``k`` words that best set each file of ``lines`` (file_name, value) apart from the others.
+
+    A word scores its count in the file times ln(files / files that have it), so one that every file has never
+    counts.  Equal scores go by word.  Files are ranked after each task has kept only its best ``k`` words of
+    each, so a file of any length is spread over many tasks.
+    """
+    files = lines.select("file_name").distinct().count()
+    words = lines.select("file_name", F.explode(nonempty_tokens(tokens_sql("value"))).alias("word"))
+    counts = checkpointed(words.groupBy("file_name", lowercase("word").alias("word")).agg(F.count("*").alias("count")))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files")).where(F.col("files") < files)
+    scored = join_lookup(counts, checkpointed(spread), "word").withColumn("score", F.col("count") * F.log(F.lit(files) / F.col("files")))
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("file_name", "rank", "word", "count", "score")
+
+
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best set each text file apart from the others."""
+    return keywords(read_table(spark, tables_dir, "text_lines"))
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH w AS (SELECT file_name, lower(w) AS word, count(*) AS count
+           FROM (SELECT file_name, unnest(string_split(value, ' ')) AS w FROM text_lines) WHERE w <> '' GROUP BY 1, 2),
+     scored AS (SELECT *, count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS score FROM w)
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score
+FROM scored WHERE score > 0 QUALIFY rank <= {KEYWORDS}
+"""

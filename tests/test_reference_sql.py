@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import arrival, cards, flights, history, messages, model, orders, text, velocity, zips
+from quarry.plans import arrival, cards, flights, history, messages, model, order_history, orders, profile, text, velocity, zips
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -66,6 +66,10 @@ CASES = [
     (arrival.card_txn_lateness_profile, arrival.CARD_TXN_LATENESS_PROFILE_SQL),
     (history.card_velocity_alerts, history.CARD_VELOCITY_ALERTS_SQL),
     (history.fraud_common_purchase_points, history.FRAUD_COMMON_PURCHASE_POINTS_SQL),
+    (text.file_keywords, text.FILE_KEYWORDS_SQL),
+    (orders.shopper_order_cohorts, orders.SHOPPER_ORDER_COHORTS_SQL),
+    (profile.table_column_profile, profile.TABLE_COLUMN_PROFILE_SQL),
+    (order_history.order_status_history, order_history.ORDER_STATUS_HISTORY_SQL),
     (zips.merchant_nearest_town, zips.MERCHANT_NEAREST_TOWN_SQL),
 ]
 

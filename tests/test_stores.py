@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.jobs.__main__ import main
 from quarry.operators import same_rows
-from quarry.plans import store
+from quarry.plans import order_history, store
 from quarry.sources import compaction, versions
 from quarry.streaming import sources
 from quarry.tables import read_table
@@ -114,3 +114,34 @@ def test_archive_job_takes_what_is_there(spark, odd_dir, tmp_path):
         main(["score-topic-archive", "--input", f"{tmp_path}/topic", "--output", f"{tmp_path}/archive", "--checkpoint", f"{tmp_path}/log", "--once"])
     got = spark.read.parquet(f"{tmp_path}/archive")
     assert same_rows(got, messages.distinct().withColumn("msg_date", F.to_date("msg_ts")))
+
+
+def test_order_history_is_the_same_however_it_is_loaded(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_history, "ORDERS_PER_PART", 100)
+    arrivals, path = read_table(spark, odd_dir, "order_arrivals"), f"{tmp_path}/history"
+    whole = order_history.order_status_history(spark, odd_dir)
+    parts = [arrivals.where(F.pmod(F.hash("arrival_id"), F.lit(3)) == n) for n in range(3)]
+    for n in (2, 0, 2):
+        order_history.load_arrivals(path, parts[n])
+    before = order_history.read_history(spark, path).collect()
+    with monkeypatch.context() as m:
+        m.setattr(store, "write_version", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            order_history.load_arrivals(path, parts[1])
+    assert sorted(map(str, order_history.read_history(spark, path).collect())) == sorted(map(str, before))
+    order_history.load_arrivals(path, parts[1])
+    assert same_rows(order_history.read_history(spark, path), whole)
+
+
+def test_old_status_that_arrives_late_splits_a_period(spark, tmp_path):
+    """Made up for the test: an order that was paid, put on hold and paid again."""
+    def arrived(*rows):
+        return spark.createDataFrame(rows, "arrival_id INT, order_id INT, day INT, order_status STRING").selectExpr(
+            "*", "timestamp_ntz '2014-01-01 00:00:00' + make_dt_interval(day) AS status_at")
+
+    path = f"{tmp_path}/history"
+    order_history.load_arrivals(path, arrived((1, 7, 1, "PAID"), (2, 7, 5, " paid"), (3, 7, 9, "CLOSED")))
+    periods = lambda: [(r.order_status, r.valid_from.day - 1, r.valid_to and r.valid_to.day - 1, r.is_current) for r in order_history.read_history(spark, path).orderBy("valid_from").collect()]
+    assert periods() == [("PAID", 1, 9, False), ("CLOSED", 9, None, True)]
+    order_history.load_arrivals(path, arrived((4, 7, 3, "ON_HOLD")))
+    assert periods() == [("PAID", 1, 3, False), ("ON_HOLD", 3, 5, False), ("PAID", 5, 9, False), ("CLOSED", 9, None, True)]
