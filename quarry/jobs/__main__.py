@@ -111,6 +111,15 @@ def score_topic_archive(spark: SparkSession, a) -> None:
     start_topic_archive(_score_messages(spark, a), a.output, a.checkpoint, _trigger(a, "1 minute")).awaitTermination()
 
 
+def order_payment_reminders(spark: SparkSession, a) -> None:
+    """Append a reminder to --output for each order of the folder --input that waits for payment too long."""
+    from quarry.streaming.reminders import start_payment_reminders
+    from quarry.streaming.sources import file_stream
+    from quarry.tables import ORDER_ARRIVALS_SCHEMA
+    arrivals = file_stream(spark, a.input, ORDER_ARRIVALS_SCHEMA)
+    start_payment_reminders(arrivals, a.output, a.checkpoint, _trigger(a, "1 minute"), a.days).awaitTermination()
+
+
 def card_txn_daily_store(spark: SparkSession, a) -> None:
     """Add a load of transactions (Parquet) to the store --output."""
     from quarry.plans.store import load_transactions
@@ -315,6 +324,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--offsets", default="latest", help="topic: latest, earliest or JSON of offsets")
     parser.add_argument("--option", action="append", default=[], help="topic: a further setting, name=value (repeatable)")
     parser.add_argument("--once", action="store_true", help="streams: take what is there and stop")
+    parser.add_argument("--days", type=float, default=7, help="reminders: how long an order may wait for payment")
     parser.add_argument("--file-mb", type=int, default=128, help="compaction: size of the new files")
     parser.add_argument("--keyed", action="store_true", help="feature prep: keep row_id and trans_num")
     parser.add_argument("--min-txns", type=int, default=0, help="velocity: keep transactions reaching this count")
