@@ -111,6 +111,33 @@ def score_topic_archive(spark: SparkSession, a) -> None:
     start_topic_archive(_score_messages(spark, a), a.output, a.checkpoint, _trigger(a, "1 minute")).awaitTermination()
 
 
+def score_request_publish(spark: SparkSession, a) -> None:
+    """Send a scoring request for each transaction of the folder --input: to the topic --output if servers are
+    named, else as files below it.  Transactions that cannot be scored are listed in --unusable."""
+    from quarry.streaming.requests import start_request_publishing, start_unusable_list
+    from quarry.streaming.sources import file_stream
+    from quarry.tables import CARD_TXNS_SCHEMA
+    txns = file_stream(spark, a.input, CARD_TXNS_SCHEMA)
+    if a.bootstrap_servers:
+        further = dict(option.split("=", 1) for option in a.option)
+        fmt, options = "kafka", {"kafka.bootstrap.servers": a.bootstrap_servers, "topic": a.output} | further
+    else:
+        fmt, options = "parquet", {"path": f"{a.output}/requests"}
+    running = [start_request_publishing(txns, fmt, options, f"{a.checkpoint}/requests", _trigger(a, "10 seconds")),
+               start_unusable_list(txns, a.unusable or f"{a.output}/unusable", f"{a.checkpoint}/unusable", _trigger(a, "10 seconds"))]
+    _await_all(running)
+
+
+def _await_all(running: list) -> None:
+    """Wait until all streams have stopped; if one fails, stop the others and raise its error."""
+    try:
+        while any([query.awaitTermination(1) is False for query in running]):
+            pass
+    finally:
+        for query in running:
+            query.stop()
+
+
 def order_payment_reminders(spark: SparkSession, a) -> None:
     """Append a reminder to --output for each order of the folder --input that waits for payment too long."""
     from quarry.streaming.reminders import start_payment_reminders
@@ -156,6 +183,19 @@ def fraud_alert_thresholds(spark: SparkSession, a) -> None:
     _write(thresholds(spark, a.input, a.model), a.output, a.format)
 
 
+def fraud_model_challenger(spark: SparkSession, a) -> None:
+    """--input: folder of Parquet tables; --model: the current model; --chosen-model: where the better one goes;
+    --output: the comparison."""
+    from quarry.plans.challenger import fraud_model_challenger as challenge
+    _write(challenge(spark, a.input, a.model, a.chosen_model), a.output, a.format)
+
+
+def fraud_model_backtest(spark: SparkSession, a) -> None:
+    """Backtest the fraud model over the transactions --input (Parquet), quarter by quarter."""
+    from quarry.plans.backtest import quarterly_backtest
+    _write(quarterly_backtest(spark.read.parquet(a.input)), a.output, a.format)
+
+
 def codec_conversion_benchmark(spark: SparkSession, a) -> None:
     from pyspark.sql import functions as F
 
@@ -316,6 +356,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="output location")
     parser.add_argument("--checkpoint", help="checkpoint folder of a streaming job")
     parser.add_argument("--model", help="saved model folder")
+    parser.add_argument("--chosen-model", help="challenger: new folder for the better model")
+    parser.add_argument("--unusable", help="scoring requests: folder for the list of transactions that cannot be scored")
     parser.add_argument("--format", default="parquet", help="output format of table results")
     parser.add_argument("--above", type=int, default=10000, help="customer id threshold")
     parser.add_argument("--host", default="localhost")
