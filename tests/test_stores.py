@@ -72,6 +72,24 @@ def test_daily_store_survives_a_load_that_fails(spark, odd_dir, tmp_path, monkey
     assert store.read_store(spark, path).count() == txns.distinct().count()
 
 
+def test_late_transaction_leaves_stored_ones_where_they_are(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_PART", 3)
+    txns, path = read_table(spark, odd_dir, "card_txns"), f"{tmp_path}/store"
+    day = txns.groupBy(F.to_date("trans_date_trans_time").alias("d")).agg(F.countDistinct("row_id").alias("n")).orderBy(F.desc("n")).first()
+    of_day = txns.where(F.to_date("trans_date_trans_time") == day.d)
+    late = [r.row_id for r in of_day.select("row_id").distinct().orderBy("row_id").limit(3).collect()]
+    store.load_transactions(path, of_day.where(~F.col("row_id").isin(late)))
+    written = []
+    for n in late:
+        before = set(glob.glob(f"{path}/txn_date=*/load=*"))
+        store.load_transactions(path, of_day.where((F.col("row_id") == n) | (F.col("row_id") > late[-1])))  # most have come before
+        written.append(spark.read.parquet(*set(glob.glob(f"{path}/txn_date=*/load=*")) - before).count())
+    assert day.n > 3 and written == [1, 1, day.n]  # the third time, the day's folders are put together
+    assert same_rows(store.read_store(spark, path).select(*txns.columns), of_day.distinct())
+    store.load_transactions(path, of_day)
+    assert store.read_store(spark, path).count() == day.n
+
+
 def test_readers_find_the_last_whole_snapshot(spark, tmp_path):
     writer, path = versions.SnapshotWriter(f"{tmp_path}/out"), f"{tmp_path}/out"
     with pytest.raises(FileNotFoundError):
