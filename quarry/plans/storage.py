@@ -16,7 +16,7 @@ from quarry.operators.compare import fingerprint
 from quarry.plans.orders import ORDER_RECORD
 from quarry.session import work_dir
 from quarry.sources.files import (
-    PARQUET_CODECS, read_avro, read_csv, read_parquet, write_avro, write_csv, write_parquet,
+    COMPACT_AVRO, PARQUET_CODECS, read_avro, read_csv, read_parquet, write_avro, write_csv, write_parquet,
 )
 from quarry.sources.footprint import storage_footprint
 from quarry.tables import read_table
@@ -34,13 +34,14 @@ def _timed(action) -> float:
 def convert_codecs(spark: SparkSession, source: DataFrame, out_dir: str,
                    codecs=CONVERSION_CODECS, verify: bool = False) -> DataFrame:
     """Store ``source`` as Avro, convert that to Parquet under each codec, and each Parquet copy
-    back to Avro from its own files.  One row per written dataset: rows read back, data files,
+    back to Avro from its own files.  The five Avro copies are most of what is written, so they are
+    compressed well (``COMPACT_AVRO``).  One row per written dataset: rows read back, data files,
     bytes on disk and the seconds its write took (reading its input included).  With ``verify``
     every dataset is also proven to hold exactly the source rows and values (a fingerprint per
     read-back instead of a count; a conversion that changed anything fails the job)."""
     paths, seconds = {}, {}
     paths["avro"] = f"{out_dir}/avro"
-    seconds["avro"] = _timed(lambda: write_avro(source, paths["avro"]))
+    seconds["avro"] = _timed(lambda: write_avro(source, paths["avro"], **COMPACT_AVRO))
     for codec in codecs:
         name = f"parquet_{codec}"
         paths[name] = f"{out_dir}/{name}"
@@ -48,7 +49,7 @@ def convert_codecs(spark: SparkSession, source: DataFrame, out_dir: str,
     for codec in codecs:
         name = f"avro_from_{codec}"
         paths[name] = f"{out_dir}/{name}"
-        seconds[name] = _timed(lambda: write_avro(read_parquet(spark, paths[f"parquet_{codec}"]), paths[name]))
+        seconds[name] = _timed(lambda: write_avro(read_parquet(spark, paths[f"parquet_{codec}"]), paths[name], **COMPACT_AVRO))
     cols = source.columns
     expected = fingerprint(source, cols) if verify else None
     counts = []

@@ -153,8 +153,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 # ---- Avro ------------------------------------------------------------------------------------
 
-def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    _try_avro(lambda fmt: df.write.mode(mode).format(fmt).save(path))
+# For copies that should be small: blocks long enough for the codec to find what rows have in common.
+COMPACT_AVRO = {"compression": "zstandard", "avro.mapred.sync.interval": "4000000"}
+
+
+def write_avro(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
+    _try_avro(lambda fmt: df.write.mode(mode).format(fmt).options(**options).save(path))
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:

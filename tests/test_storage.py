@@ -48,6 +48,16 @@ def test_codec_conversion_rows_and_footprint(spark, sf_dir):
     assert same_rows(read_avro(spark, f"{out}/avro_from_gzip"), read_avro(spark, f"{out}/avro"))
 
 
+def test_avro_copies_of_a_conversion_are_small(spark):
+    """Made up for the test: cardholders whose details come again with each of their transactions."""
+    source = spark.range(60_000).selectExpr("id", "sha2(string(id % 500), 256) AS holder", "sha2(string(id % 300), 256) AS street")
+    plain, out = f"{fresh()}/plain", fresh()
+    write_avro(source, plain)
+    sizes = {r.dataset: r.total_bytes for r in storage.convert_codecs(spark, source, out, ("gzip",), verify=True).collect()}
+    whole = storage_footprint(spark, {"plain": plain}).first().total_bytes
+    assert max(sizes["avro"], sizes["avro_from_gzip"]) < whole / 2
+
+
 def test_footprint_of_missing_and_empty_folders(spark):
     base = fresh()
     os.makedirs(f"{base}/empty")
