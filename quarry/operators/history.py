@@ -17,18 +17,22 @@ DAY = 86_400_000_000  # microseconds
 _AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def with_history(df: DataFrame, key: Sequence[str], at: str, values: Mapping[str, tuple[str, Column]], span: int = DAY) -> DataFrame:
+def with_history(df: DataFrame, key: Sequence[str], at: str, values: Mapping[str, tuple[str, Column]], span: int = DAY,
+                 of: DataFrame | None = None) -> DataFrame:
     """``df`` with a column for each of ``values`` (name: (``sum``, ``max`` or ``min``, expression)), taken over
     the rows of the same ``key`` whose ``at`` (a whole number) is smaller; NULL where there are none.
 
     Rows at the same instant are not part of each other's history.  A row with a NULL in its key has none.
+    If ``df`` is costly to compute, give the rows that it was made from as ``of``: each of its rows, with the
+    columns that are needed here.  Earlier spans are then summed up from these.
     """
     key, names = list(key), list(values)
-    placed = df.withColumn("_span", F.floor(F.col(at) / span)).select("*", *[e.alias(f"_{n}") for n, (_, e) in values.items()])
+    spanned = lambda rows: rows.withColumn("_span", F.floor(F.col(at) / span)).select("*", *[e.alias(f"_{n}") for n, (_, e) in values.items()])
+    placed = spanned(df)
     fn = {n: _AGGREGATES[f] for n, (f, _) in values.items()}
     within = Window.partitionBy(*key, "_span").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(*key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = placed.groupBy(*key, "_span").agg(*[fn[n](f"_{n}").alias(f"_{n}") for n in names]).select(
+    spans = (placed if of is None else spanned(of)).groupBy(*key, "_span").agg(*[fn[n](f"_{n}").alias(f"_{n}") for n in names]).select(
         *key, "_span", *[fn[n](f"_{n}").over(earlier).alias(f"_{n}_before") for n in names])
     joined = placed.select("*", *[fn[n](f"_{n}").over(within).alias(n) for n in names]).join(spans, [*key, "_span"], "left")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.operators import roc_auc
 from quarry.plans.cards import FEATURE_COLUMNS, distinct_txns, fraud_features
 from quarry.plans.history import card_history
-from quarry.plans.model import SPLIT_SEED, load_model, model_rows, score
+from quarry.plans.model import SPLIT_SEED, load_model, score, usable_rows
 from quarry.session import checkpointed, work_dir
 from quarry.tables import read_table
 
@@ -21,14 +21,15 @@ CHALLENGER_SCHEMA = "model STRING, test_rows BIGINT, auc_test DOUBLE, chosen BOO
 
 
 def rows_with_history(txns: DataFrame) -> DataFrame:
-    """The model input (see :func:`model_rows`) with the four values of each card's history.
+    """The model input (see :func:`quarry.plans.model.model_rows`) with the four values of each card's history.
 
     Every transaction is part of its card's history, whichever side of the split it is on and whether or not
     it can be scored itself.
     """
     once = distinct_txns(txns, "trans_num", "cc_num", "merchant", "trans_date_trans_time", "amt", "lat", "long", "merch_lat", "merch_long",
                          "is_fraud", key="row_id")
-    return model_rows(fraud_features(card_history(once), keys=("row_id", "trans_num", *HISTORY_COLUMNS)), *HISTORY_COLUMNS)
+    features = fraud_features(once, keys=("row_id", "trans_num", "cc_num", "merchant", "trans_date_trans_time"))
+    return usable_rows(card_history(features), *HISTORY_COLUMNS)
 
 
 def challenger_pipeline() -> Pipeline:

@@ -22,12 +22,14 @@ def _timed(txns: DataFrame) -> DataFrame:
 def card_history(txns: DataFrame) -> DataFrame:
     """Adds prior_txns, prior_avg_amt, seconds_since_previous and prior_at_merchant to transactions that are
     each there once: the same card's transactions at earlier times, all of them and those at the same
-    merchant (whatever the case and surrounding spaces of its name)."""
-    timed = _timed(txns).withColumn("_merchant", F.lower(strip_ws("merchant")))
+    merchant (whatever the case and surrounding spaces of its name).
+
+    The transactions are stored once, as they are read for each of the two histories and their earlier days."""
+    timed = checkpointed(_timed(txns).withColumn("_merchant", F.lower(strip_ws("merchant"))))
     of_card = with_history(timed, ["cc_num"], "_at", {
         "prior_txns": ("sum", F.lit(1)), "_amt_sum": ("sum", F.col("amt")), "_amts": ("sum", F.col("amt").isNotNull().cast("long")),
         "_latest": ("max", F.col("_at"))})
-    of_both = with_history(of_card, ["cc_num", "_merchant"], "_at", {"prior_at_merchant": ("sum", F.lit(1))})
+    of_both = with_history(of_card, ["cc_num", "_merchant"], "_at", {"prior_at_merchant": ("sum", F.lit(1))}, of=timed)
     none = F.lit(0).cast("long")
     return of_both.select(
         *txns.columns, F.coalesce("prior_txns", none).alias("prior_txns"),

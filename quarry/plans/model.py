@@ -65,7 +65,11 @@ KEYED_MODEL_INPUT_SCHEMA = ("row_id BIGINT, trans_num STRING, day_of_week INT, w
 def model_rows(keyed: DataFrame, *extra) -> DataFrame:
     """From keyed feature rows: one row per row_id with every feature and a 0/1 label, plus the
     0.0/1.0 ``label``, the split side and ``extra`` expressions over the keys."""
-    once = keyed.distinct()  # repeats are exact copies
+    return usable_rows(keyed.distinct(), *extra)  # repeats are exact copies
+
+
+def usable_rows(once: DataFrame, *extra) -> DataFrame:
+    """:func:`model_rows` of feature rows that are each there once."""
     complete = once.dropna(subset=[*FEATURE_COLUMNS, "is_fraud"]).where(F.col("is_fraud").isin(0, 1))
     return complete.select("row_id", *FEATURE_COLUMNS, "is_fraud",
                            F.col("is_fraud").cast("double").alias("label"),

@@ -40,6 +40,11 @@ def test_backtest_without_two_quarters_or_without_frauds(spark, odd_dir):
     assert [(r.test_frauds, r.auc) for r in legitimate] == [(0, None)]
 
 
+def test_card_histories_read_the_transactions_once(spark, odd_dir):
+    txns = read_table(spark, odd_dir, "card_txns")
+    assert txns.inputFiles() and not challenger.rows_with_history(txns).inputFiles()  # the rest works on stored rows
+
+
 def test_challenger_is_compared_on_the_same_rows_and_the_better_model_saved(spark, odd_dir, tmp_path):
     current = f"{tmp_path}/current"
     trained = model.fraud_model_training(spark, odd_dir, current).first()
